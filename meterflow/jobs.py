@@ -64,3 +64,71 @@ def resolve_pricing(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     p = B.resolve_pricing(t.tariff_prices, BILLING_MONTHS, {"capacity_fee": 4.5, (2026, 1): {"p6_price": 0}})
     return p.select("year", "month", *[F.col(a).cast("double").alias(a) for a in B.AMOUNTS])
+
+
+# ---------------------------------------------------------------- consumption and dashboard
+from .operators import consumption as C  # noqa: E402
+
+
+def counter_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return C.counter_deltas(t.meter_readings, t.meters)
+
+
+def select_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return C.select_readings(t.meter_readings, t.meters, RANGE_START, RANGE_END, closed=True, only_active=True)
+
+
+def series_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.series_labels(select_readings(spark, tables_dir))
+
+
+def energy_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sel = select_readings(spark, tables_dir)
+    return C.energy_series(sel, C.series_labels(sel), "15min")
+
+
+def energy_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sel = select_readings(spark, tables_dir)
+    return C.energy_matrix(C.energy_series(sel, C.series_labels(sel), "day"))
+
+
+def hourly_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return C.hourly_energy(t.meter_readings, t.meters, RANGE_START, RANGE_END)
+
+
+def rank_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.rank_slots(hourly_energy(spark, tables_dir))
+
+
+def hourly_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    h = hourly_energy(spark, tables_dir)
+    return C.hourly_matrix(h, C.rank_slots(h), RANGE_START, RANGE_END)
+
+
+def site_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return C.site_load(t.meter_readings, t.meters, RANGE_START, RANGE_END)
+
+
+def approx_active_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return C.approx_active_meters(t.meter_readings, t.meters, RANGE_START, RANGE_END)
+
+
+def unmapped_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return C.unmapped_meters(t.meter_readings, t.meters, t.gateways, RANGE_START, RANGE_END)
+
+
+def dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return C.dashboard_kpis(hourly_energy(spark, tables_dir), site_load(spark, tables_dir),
+                            unmapped_meters(spark, tables_dir), t.meters, t.gateways)
+
+
+def latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return C.latest_readings(t.meter_readings, t.meters, 200)
