@@ -132,3 +132,56 @@ def dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return C.latest_readings(t.meter_readings, t.meters, 200)
+
+
+# ---------------------------------------------------------------- monitoring
+from .operators import monitoring as M  # noqa: E402
+
+
+def run_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.run_failures(Tables(spark, tables_dir).run_payloads)
+
+
+def outage_placeholders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.outage_placeholders(Tables(spark, tables_dir).run_payloads)
+
+
+def gateway_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return M.gateway_status(t.collector_runs, t.gateways)
+
+
+def recent_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.recent_runs(Tables(spark, tables_dir).collector_runs, 200)
+
+
+def fleet_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return M.fleet_summary(t.gateways, t.meters, t.meter_readings)
+
+
+def log_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return M.log_catalog(t.landed_files, t.collector_runs)
+
+
+def log_tails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return M.log_tails(t.landed_files, t.collector_runs, M.log_catalog(t.landed_files, t.collector_runs))
+
+
+def last_poll(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.last_poll(Tables(spark, tables_dir).collector_runs)
+
+
+def gateway_daily_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return M.gateway_daily_health(t.meter_readings, t.gateways)
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.late_arrivals(Tables(spark, tables_dir).meter_readings)
+
+
+def duplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.duplicate_readings(Tables(spark, tables_dir).meter_readings)
