@@ -185,3 +185,28 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.duplicate_readings(Tables(spark, tables_dir).meter_readings)
+
+
+# ---------------------------------------------------------------- landed files and payloads
+from .sources import landed as L  # noqa: E402
+from .sources import payloads as P  # noqa: E402
+
+
+def scan_readings_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.scan_readings_csv(Tables(spark, tables_dir).landed_files)
+
+
+def scan_backfill_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.scan_backfill_csv(Tables(spark, tables_dir).landed_files)
+
+
+def scan_meter_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.scan_meter_mapping(Tables(spark, tables_dir).landed_files).drop("_header_columns")
+
+
+def split_probe_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.split_probe_logs(Tables(spark, tables_dir).landed_files)
+
+
+def scan_run_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.scan_run_payloads(Tables(spark, tables_dir).run_payloads)
