@@ -210,3 +210,81 @@ def split_probe_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_run_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.scan_run_payloads(Tables(spark, tables_dir).run_payloads)
+
+
+# ---------------------------------------------------------------- typing and resolution
+from .operators import readings as RD  # noqa: E402
+
+
+def normalize_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RD.normalize_readings(scan_readings_csv(spark, tables_dir).drop("layout"))
+
+
+def validate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reject reasons of the day-file rows; the rejected rows also go to a quarantine table."""
+    from .plans.store import quarantine_rejected
+    v = RD.validate_readings(scan_readings_csv(spark, tables_dir).drop("layout"))
+    return quarantine_rejected(spark, v).select("file_name", "line_no", "reject_reason")
+
+
+def resolve_meter_by_address(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return RD.resolve_meter_by_address(t.meter_readings, t.meters)
+
+
+def resolve_meter_by_serial(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    items = P.scan_run_payloads(t.run_payloads).filter(F.col("endpoint") == P.RUN)
+    r = RD.resolve_meter_by_serial(RD.normalize_run_items(items), t.meters, t.gateways)
+    return r.select("payload_id", "item_index", F.col("resolved_meter_id").alias("meter_id"), "via")
+
+
+def register_gateways(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gateways seen in the day files added to the gateway table, written as a new version."""
+    from .plans.store import write_gateway_version
+    t = Tables(spark, tables_dir)
+    seen = normalize_readings(spark, tables_dir)
+    return write_gateway_version(spark, RD.register_gateways(seen, t.gateways))
+
+
+# ---------------------------------------------------------------- imports into the store
+from .plans import ingest as I  # noqa: E402
+from .plans.store import new_batch_id, open_store  # noqa: E402
+
+
+def csv_day_import(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return I.csv_day_import(open_store(spark, t, "csv_day_import"), t.landed_files, t.meters, new_batch_id()).select(
+        "file_name", *[F.col(c).cast("bigint") for c in ["rows_seen", "inserted", "duplicates", "skipped"]])
+
+
+def append_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return I.append_readings(open_store(spark, t, "append_readings"), t.landed_files, t.meters, new_batch_id())
+
+
+def reconcile_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    out = I.reconcile_day(open_store(spark, t, "reconcile_day"), t.landed_files, t.meters, new_batch_id())
+    return out.select("day", *[F.col(c).cast("bigint") for c in ["rows_seen", "inserted", "duplicates"]])
+
+
+def run_payload_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return I.run_payload_ingest(open_store(spark, t, "run_payload_ingest"), t.run_payloads, t.meters, new_batch_id())
+
+
+def run_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return I.run_ledger(open_store(spark, t, "run_ledger"), t.run_payloads, t.meters, t.collector_runs, new_batch_id())
+
+
+def bulk_day_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return I.bulk_day_replay(open_store(spark, t, "bulk_day_replay"), t.run_payloads, t.meters, new_batch_id())
+
+
+def backfill_import(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    out = I.backfill_import(open_store(spark, t, "backfill_import"), t.landed_files, t.meters, new_batch_id())
+    return out.select("file_name", *[F.col(c).cast("bigint") for c in ["rows_seen", "inserted", "duplicates", "skipped"]])
