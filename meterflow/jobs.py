@@ -288,3 +288,91 @@ def backfill_import(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     out = I.backfill_import(open_store(spark, t, "backfill_import"), t.landed_files, t.meters, new_batch_id())
     return out.select("file_name", *[F.col(c).cast("bigint") for c in ["rows_seen", "inserted", "duplicates", "skipped"]])
+
+
+# ---------------------------------------------------------------- register upkeep
+from .operators import catalog as CT  # noqa: E402
+from .runtime import materialize, new_work_dir  # noqa: E402
+
+
+def list_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CT.list_meters(Tables(spark, tables_dir).meters)
+
+
+def list_gateways(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return CT.list_gateways(t.gateways, t.meters)
+
+
+def seed_topology(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rebuilt register, written as the new meter table version."""
+    t = Tables(spark, tables_dir)
+    grid = CT.seed_topology(t.gateways, L.scan_meter_mapping(t.landed_files))
+    return materialize(grid, f"{new_work_dir(spark, 'seed_topology')}/meters")
+
+
+def mapping_import(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    reg = CT.mapping_import(t.meters, t.gateways, L.scan_meter_mapping(t.landed_files))
+    return materialize(reg, f"{new_work_dir(spark, 'mapping_import')}/meters")
+
+
+def patch_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    patched, unknown = CT.patch_meters(t.meters, t.meter_changes)
+    root = new_work_dir(spark, "patch_meters")
+    materialize(unknown, f"{root}/unknown_meter_changes")
+    return materialize(patched, f"{root}/meters")
+
+
+def upsert_pricing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    prices, rejected = CT.upsert_pricing(t.tariff_prices, t.price_changes)
+    root = new_work_dir(spark, "upsert_pricing")
+    materialize(rejected, f"{root}/rejected_price_changes")
+    return materialize(prices, f"{root}/tariff_prices")
+
+
+# ---------------------------------------------------------------- data quality
+from .operators import quality as Q  # noqa: E402
+
+
+def consuming_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return Q.consuming_meters(t.meter_readings, t.meters, RANGE_START, RANGE_END)
+
+
+def parking_slot_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return Q.parking_slot_profile(t.meter_readings, t.meters)
+
+
+def reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return Q.reading_gaps(t.meter_readings, t.meters, RANGE_START, RANGE_END)
+
+
+def counter_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.counter_resets(Tables(spark, tables_dir).meter_readings)
+
+
+def validation_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return Q.validation_findings(t.meter_readings, t.meters, monthly_invoices(spark, tables_dir), RANGE_START, RANGE_END)
+
+
+def month_continuity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.month_continuity(monthly_invoices(spark, tables_dir), BILLING_MONTHS[0])
+
+
+def browse_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.browse_readings(Tables(spark, tables_dir).meter_readings, ["2025-12-08", "2026-03-29"])
+
+
+def serial_address_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.serial_address_history(normalize_readings(spark, tables_dir))
+
+
+def counter_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return Q.counter_moves(t.meter_readings, serial_address_history(spark, tables_dir), t.gateways)
