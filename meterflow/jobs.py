@@ -376,3 +376,63 @@ def serial_address_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def counter_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return Q.counter_moves(t.meter_readings, serial_address_history(spark, tables_dir), t.gateways)
+
+
+# ---------------------------------------------------------------- device captures
+from .sources import devices as DV  # noqa: E402
+
+
+def decode_register_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return DV.decode_register_captures(t.register_captures, t.register_map)
+
+
+def decode_probe_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return DV.decode_probe_frames(Tables(spark, tables_dir).probe_frames)
+
+
+# ---------------------------------------------------------------- writers and multi-step jobs
+from .operators import shared_costs as SC  # noqa: E402
+from .plans import dashboard as DB  # noqa: E402
+from .plans import month_close as MC  # noqa: E402
+from .sources import writers as W  # noqa: E402
+
+SITE_METER_ID = 1
+SITE_CONTRACTED_KW = 60.0
+SITE_EXCESS_EUR_PER_KW = 1.4064
+SITE_CAPACITY_EUR = 250.0
+SITE_ADMIN_EUR = 40.0
+
+
+def write_daily_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return W.write_daily_readings(t.meter_readings, t.gateways, t.meters, f"{new_work_dir(spark, 'daily_readings')}/csv")
+
+
+def render_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = _billing(spark, tables_dir)
+    docs = W.invoice_documents(b.invoices(), b.energy_by_period(), b.max_power_by_period(), b.daily_breakdown())
+    return W.write_documents(docs, f"{new_work_dir(spark, 'invoice_documents')}/documents")
+
+
+def month_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return MC.month_close(_billing(spark, tables_dir), new_work_dir(spark, "month_close"))
+
+
+def dashboard_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return DB.dashboard_analytics(t.meter_readings, t.meters, t.gateways, RANGE_START, RANGE_END)
+
+
+def shared_cost_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shared-cost invoices for the billing span, exported as CSV and read back."""
+    t = Tables(spark, tables_dir)
+    b = _billing(spark, tables_dir)
+    site = spark.createDataFrame([(y, m, SITE_CAPACITY_EUR, SITE_ADMIN_EUR) for y, m in BILLING_MONTHS],
+                                 "year int, month int, site_capacity_eur double, site_admin_eur double")
+    excess = SC.site_excess_charges(t.meter_readings, t.meters, SITE_METER_ID, SITE_CONTRACTED_KW, SITE_EXCESS_EUR_PER_KW,
+                                    BILLING_MONTHS, TZ)
+    inv = SC.shared_cost_invoices(b, site, excess)
+    out = f"{new_work_dir(spark, 'shared_cost_invoices')}/csv"
+    inv.write.mode("overwrite").option("header", True).csv(out)
+    return spark.read.schema(inv.schema).option("header", True).csv(out)
