@@ -436,3 +436,35 @@ def shared_cost_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = f"{new_work_dir(spark, 'shared_cost_invoices')}/csv"
     inv.write.mode("overwrite").option("header", True).csv(out)
     return spark.read.schema(inv.schema).option("header", True).csv(out)
+
+
+# ---------------------------------------------------------------- streams
+from .streaming import jobs as S  # noqa: E402
+from .tables import table_path  # noqa: E402
+
+
+def stream_run_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    store = open_store(spark, t, "stream_run_ingest")
+    return S.stream_run_ingest(spark, table_path(tables_dir, "run_payloads"), store, t.meters, f"{store.root}/_checkpoint")
+
+
+def stream_landed_import(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    store = open_store(spark, t, "stream_landed_import")
+    out = S.stream_landed_import(spark, table_path(tables_dir, "landed_files"), store, t.meters, f"{store.root}/_checkpoint")
+    files = L.readings_files(t.landed_files).select("file_name").distinct()
+    return out.join(files, "file_name", "left_semi")
+
+
+def stream_site_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    root = new_work_dir(spark, "stream_site_load")
+    return S.stream_site_load(spark, table_path(tables_dir, "meter_readings"), t.meters, root, f"{root}/_checkpoint",
+                              RANGE_START, RANGE_END)
+
+
+def stream_gateway_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    root = new_work_dir(spark, "stream_gateway_health")
+    return S.stream_gateway_health(spark, table_path(tables_dir, "meter_readings"), t.gateways, root, f"{root}/_checkpoint")
