@@ -24,9 +24,12 @@ def blank_to_null(c: Column | str) -> Column:
     return F.when(x != "", x)
 
 
+WHITESPACE = " \t\n\r\f\u000b"
+
+
 def trim_ws(c: Column | str) -> Column:
-    """Trim any white space (not only blanks) from both ends."""
-    return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
+    """Trim white space (blank, tab, line breaks, form feed, vertical tab) from both ends."""
+    return F.btrim(col_of(c), F.lit(WHITESPACE))
 
 
 def lenient_int(c: Column | str) -> Column:

@@ -22,22 +22,27 @@ from ..sources.payloads import MEASURES
 
 def normalize_readings(raw: DataFrame, with_reason: bool = False) -> DataFrame:
     """Typed day-file rows under the csv profile (one output row per input row); with
-    ``with_reason`` also the first reject reason (NULL when accepted)."""
+    ``with_reason`` also the first reject reason (NULL when accepted).
+
+    Fields are trimmed in a first projection and parsed in a second, so each trimmed value
+    is computed once per row."""
     keys = ["timestamp_utc", "gateway", "unit"]
-    t = {c: trim_ws(F.col(c)) for c in [*keys, "device_uid", "serial", *MEASURES, "ok", "error"]}
-    host, port = split_host_port(t["gateway"])
-    extra = [F.col(c) for c in raw.columns if c not in LAYOUT_FIELDS and c not in ("file_name", "line_no")]
-    out = raw.select(
-        "file_name", "line_no", parse_iso_ts(t["timestamp_utc"]).alias("ts_utc"), host.alias("host"), port.alias("port"),
-        lenient_int(t["unit"]).alias("unit"),
-        F.coalesce(blank_to_null(t["device_uid"]), blank_to_null(t["serial"])).alias("serial"),
-        *[lenient_double(t[c]).alias(c) for c in MEASURES],
-        ok_false_only_for(t["ok"], BULK_FALSE).alias("ok"), blank_to_null(t["error"]).alias("error"),
-        *extra, *[t[c].alias(f"_t_{c}") for c in keys],
+    text = [*keys, "device_uid", "serial", *MEASURES, "ok", "error"]
+    extra = [c for c in raw.columns if c not in LAYOUT_FIELDS and c not in ("file_name", "line_no")]
+    t = raw.select("file_name", "line_no", *extra, *[trim_ws(F.col(c)).alias(f"_t_{c}") for c in text])
+    c = {k: F.col(f"_t_{k}") for k in text}
+    host, port = split_host_port(c["gateway"])
+    out = t.select(
+        "file_name", "line_no", parse_iso_ts(c["timestamp_utc"]).alias("ts_utc"), host.alias("host"), port.alias("port"),
+        lenient_int(c["unit"]).alias("unit"),
+        F.coalesce(blank_to_null(c["device_uid"]), blank_to_null(c["serial"])).alias("serial"),
+        *[lenient_double(c[m]).alias(m) for m in MEASURES],
+        ok_false_only_for(c["ok"], BULK_FALSE).alias("ok"), blank_to_null(c["error"]).alias("error"),
+        *extra, *[c[k] for k in keys],
     )
     if with_reason:
         out = out.withColumn("reject_reason", csv_reason(out))
-    return out.drop(*[f"_t_{c}" for c in keys])
+    return out.drop(*[f"_t_{k}" for k in keys])
 
 
 def csv_reason(df: DataFrame, prefix: str = "_t_"):

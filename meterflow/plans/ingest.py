@@ -54,6 +54,7 @@ def import_batch(store: Store, typed: DataFrame, meters: DataFrame, order: Seque
                  register: bool = True, by_serial: bool = False) -> DataFrame:
     """Outcomes (inserted, duplicate, skipped) of one typed batch, written under the store's
     ``outcomes`` table; inserted rows appended to the store with consecutive ingest_seq."""
+    typed = store.write_table("typed", typed, batch)
     gws = store.gateways(before=batch)
     if register:
         gws = store.write_gateways(register_gateways(typed, gws).drop("is_new"), batch)

@@ -31,11 +31,13 @@ CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'   # commas outside double quotes
 
 
 def split_csv(line: Column) -> Column:
-    """One CSV line -> its fields (comma separated, double-quote quoting)."""
+    """One CSV line -> its fields (comma separated, double-quote quoting).  Lines without a
+    quote take a plain split; only quoted lines pay for the quote-aware pattern."""
     parts = F.split(line, CSV_SPLIT)
-    return F.transform(parts, lambda x: F.when(
+    quoted = F.transform(parts, lambda x: F.when(
         x.startswith('"') & x.endswith('"') & (F.length(x) >= 2),
         F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))).otherwise(x))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
 def field(fields: Column, names: Column, name: str) -> Column:

@@ -16,8 +16,24 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+# Fact tables whose scans feed heavy per-row work.
+FACT_TABLES = {"meter_readings", "landed_files", "run_payloads", "collector_runs", "register_captures", "probe_frames"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.  A table stored as a few large Parquet
+    row groups scans in as many tasks; the round-robin exchange lets the parsing and
+    projection after it run on every core.  Filters and column pruning still reach the scan
+    below the exchange.  Tables already split into enough files are left as they are."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread(df) if name in FACT_TABLES else df
 
 
 class Tables:
