@@ -23,6 +23,8 @@ STORE_TYPES = {"ingest_seq": "bigint", "ts_utc": "timestamp_ntz", "gateway_id":
                "meter_id": "bigint", "volt_v": "double", "current_a": "double", "power_kw": "double", "freq_hz": "double",
                "pf": "double", "kwh_import": "double", "ok": "boolean", "error": "string"}
 GATEWAY_COLUMNS = ["id", "label", "host", "port"]
+# Appended reading batches: the stored columns plus the day and batch partition columns.
+READINGS_SCHEMA = ", ".join(f"{c} {t}" for c, t in STORE_TYPES.items()) + ", day date, batch string"
 
 
 def new_batch_id() -> str:
@@ -54,16 +56,19 @@ class Store:
         names = [n.split("=", 1)[1] for n in _fs_list(self.spark, f"{self.root}/{table}") if n.startswith("batch=")]
         return [b for b in names if before is None or b < before]
 
-    def _appended(self, table: str, before: str | None) -> DataFrame | None:
+    def _appended(self, table: str, before: str | None, schema: str | None = None) -> DataFrame | None:
         batches = self._batches(table, before)
         if not batches:
             return None
         paths = [f"{self.root}/{table}/batch={b}" for b in batches]
-        return self.spark.read.option("basePath", f"{self.root}/{table}").parquet(*paths)
+        r = self.spark.read.option("basePath", f"{self.root}/{table}")
+        if schema:
+            r = r.schema(schema)
+        return r.parquet(*paths)
 
     def readings(self, before: str | None = None) -> DataFrame:
         base = self.base_readings.select(*[F.col(c).cast(t).alias(c) for c, t in STORE_TYPES.items()])
-        extra = self._appended("readings", before)
+        extra = self._appended("readings", before, READINGS_SCHEMA)
         if extra is None:
             return base
         return base.unionByName(extra.select(*STORE_COLUMNS))
@@ -93,7 +98,7 @@ class Store:
     def append_readings(self, rows: DataFrame, batch: str) -> None:
         out = rows.select(*[F.col(c).cast(t).alias(c) for c, t in STORE_TYPES.items()]).withColumn("day", F.col("ts_utc").cast("date"))
         out.write.mode("overwrite").partitionBy("day").parquet(f"{self.root}/readings/batch={batch}")
-        written = self.spark.read.parquet(f"{self.root}/readings/batch={batch}")
+        written = self.spark.read.schema(READINGS_SCHEMA).parquet(f"{self.root}/readings/batch={batch}")
         written.agg(F.max("ingest_seq").alias("max_seq")).write.mode("overwrite").parquet(f"{self.root}/seq/batch={batch}")
 
     def write_gateways(self, gateways: DataFrame, batch: str) -> DataFrame:
