@@ -209,7 +209,15 @@ def split_probe_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_run_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.scan_run_payloads(Tables(spark, tables_dir).run_payloads)
+    """Raw reading rows of every valid body; bodies that are not JSON objects go to a
+    quarantine table and every run body gets a header row."""
+    from .runtime import materialize, new_work_dir
+    pay = Tables(spark, tables_dir).run_payloads
+    root = new_work_dir(spark, "scan_run_payloads")
+    parsed = P.parse_bodies(pay)
+    materialize(P.quarantine(parsed), f"{root}/quarantine")
+    materialize(P.run_headers(parsed), f"{root}/run_headers")
+    return P.scan_run_payloads(pay)
 
 
 # ---------------------------------------------------------------- typing and resolution

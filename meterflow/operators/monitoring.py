@@ -19,9 +19,16 @@ MEASURES = ["volt_v", "current_a", "power_kw", "freq_hz", "pf", "kwh_import"]
 LINE_BREAK = "\r\n|[\n\r\u000b\u000c\u001c\u001d\u001e\u0085\u2028\u2029]"  # Python str.splitlines breaks
 
 
+RAW_FAILURES = T.ArrayType(T.StructType([T.StructField(c, T.StringType()) for c in ["gateway", "unit", "error"]]))
+
+
 def parse_failures(text_col: str = "gateway_failures_json"):
-    """JSON failure list text -> array of (gateway, unit, error); NULL or bad JSON -> []."""
-    return F.coalesce(F.from_json(F.col(text_col), FAILURES), F.array().cast(FAILURES))
+    """JSON failure list text -> array of (gateway, unit, error) in order; NULL or bad JSON
+    -> [].  Leaves are read as text first, so a unit written as a string still parses."""
+    raw = F.from_json(F.col(text_col), RAW_FAILURES)
+    typed = F.transform(raw, lambda f: F.struct(f["gateway"].alias("gateway"), f["unit"].try_cast("int").alias("unit"),
+                                                f["error"].alias("error")))
+    return F.coalesce(typed, F.array().cast(FAILURES))
 
 
 def newest_first(runs: DataFrame):
@@ -73,7 +80,7 @@ def gateway_status(runs: DataFrame, gateways: DataFrame) -> DataFrame:
     latest = latest.select(
         F.col("r.run_start_utc").alias("last_run_start_utc"),
         F.coalesce(F.col("r.exit_code"), F.lit(0)).alias("exit_code"),
-        F.transform(F.coalesce(F.from_json(F.col("r.gateway_failures_json"), FAILURES), F.array().cast(FAILURES)),
+        F.transform(F.coalesce(F.from_json(F.col("r.gateway_failures_json"), RAW_FAILURES), F.array().cast(RAW_FAILURES)),
                     lambda f: f["gateway"]).alias("failed"),
     )
     g = gateways.select(F.col("id").alias("gateway_id"), "label",

@@ -69,7 +69,7 @@ def normalize_run_items(items: DataFrame) -> DataFrame:
     ok true only for 1/true/yes/ok, and the skip rule of the run profile."""
     host, port = split_host_port(F.col("gateway"))
     ts = parse_iso_ts(trim_ws(F.col("timestamp_utc")))
-    serial = blank_to_null(trim_ws(F.col("serial")))
+    serial = trim_ws(F.col("serial"))
     unit = lenient_int(trim_ws(F.col("unit")))
     out = items.select(
         "payload_id", "item_index", ts.alias("ts_utc"), host.alias("host"), port.alias("port"), unit.alias("unit"),

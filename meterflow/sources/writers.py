@@ -44,9 +44,11 @@ def write_daily_readings(readings: DataFrame, gateways: DataFrame, meters: DataF
     rows = day_file_rows(readings, gateways, meters)
     rows = rows.repartition("day").sortWithinPartitions("day", "ts_utc", "ingest_seq")
     rows.select("day", *DAY_FILE_COLUMNS).write.mode("overwrite").partitionBy("day").option("header", True) \
-        .option("emptyValue", "").option("quoteAll", False).csv(out_dir)
+        .option("emptyValue", "").option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False) \
+        .csv(out_dir)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in DAY_FILE_COLUMNS])
-    back = readings.sparkSession.read.schema(schema).option("header", True).csv(out_dir)
+    back = readings.sparkSession.read.schema(schema).option("header", True).option("ignoreLeadingWhiteSpace", False) \
+        .option("ignoreTrailingWhiteSpace", False).csv(out_dir)
     back = back.select(F.to_date(F.regexp_extract(F.input_file_name(), r"day=(\d{4}-\d{2}-\d{2})", 1)).alias("day"),
                        *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in DAY_FILE_COLUMNS])
     return back
