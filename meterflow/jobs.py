@@ -429,7 +429,8 @@ def month_close(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dashboard_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return DB.dashboard_analytics(t.meter_readings, t.meters, t.gateways, RANGE_START, RANGE_END)
+    return DB.dashboard_analytics(t.meter_readings, t.meters, t.gateways, RANGE_START, RANGE_END,
+                                  new_work_dir(spark, "dashboard"))
 
 
 def shared_cost_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:

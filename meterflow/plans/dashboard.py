@@ -1,17 +1,18 @@
 """The load dashboard for a time range, from one shared scan of the range's readings.
 
-The range's readings are pruned to the needed columns once and persisted; the hourly slot
+The range's readings are pruned to the needed columns and written once to the work
+folder; the hourly slot
 energy, ranking, heat-map grid, site load, unmapped addresses and KPIs all derive from it.
 The result is one tidy table with a ``section`` column, so nothing is gathered into a
 single row."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import consumption as C
+from ..runtime import materialize
 
 COLUMNS = {"section": "string", "ts": "timestamp_ntz", "label": "string", "rank": "int", "kwh": "decimal(20,3)",
            "kw": "decimal(20,3)", "n": "bigint"}
@@ -26,11 +27,13 @@ def _shape(df: DataFrame, section: str, **cols) -> DataFrame:
     return df.select(*sel)
 
 
-def dashboard_analytics(readings: DataFrame, meters: DataFrame, gateways: DataFrame, start: str, end: str) -> DataFrame:
+def dashboard_analytics(readings: DataFrame, meters: DataFrame, gateways: DataFrame, start: str, end: str,
+                        work_dir: str) -> DataFrame:
     if start >= end:
         raise ValueError("dashboard range must have start < end")
     r = readings.filter(C.in_range(F.col("ts_utc"), start, end, False)).select(
-        "ingest_seq", "ts_utc", "gateway_id", "unit_id", "power_kw", "kwh_import").persist(StorageLevel.MEMORY_AND_DISK)
+        "ingest_seq", "ts_utc", "gateway_id", "unit_id", "power_kw", "kwh_import")
+    r = materialize(r, f"{work_dir}/range_readings")
     hourly = C.hourly_energy(r, meters, start, end)
     ranks = C.rank_slots(hourly)
     grid = C.hourly_matrix(hourly, ranks, start, end)
