@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import billing as B
+from .runtime import new_work_dir
 from .tables import Tables
 
 TZ = "Europe/Madrid"
@@ -16,9 +17,12 @@ RANGE_START = "2025-09-01 00:00:00"
 RANGE_END = "2026-05-01 00:00:00"
 
 
-def _billing(spark: SparkSession, tables_dir: str) -> B.Billing:
+def _billing(spark: SparkSession, tables_dir: str, shared: bool = False) -> B.Billing:
+    """Billing over the span; ``shared`` writes the readings' reductions once for jobs that
+    derive many figures from them."""
     t = Tables(spark, tables_dir)
-    return B.Billing(t.meter_readings, t.meters, t.tariff_prices, BILLING_MONTHS, TZ)
+    work = new_work_dir(spark, "billing") if shared else None
+    return B.Billing(t.meter_readings, t.meters, t.tariff_prices, BILLING_MONTHS, TZ, work_dir=work)
 
 
 # ---------------------------------------------------------------- billing
@@ -56,7 +60,7 @@ def invoice_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _billing(spark, tables_dir).invoices()
+    return _billing(spark, tables_dir, shared=True).invoices()
 
 
 def resolve_pricing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -418,13 +422,13 @@ def write_daily_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def render_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    b = _billing(spark, tables_dir)
+    b = _billing(spark, tables_dir, shared=True)
     docs = W.invoice_documents(b.invoices(), b.energy_by_period(), b.max_power_by_period(), b.daily_breakdown())
     return W.write_documents(docs, f"{new_work_dir(spark, 'invoice_documents')}/documents")
 
 
 def month_close(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return MC.month_close(_billing(spark, tables_dir), new_work_dir(spark, "month_close"))
+    return MC.month_close(_billing(spark, tables_dir, shared=True), new_work_dir(spark, "month_close"))
 
 
 def dashboard_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -436,7 +440,7 @@ def dashboard_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_cost_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shared-cost invoices for the billing span, exported as CSV and read back."""
     t = Tables(spark, tables_dir)
-    b = _billing(spark, tables_dir)
+    b = _billing(spark, tables_dir, shared=True)
     site = spark.createDataFrame([(y, m, SITE_CAPACITY_EUR, SITE_ADMIN_EUR) for y, m in BILLING_MONTHS],
                                  "year int, month int, site_capacity_eur double, site_admin_eur double")
     excess = SC.site_excess_charges(t.meter_readings, t.meters, SITE_METER_ID, SITE_CONTRACTED_KW, SITE_EXCESS_EUR_PER_KW,

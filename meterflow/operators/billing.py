@@ -254,16 +254,27 @@ class Billing:
     """All monthly billing figures for a set of months, sharing one pass over the readings."""
 
     def __init__(self, readings: DataFrame, meters: DataFrame, pricing: DataFrame, months: Sequence[Month],
-                 tz: str = DEFAULT_TZ, overrides: dict | None = None, chunk: str = "day"):
+                 tz: str = DEFAULT_TZ, overrides: dict | None = None, chunk: str = "day", work_dir: str | None = None):
+        """With ``work_dir`` the two reductions of the readings (meter x day x period energy
+        and the monthly as-of counters) are written there once and every figure reads them
+        back, so the readings are scanned once per reduction however many figures are asked."""
         self.readings, self.meters, self.pricing, self.tz = readings, meters, pricing, tz
         self.months = check_months(months)
         self.overrides = overrides
+        self.work_dir = work_dir
         self.cycles = billing_cycles(meters, self.months, tz)
         self.steps = counter_steps(readings, meters, tz, chunk)
         self.daily = daily_period_energy(self.steps)
+        self._baselines: DataFrame | None = None
+        if work_dir:
+            from ..runtime import materialize
+            self.daily = materialize(self.daily, f"{work_dir}/daily_period_energy")
+            self._baselines = materialize(self.baselines(), f"{work_dir}/month_baselines")
         self.monthly = monthly_period_energy(self.daily)
 
     def baselines(self) -> DataFrame:
+        if self._baselines is not None:
+            return self._baselines
         return month_baselines(self.readings, self.meters, self.cycles, self.tz)
 
     def energy_by_period(self) -> DataFrame:

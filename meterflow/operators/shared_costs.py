@@ -46,36 +46,48 @@ def _largest_remainder(shares: DataFrame, group: list[str], total: str, raw: str
     return s.withColumn(out, ((F.col("_c") + add) / 100).cast(MONEY)).drop("_c", "_frac", "_left", "_rk")
 
 
+LINES = [*PERIODS, "capacity", "admin"]
+
+
 def shared_cost_invoices(billing: Billing, site_costs: DataFrame, excess: DataFrame) -> DataFrame:
     """Per billable meter and month: period energy and its cost, the meter's share of the
     site excess charges (by period energy) and of the site capacity and admin costs (equal
-    split), and the total."""
-    cyc = billing.cycles.select(*CYCLE_KEY)
-    mon = cyc.join(billing.monthly, CYCLE_KEY, "left")
-    for p in PERIODS:
-        mon = mon.withColumn(p.lower(), F.coalesce(F.col(p.lower()), F.lit(0)))
-    charges = billing.charges().select(*CYCLE_KEY, "energy_cost_total")
-    n = cyc.groupBy("year", "month").agg(F.count("*").alias("_n"))
-    out = mon.join(charges, CYCLE_KEY, "left").join(n, ["year", "month"]).join(F.broadcast(site_costs), ["year", "month"], "left")
+    split), and the total.
+
+    All eight cost lines are shared in one pass: the meters' weights are unpivoted to one
+    row per (meter, month, line), meet the month's line totals (a table of at most eight
+    rows per month, broadcast), and one window per (month, line) computes the shares and
+    balances the cents."""
+    key = CYCLE_KEY
+    mon = billing.cycles.select(*key).join(billing.monthly, key, "left")
     for p in PERIODS:
-        pe = excess.filter(F.col("period") == p).select("year", "month", F.col("excess_eur").alias(f"_x_{p}"))
-        out = out.join(F.broadcast(pe), ["year", "month"], "left").withColumn(f"_x_{p}", F.coalesce(f"_x_{p}", F.lit(0).cast(MONEY)))
-        tot = F.sum(p.lower()).over(Window.partitionBy("year", "month"))
-        w = F.when(tot > 0, F.col(p.lower()) / tot).otherwise(F.lit(1) / F.col("_n"))
-        out = out.withColumn(f"_raw_{p}", (F.col(f"_x_{p}") * w).cast(SHARE))
-        out = _largest_remainder(out, ["year", "month"], f"_x_{p}", f"_raw_{p}", f"{p.lower()}_excess_eur")
-    for c in ["capacity", "admin"]:
-        tot = F.coalesce(F.col(f"site_{c}_eur"), F.lit(0)).cast(MONEY)
-        out = out.withColumn(f"_t_{c}", tot).withColumn(f"_raw_{c}", (F.col(f"_t_{c}") / F.col("_n")).cast(SHARE))
-        out = _largest_remainder(out, ["year", "month"], f"_t_{c}", f"_raw_{c}", f"{c}_eur")
-    excess_total = sum((F.col(f"{p.lower()}_excess_eur") for p in PERIODS[1:]), F.col("p1_excess_eur"))
-    out = out.withColumn("excess_eur", excess_total.cast(MONEY))
-    out = out.withColumn("energy_kwh", sum((F.col(p.lower()) for p in PERIODS[1:]), F.col("p1")).cast("decimal(20,3)"))
-    total = F.col("energy_cost_total") + F.col("excess_eur") + F.col("capacity_eur") + F.col("admin_eur")
+        mon = mon.withColumn(p.lower(), F.coalesce(F.col(p.lower()), F.lit(0)).cast(SHARE))
+    weights = mon.select(*key, F.inline(F.array(
+        *[F.struct(F.lit(p).alias("line"), F.col(p.lower()).alias("w")) for p in PERIODS],
+        *[F.struct(F.lit(c).alias("line"), F.lit(1).cast(SHARE).alias("w")) for c in ["capacity", "admin"]])))
+    fixed = site_costs.select("year", "month", F.inline(F.array(
+        F.struct(F.lit("capacity").alias("line"), F.col("site_capacity_eur").cast(MONEY).alias("total")),
+        F.struct(F.lit("admin").alias("line"), F.col("site_admin_eur").cast(MONEY).alias("total")))))
+    totals = excess.select("year", "month", F.col("period").alias("line"), F.col("excess_eur").cast(MONEY).alias("total"))
+    totals = totals.unionByName(fixed)
+    j = weights.join(F.broadcast(totals), ["year", "month", "line"], "left").withColumn(
+        "total", F.coalesce("total", F.lit(0).cast(MONEY)))
+    g = Window.partitionBy("year", "month", "line")
+    sw, n = F.sum("w").over(g), F.count("*").over(g)
+    raw = F.when(sw > 0, F.col("total") * F.col("w") / sw).otherwise(F.col("total") / n)
+    j = _largest_remainder(j.withColumn("_raw", raw.cast(SHARE)), ["year", "month", "line"], "total", "_raw", "share")
+    wide = j.groupBy(*key).agg(*[F.sum(F.when(F.col("line") == ln, F.col("share"))).alias(f"_s_{ln}") for ln in LINES])
+    charges = billing.charges().select(*key, "energy_cost_total")
+    out = mon.join(wide, key).join(charges, key, "left")
+    excess_total = sum((F.col(f"_s_{p}") for p in PERIODS[1:]), F.col("_s_P1"))
+    energy = sum((F.col(p.lower()) for p in PERIODS[1:]), F.col("p1"))
+    total = F.col("energy_cost_total") + excess_total + F.col("_s_capacity") + F.col("_s_admin")
     return out.select(
-        *CYCLE_KEY, *[F.round(p.lower(), 3).cast("decimal(20,3)").alias(f"{p.lower()}_kwh") for p in PERIODS], "energy_kwh",
-        F.col("energy_cost_total").alias("energy_eur"), *[f"{p.lower()}_excess_eur" for p in PERIODS], "excess_eur",
-        "capacity_eur", "admin_eur", total.cast(MONEY).alias("total_eur"))
+        *key, *[F.round(p.lower(), 3).cast("decimal(20,3)").alias(f"{p.lower()}_kwh") for p in PERIODS],
+        F.round(energy, 3).cast("decimal(20,3)").alias("energy_kwh"), F.col("energy_cost_total").alias("energy_eur"),
+        *[F.col(f"_s_{p}").cast(MONEY).alias(f"{p.lower()}_excess_eur") for p in PERIODS],
+        excess_total.cast(MONEY).alias("excess_eur"), F.col("_s_capacity").cast(MONEY).alias("capacity_eur"),
+        F.col("_s_admin").cast(MONEY).alias("admin_eur"), total.cast(MONEY).alias("total_eur"))
 
 
 __all__ = ["shared_cost_invoices", "site_excess_charges", "billable_meters"]

@@ -99,3 +99,22 @@ def test_inactive_meter_not_billed_whatever_status(spark):
     m = meters(spark, [(7, 1, 1, "A", 1.0, True, "Desactivado"), (8, 1, 2, "B", 1.0, False, "Activo")])
     ids = {r["meter_id"] for r in B.billing_cycles(m, [(2024, 1)]).collect()}
     assert ids == {7}
+
+
+def test_shared_costs_add_up_to_the_cent(spark):
+    from meterflow.operators import shared_costs as SC
+    r = readings(spark, [(1, "2024-01-09 08:30:00", 1, 1, 7, 0.0), (2, "2024-01-09 09:30:00", 1, 1, 7, 10.0),
+                         (3, "2024-01-09 08:30:00", 1, 2, 8, 0.0), (4, "2024-01-09 09:30:00", 1, 2, 8, 20.0),
+                         (5, "2024-01-09 08:30:00", 1, 3, 9, 0.0), (6, "2024-01-09 09:30:00", 1, 3, 9, 0.0)])
+    m = meters(spark, [(7, 1, 1, "A", 1.0), (8, 1, 2, "B", 1.0), (9, 1, 3, "C", 1.0)])
+    p = prices(spark, [(1, 2024, 1, 0.30, 0.25, 0.20, 0.15, 0.12, 0.10, 5.0, 2.0)])
+    b = B.Billing(r, m, p, [(2024, 1)], "Europe/Madrid")
+    site = spark.createDataFrame([(2024, 1, 100.0, 10.0)], "year int, month int, site_capacity_eur double, site_admin_eur double")
+    excess = spark.createDataFrame([(2024, 1, "P1", Decimal("10.00"))], "year int, month int, period string, excess_eur decimal(18,2)")
+    rows = {x["meter_id"]: x for x in SC.shared_cost_invoices(b, site, excess).collect()}
+    assert sum(x["capacity_eur"] for x in rows.values()) == Decimal("100.00")
+    assert sorted(x["capacity_eur"] for x in rows.values()) == [Decimal("33.33"), Decimal("33.33"), Decimal("33.34")]
+    assert sum(x["admin_eur"] for x in rows.values()) == Decimal("10.00")
+    assert (rows[7]["p1_excess_eur"], rows[8]["p1_excess_eur"], rows[9]["p1_excess_eur"]) == (
+        Decimal("3.33"), Decimal("6.67"), Decimal("0.00"))
+    assert rows[8]["energy_eur"] == Decimal("6.00")
