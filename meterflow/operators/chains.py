@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.timefn import floor_hour, utc_day
 
@@ -42,37 +43,50 @@ def with_previous(
     carried = order + [v for v in values if v not in order]
     ck = "_chunk"
     df = rows.withColumn(ck, CHUNKS[chunk](F.col(ts_col)))
+    # Nullable keys become two non-null columns (value or a filler, and a NULL flag), so every
+    # equality below is a plain one and the shuffle by (keys, chunk) is reused by the join.
+    nullable = {f.name for f in df.schema.fields if f.nullable}
+    ikeys: list[str] = []
+    for i, k in enumerate(keys):
+        if k in nullable:
+            filler = F.lit("") if isinstance(df.schema[k].dataType, T.StringType) else F.lit(0).cast(df.schema[k].dataType)
+            df = df.withColumn(f"_kv{i}", F.coalesce(F.col(k), filler)).withColumn(f"_kn{i}", F.col(k).isNull())
+            ikeys += [f"_kv{i}", f"_kn{i}"]
+        else:
+            ikeys.append(k)
+    # Hash-partition by (keys, chunk) explicitly.  Without it Spark would accept an existing
+    # partitioning by the keys alone (from an earlier join on the meter id) for the window,
+    # and a busy meter would again be one task.
+    df = df.repartition(*ikeys, ck)
     packed = F.struct(*[F.col(c) for c in carried])
     sort_key = F.struct(*[F.col(c) for c in order])
 
     # one row per (key, chunk): its first and last row
-    bounds = df.groupBy(*keys, ck).agg(
+    bounds = df.groupBy(*ikeys, ck).agg(
         F.max_by(packed, sort_key).alias("_last"),
         F.min_by(packed, sort_key).alias("_first"),
     )
-    wk = Window.partitionBy(*keys).orderBy(ck)
+    wk = Window.partitionBy(*ikeys).orderBy(ck)
     bounds = bounds.withColumn("_carry", F.lag("_last").over(wk))
-    cols = [*keys, ck, "_carry"]
+    cols = [*ikeys, ck, "_carry"]
     if with_chain_head:
         bounds = bounds.withColumn(
             "_head", F.first("_first").over(wk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
         )
         cols.append("_head")
     bounds = bounds.select(*cols)
-    renamed = [f"_bk{i}" for i in range(len(keys))]
-    for k, r in zip(keys, renamed):
-        bounds = bounds.withColumnRenamed(k, r)
 
-    w = Window.partitionBy(*keys, ck).orderBy(*order)
-    first_in_chunk = F.row_number().over(w) == 1
-    bounds = bounds.withColumnRenamed(ck, "_bck")
-    cond = [df[k].eqNullSafe(bounds[r]) for k, r in zip(keys, renamed)] + [df[ck] == bounds["_bck"]]
-    out = df.join(bounds, cond, "left").drop(*renamed, "_bck")
-    prev_exprs: list[Column] = []
-    for c in carried:
-        prev_exprs.append(F.when(first_in_chunk, F.col("_carry")[c]).otherwise(F.lag(c).over(w)).alias(f"prev_{c}"))
-    out = out.select("*", *prev_exprs)
+    # window first: the readings are shuffled once, by (keys, chunk); the boundary table then
+    # meets them on exactly those keys, so only the small side moves again
+    w = Window.partitionBy(*ikeys, ck).orderBy(*order)
+    lagged = df.select("*", (F.row_number().over(w) == 1).alias("_first"),
+                       *[F.lag(c).over(w).alias(f"_lag_{c}") for c in carried])
+    out = lagged.join(bounds, [*ikeys, ck], "left")
+    prev_exprs: list[Column] = [
+        F.when(F.col("_first"), F.col("_carry")[c]).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}") for c in carried]
+    out = out.select(*[c for c in out.columns if not c.startswith("_lag_") and c != "_first"], *prev_exprs)
     out = out.withColumn("has_prev", F.col(f"prev_{order[0]}").isNotNull())
     if with_chain_head:
         out = out.select("*", *[F.col("_head")[c].alias(f"head_{c}") for c in carried])
+    out = out.drop(*[c for c in ikeys if c.startswith("_kv") or c.startswith("_kn")])
     return out.drop(ck, "_carry", "_head")
