@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.decimals import KW, dec, multiplier
 from ..functions.tariff import PERIODS
-from .billing import CYCLE_KEY, PRICE, Billing, billable_meters
+from .billing import CYCLE_KEY, PRICE, Billing
 
 MONEY = "decimal(18,2)"
 SHARE = "decimal(38,10)"
@@ -88,6 +88,3 @@ def shared_cost_invoices(billing: Billing, site_costs: DataFrame, excess: DataFr
         *[F.col(f"_s_{p}").cast(MONEY).alias(f"{p.lower()}_excess_eur") for p in PERIODS],
         excess_total.cast(MONEY).alias("excess_eur"), F.col("_s_capacity").cast(MONEY).alias("capacity_eur"),
         F.col("_s_admin").cast(MONEY).alias("admin_eur"), total.cast(MONEY).alias("total_eur"))
-
-
-__all__ = ["shared_cost_invoices", "site_excess_charges", "billable_meters"]

@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from ..operators.ordering import number_in_order
 from ..operators.readings import (gateway_ids, lowest_meter_by_address, normalize_backfill, normalize_bulk_items,
                                   normalize_readings, normalize_run_items, register_gateways, resolve_meter_by_serial)
-from ..runtime import materialize
 from ..sources.landed import scan_backfill_csv, scan_readings_csv
-from ..sources.payloads import BULK, MEASURES, RUN, bulk_headers, parse_bodies, quarantine, run_headers, scan_run_payloads
+from ..sources.payloads import BULK, RUN, bulk_headers, parse_bodies, quarantine, run_headers, scan_run_payloads
 from .store import Store
 
 KEY = ["ts_utc", "gateway_id", "_kind", "_kval"]
@@ -183,4 +182,4 @@ def backfill_import(store: Store, lines: DataFrame, meters: DataFrame, batch: st
 
 
 __all__ = ["first_wins", "import_batch", "csv_day_import", "reconcile_day", "append_readings", "run_payload_ingest",
-           "run_ledger", "bulk_day_replay", "backfill_import", "materialize", "MEASURES"]
+           "run_ledger", "bulk_day_replay", "backfill_import"]

@@ -15,7 +15,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..runtime import materialize, new_work_dir, path_exists
+from ..runtime import materialize, new_work_dir
 
 STORE_COLUMNS = ["ingest_seq", "ts_utc", "gateway_id", "unit_id", "meter_id", "volt_v", "current_a", "power_kw",
                  "freq_hz", "pf", "kwh_import", "ok", "error"]
@@ -132,5 +132,4 @@ def write_gateway_version(spark: SparkSession, gateways: DataFrame, root: str |
     return materialize(gateways, f"{root}/gateways/batch={new_batch_id()}")
 
 
-__all__ = ["Store", "open_store", "new_batch_id", "stream_batch_id", "quarantine_rejected", "write_gateway_version",
-           "path_exists"]
+__all__ = ["Store", "open_store", "new_batch_id", "stream_batch_id", "quarantine_rejected", "write_gateway_version"]
