@@ -8,8 +8,6 @@ lookup table.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,15 +77,14 @@ def tariff_period(local_ts: Column) -> Column:
     )
 
 
-def holiday_calendar(spark: SparkSession, years: Iterable[int]) -> DataFrame:
-    """Date dimension of holidays for the given years: (holiday date, name)."""
-    ys = spark.createDataFrame([(int(y),) for y in sorted(set(years))], "year int")
-    fixed = ys.select(
-        F.explode(F.array(*[F.make_date(F.col("year"), F.lit(m), F.lit(d)) for m, d in FIXED_HOLIDAYS])).alias("holiday"),
-        F.lit("fixed").alias("name"),
-    )
-    gf = ys.select(F.date_sub(easter_sunday(F.col("year")), 2).alias("holiday"), F.lit("good_friday").alias("name"))
-    return fixed.unionByName(gf)
+def holiday_calendar(years: DataFrame) -> DataFrame:
+    """Date dimension of national holidays for every year in the ``year`` column of
+    ``years``: one row per (year, holiday date, name), Good Friday from the Easter rule."""
+    ys = years.select(F.col("year").cast("int").alias("year")).distinct()
+    named = [F.struct(F.make_date(F.col("year"), F.lit(m), F.lit(d)).alias("holiday"), F.lit(f"{m:02d}-{d:02d}").alias("name"))
+             for m, d in FIXED_HOLIDAYS]
+    named.append(F.struct(F.date_sub(easter_sunday(F.col("year")), 2).alias("holiday"), F.lit("good_friday").alias("name")))
+    return ys.select("year", F.inline(F.array(*named)))
 
 
 def period_spine(spark: SparkSession) -> DataFrame:

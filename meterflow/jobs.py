@@ -31,6 +31,13 @@ def assign_tariff_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.assign_tariff_period(r, TZ).select("ingest_seq", "local_ts", "local_date", "period")
 
 
+def holiday_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holidays of every local year the stored readings touch."""
+    from .functions.tariff import holiday_calendar as calendar
+    r = Tables(spark, tables_dir).meter_readings
+    return calendar(B.assign_tariff_period(r.select("ts_utc"), TZ).select(F.year("local_ts").alias("year")))
+
+
 def billing_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.billing_cycles(Tables(spark, tables_dir).meters, BILLING_MONTHS, TZ)
 

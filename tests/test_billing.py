@@ -118,3 +118,11 @@ def test_shared_costs_add_up_to_the_cent(spark):
     assert (rows[7]["p1_excess_eur"], rows[8]["p1_excess_eur"], rows[9]["p1_excess_eur"]) == (
         Decimal("3.33"), Decimal("6.67"), Decimal("0.00"))
     assert rows[8]["energy_eur"] == Decimal("6.00")
+
+
+def test_holiday_calendar_good_friday(spark):
+    from meterflow.functions.tariff import holiday_calendar
+    years = spark.createDataFrame([(2024,), (2025,), (2026,), (2024,)], "year int")
+    gf = {r["year"]: str(r["holiday"]) for r in holiday_calendar(years).filter("name = 'good_friday'").collect()}
+    assert gf == {2024: "2024-03-29", 2025: "2025-04-18", 2026: "2026-04-03"}
+    assert holiday_calendar(years).count() == 30
