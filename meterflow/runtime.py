@@ -14,9 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
+    """The cluster's shared work folder: ``spark.checkpoint.dir``, else the context's
+    checkpoint folder, else a folder under the SQL warehouse (which a cluster keeps on
+    shared storage)."""
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        wh = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not wh:
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        d = wh.rstrip("/") + "/meterflow-work"
     return d.rstrip("/")
 
 
