@@ -37,10 +37,6 @@ def lenient_int(c: Column | str) -> Column:
     return F.when(x.rlike(INT_RE), x.try_cast("int"))
 
 
-def lenient_long(c: Column | str) -> Column:
-    x = col_of(c)
-    return F.when(x.rlike(INT_RE), x.try_cast("bigint"))
-
 
 def lenient_double(c: Column | str) -> Column:
     """Decimal number text -> double; blank, malformed, NaN or infinite -> NULL."""

@@ -85,8 +85,3 @@ def holiday_calendar(years: DataFrame) -> DataFrame:
              for m, d in FIXED_HOLIDAYS]
     named.append(F.struct(F.date_sub(easter_sunday(F.col("year")), 2).alias("holiday"), F.lit("good_friday").alias("name")))
     return ys.select("year", F.inline(F.array(*named)))
-
-
-def period_spine(spark: SparkSession) -> DataFrame:
-    """The six periods as a one-column table, for zero-filled outputs."""
-    return spark.createDataFrame([(p,) for p in PERIODS], "period string")

@@ -75,7 +75,3 @@ def ts_literal(value: str | datetime | date) -> Column:
     if isinstance(value, (datetime, date)):
         value = value.isoformat(sep=" ") if isinstance(value, datetime) else value.isoformat()
     return F.lit(value).cast("timestamp_ntz")
-
-
-def date_literal(value: str | date) -> Column:
-    return F.lit(str(value)).cast("date")
