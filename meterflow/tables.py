@@ -20,20 +20,32 @@ def table_path(tables_dir: str, name: str) -> str:
 FACT_TABLES = {"meter_readings", "landed_files", "run_payloads", "collector_runs", "register_captures", "probe_frames"}
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.  A table stored as a few large Parquet
-    row groups scans in as many tasks; the round-robin exchange lets the parsing and
-    projection after it run on every core.  Filters and column pruning still reach the scan
-    below the exchange.  Tables already split into enough files are left as they are."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+SPREAD_BYTES = 256 * 1024   # compressed Parquet bytes per partition when a table is spread
+
+
+def _size(spark: SparkSession, path: str) -> int:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return int(p.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(p).getLength())
+
+
+def spread(df: DataFrame, path: str) -> DataFrame:
+    """Give a scan enough partitions for its size.  A table stored as a few large Parquet
+    row groups scans in as many tasks; a round-robin exchange into one partition per
+    ``SPREAD_BYTES`` of input (at most one per core) lets the parsing and projection after
+    it use the cluster.  Filters and column pruning still reach the scan below the
+    exchange.  Tables already split into enough files are left as they are."""
+    spark = df.sparkSession
+    have = df.rdd.getNumPartitions()
+    target = min(spark.sparkContext.defaultParallelism, max(1, _size(spark, path) // SPREAD_BYTES))
+    if have < target:
         return df.repartition(target)
     return df
 
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    df = spark.read.parquet(table_path(tables_dir, name))
-    return spread(df) if name in FACT_TABLES else df
+    path = table_path(tables_dir, name)
+    df = spark.read.parquet(path)
+    return spread(df, path) if name in FACT_TABLES else df
 
 
 class Tables:
