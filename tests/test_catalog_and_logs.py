@@ -49,6 +49,7 @@ def test_upsert_pricing_replaces_whole_rows(spark):
 
 
 def test_mapping_layouts_and_import(spark):
+    # fleet mapping files made up for the test (owner names are invented)
     files = {
         "s/mapping/a.csv": ["gateway_host,gateway_port,unit_id,slot_code,description,phase,status",
                             " 10.0.0.1 ,,1, P1 ,,,", "10.0.0.1,502,x,P2,,,Activo", ",,,,,,"],
@@ -80,6 +81,7 @@ def test_mapping_layouts_and_import(spark):
 
 
 def test_gateway_status_recent_runs_and_last_poll(spark):
+    # a made-up run ledger; the second failure list is cut short on purpose
     runs = spark.createDataFrame([
         (1, "2024-01-02T10:00:00Z", None, 0, "pi", None, "logs/probe_a.log", '[{"gateway": "10.0.0.1:502", "unit": "3"}]',
          3, 3, 0, "line1\nline2\n"),

@@ -73,6 +73,7 @@ def test_run_profile_ok_words_and_unknown_serial(spark):
     ]}
     st = _store(spark)
     m = meters(spark, [(7, 1, 1, "A", 1.0), (8, 1, 2, "B", 1.0)])
+    # the second body is cut short on purpose, made up for the test: it must be quarantined
     p = _payloads(spark, [("/api/ingest/run", json.dumps(body)), ("/api/ingest/run", json.dumps(body)[:40])])
     res = I.run_payload_ingest(st, p, m, new_batch_id()).collect()
     assert len(res) == 1 and res[0]["inserted"] == 2 and res[0]["ledger_written"]
