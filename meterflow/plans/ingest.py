@@ -33,14 +33,17 @@ def _key_cols(df: DataFrame) -> DataFrame:
         "_kval", F.when(unit_known, F.col("unit").cast("string")).otherwise(F.col("serial") if "serial" in df.columns else F.lit(None)))
 
 
-def first_wins(accepted: DataFrame, store_readings: DataFrame, order: Sequence[str]) -> DataFrame:
+def first_wins(accepted: DataFrame, store_keys: DataFrame, order: Sequence[str]) -> DataFrame:
     """``outcome`` inserted/duplicate for accepted batch rows: a key already in the store,
-    or held by an earlier batch row, is a duplicate even when the earlier copy failed."""
+    or held by an earlier batch row, is a duplicate even when the earlier copy failed.
+    Readings without a unit are keyed by their serial instead."""
     b = _key_cols(accepted).withColumn("_src", F.lit(1)).withColumn("_day", F.col("ts_utc").cast("date"))
     days = b.select("_day").distinct()
-    s = store_readings.filter(F.col("unit_id").isNotNull() & F.col("gateway_id").isNotNull()).select(
-        "ts_utc", "gateway_id", F.lit("u").alias("_kind"), F.col("unit_id").cast("string").alias("_kval"),
-        F.col("ts_utc").cast("date").alias("_day"))
+    s = store_keys.filter(F.col("gateway_id").isNotNull() & (F.col("unit_id").isNotNull() | F.col("serial").isNotNull()))
+    s = s.select("ts_utc", "gateway_id",
+                 F.when(F.col("unit_id").isNotNull(), F.lit("u")).otherwise(F.lit("s")).alias("_kind"),
+                 F.when(F.col("unit_id").isNotNull(), F.col("unit_id").cast("string")).otherwise(F.col("serial")).alias("_kval"),
+                 F.col("day").alias("_day"))
     s = s.join(F.broadcast(days), "_day", "left_semi").withColumn("_src", F.lit(0))
     u = b.unionByName(s, allowMissingColumns=True)
     w = Window.partitionBy(*KEY).orderBy("_src", *order)
@@ -66,7 +69,7 @@ def import_batch(store: Store, typed: DataFrame, meters: DataFrame, order: Seque
         t = t.join(addr, ["gateway_id", "unit"], "left")
     reason = F.coalesce(F.col("reject_reason"), F.when(F.col("gateway_id").isNull(), F.lit("unknown_gateway")))
     t = t.withColumn("reject_reason", reason)
-    acc = first_wins(t.filter(F.col("reject_reason").isNull()), store.readings(before=batch), order)
+    acc = first_wins(t.filter(F.col("reject_reason").isNull()), store.reading_keys(before=batch), order)
     rej = t.filter(F.col("reject_reason").isNotNull()).withColumn("outcome", F.lit("skipped"))
     out = acc.unionByName(rej)
     ins = out.filter(F.col("outcome") == "inserted").crossJoin(F.broadcast(store.max_seq(before=batch)))

@@ -24,7 +24,9 @@ STORE_TYPES = {"ingest_seq": "bigint", "ts_utc": "timestamp_ntz", "gateway_id":
                "pf": "double", "kwh_import": "double", "ok": "boolean", "error": "string"}
 GATEWAY_COLUMNS = ["id", "label", "host", "port"]
 # Appended reading batches: the stored columns plus the day and batch partition columns.
-READINGS_SCHEMA = ", ".join(f"{c} {t}" for c, t in STORE_TYPES.items()) + ", day date, batch string"
+# Appended batches also keep the serial a reading was posted with, so readings without a unit
+# stay keyed by (ts, gateway, serial) across batches.
+READINGS_SCHEMA = ", ".join(f"{c} {t}" for c, t in STORE_TYPES.items()) + ", serial string, day date, batch string"
 
 
 def new_batch_id() -> str:
@@ -73,6 +75,15 @@ class Store:
             return base
         return base.unionByName(extra.select(*STORE_COLUMNS))
 
+    def reading_keys(self, before: str | None = None) -> DataFrame:
+        """(ts_utc, gateway_id, unit_id, serial, day) of every stored reading; the serial is
+        known for appended readings only."""
+        base = self.base_readings.select("ts_utc", "gateway_id", "unit_id", F.lit(None).cast("string").alias("serial"))
+        extra = self._appended("readings", before, READINGS_SCHEMA)
+        if extra is not None:
+            base = base.unionByName(extra.select("ts_utc", "gateway_id", "unit_id", "serial"))
+        return base.withColumn("day", F.col("ts_utc").cast("date"))
+
     def gateways(self, before: str | None = None) -> DataFrame:
         batches = self._batches("gateways", before)
         if not batches:
@@ -96,7 +107,9 @@ class Store:
 
     # -- writing side
     def append_readings(self, rows: DataFrame, batch: str) -> None:
-        out = rows.select(*[F.col(c).cast(t).alias(c) for c, t in STORE_TYPES.items()]).withColumn("day", F.col("ts_utc").cast("date"))
+        serial = (F.col("serial") if "serial" in rows.columns else F.lit(None)).cast("string").alias("serial")
+        out = rows.select(*[F.col(c).cast(t).alias(c) for c, t in STORE_TYPES.items()], serial)
+        out = out.withColumn("day", F.col("ts_utc").cast("date"))
         out.write.mode("overwrite").partitionBy("day").parquet(f"{self.root}/readings/batch={batch}")
         written = self.spark.read.schema(READINGS_SCHEMA).parquet(f"{self.root}/readings/batch={batch}")
         written.agg(F.max("ingest_seq").alias("max_seq")).write.mode("overwrite").parquet(f"{self.root}/seq/batch={batch}")

@@ -94,3 +94,14 @@ def test_bulk_profile_missing_ok_is_true_and_address_meter(spark):
     assert (res["rows_seen"], res["inserted"], res["ignored_duplicates"]) == (2, 1, 0)
     row = st.readings().filter(F.col("ts_utc") >= "2024-01-02").collect()[0]
     assert row["meter_id"] == 7 and row["ok"] is True
+
+
+def test_unitless_run_readings_stay_unique_across_batches(spark):
+    body = {"run_start_utc": "2024-01-02T10:00:00Z", "exit_code": 0, "source": "pi", "readings": [
+        {"timestamp_utc": "2024-01-02T10:00:00Z", "gateway": "10.0.0.1:502", "device_uid": "000000000007", "kwh_import": 1.5}]}
+    st = _store(spark)
+    m = meters(spark, [(7, 1, 1, "A", 1.0)])
+    first = I.run_payload_ingest(st, _payloads(spark, [("/api/ingest/run", json.dumps(body))]), m, new_batch_id()).collect()[0]
+    again = I.run_payload_ingest(st, _payloads(spark, [("/api/ingest/run", json.dumps(body))]), m, new_batch_id()).collect()[0]
+    assert (first["inserted"], again["inserted"], again["duplicates"]) == (1, 0, 1)
+    assert not again["ledger_written"]
