@@ -112,3 +112,23 @@ def test_probe_log_lines_take_their_runs(spark):
     a, b = "2024-01-02T10:00:00Z", "2024-01-02T10:30:00Z"
     assert got == [(1, a, "probe"), (2, a, "probe"), (3, a, "marker"), (4, a, "ingest"), (6, b, "probe"), (7, b, "marker"),
                    (8, b, "finalize"), (9, None, "probe")]
+
+
+def test_run_failures_and_outage_placeholders(spark):
+    import json
+    # made-up run bodies: a run with one real failure, a text "false" that must not count and a
+    # gateway-wide unit 0 failure; then a failed run that only carries a placeholder
+    ok_run = {"run_start_utc": "t1", "exit_code": 0, "source": "pi", "readings": [
+        {"gateway": "g1:502", "unit": 2, "ok": False, "error": "timed out"},
+        {"gateway": "g1:502", "unit": 3, "ok": "false", "error": "x"},
+        {"gateway": "g2:502", "unit": 0, "ok": False, "error": "down"},
+        {"gateway": "g2:502", "unit": 1, "ok": True}]}
+    failed = {"run_start_utc": "t2", "exit_code": 1, "source": "pi", "readings": [
+        {"gateway": "g1:502", "unit": 1, "ok": False, "error": "collector_timeout_or_error"}]}
+    pay = spark.createDataFrame([(1, None, "/api/ingest/run", json.dumps(ok_run)), (2, None, "/api/ingest/run", json.dumps(failed)),
+                                 (3, None, "/api/ingest/run", "{not json")],
+                                "payload_id bigint, received_utc timestamp_ntz, endpoint string, body string")
+    rf = {x["payload_id"]: [(f["gateway"], f["unit"], f["error"]) for f in x["failures"]] for x in M.run_failures(pay).collect()}
+    assert rf == {1: [("g1:502", 2, "timed out")], 2: [("g1:502", 1, "collector_timeout_or_error")]}
+    op = sorted((x["payload_id"], x["gateway"], x["timestamp_utc"], x["present"]) for x in M.outage_placeholders(pay).collect())
+    assert op == [(2, "g1:502", "t2", True), (2, "g2:502", "t2", False)]
