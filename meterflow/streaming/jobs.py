@@ -92,28 +92,28 @@ def stream_landed_results(store: Store) -> DataFrame:
 # ------------------------------------------------------------------ site load
 def stream_site_load(spark: SparkSession, readings_path: str, meters: DataFrame, out_dir: str, checkpoint: str,
                      start: str, end: str, available_now: bool = True, max_files: int | None = 1) -> DataFrame:
-    """Stateful streaming aggregation per (15-minute bucket, address) in update mode; each
-    micro-batch writes its updated keys, and the current table is the latest value per key
-    reduced to buckets."""
+    """Each micro-batch reduces its readings to partial sums per (15-minute bucket, address)
+    and writes them under its batch id; the current table reduces all partials.  Late rows
+    of any age land in their old bucket, and no state store grows with the history."""
     like = spark.read.parquet(readings_path)
     src = _source(spark, readings_path, like, max_files)
     addrs = meters.filter(F.col("gateway_id").isNotNull() & F.col("unit_id").isNotNull()).select("gateway_id", "unit_id").distinct()
-    r = src.filter(in_range(F.col("ts_utc"), start, end, False) & F.col("unit_id").isNotNull())
-    r = r.withColumn("kw", dec("power_kw", KW)).filter(F.col("kw").isNotNull()).join(addrs, ["gateway_id", "unit_id"], "left_semi")
-    agg = r.groupBy(floor_minutes(F.col("ts_utc"), 15).alias("bucket_start"), "gateway_id", "unit_id").agg(
-        F.sum("kw").alias("kw"), F.max(F.when(F.col("kw") > 0.5, 1).otherwise(0)).alias("active"))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{out_dir}/changes/batch={stream_batch_id(batch_id)}")
+        r = df.filter(in_range(F.col("ts_utc"), start, end, False) & F.col("unit_id").isNotNull())
+        r = r.withColumn("kw", dec("power_kw", KW)).filter(F.col("kw").isNotNull()).join(addrs, ["gateway_id", "unit_id"], "left_semi")
+        part = r.groupBy(floor_minutes(F.col("ts_utc"), 15).alias("bucket_start"), "gateway_id", "unit_id").agg(
+            F.sum("kw").alias("kw"), F.max(F.when(F.col("kw") > 0.5, 1).otherwise(0)).alias("active"))
+        part.write.mode("overwrite").parquet(f"{out_dir}/partials/batch={stream_batch_id(batch_id)}")
 
-    _run(agg.writeStream.outputMode("update").foreachBatch(batch), checkpoint, available_now)
+    _run(src.writeStream.foreachBatch(batch), checkpoint, available_now)
     return site_load_view(spark, out_dir)
 
 
 def site_load_view(spark: SparkSession, out_dir: str) -> DataFrame:
-    ch = spark.read.option("basePath", f"{out_dir}/changes").parquet(f"{out_dir}/changes")
-    latest = ch.groupBy("bucket_start", "gateway_id", "unit_id").agg(F.max_by(F.struct("kw", "active"), "batch").alias("v"))
-    out = latest.groupBy("bucket_start").agg(F.sum("v.kw").alias("load_kw"), F.sum("v.active").alias("active_meters"))
+    p = spark.read.option("basePath", f"{out_dir}/partials").parquet(f"{out_dir}/partials")
+    per_addr = p.groupBy("bucket_start", "gateway_id", "unit_id").agg(F.sum("kw").alias("kw"), F.max("active").alias("active"))
+    out = per_addr.groupBy("bucket_start").agg(F.sum("kw").alias("load_kw"), F.sum("active").alias("active_meters"))
     return out.select("bucket_start", F.col("load_kw").cast("decimal(20,3)"), F.col("active_meters").cast("bigint"))
 
 
