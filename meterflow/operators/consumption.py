@@ -86,13 +86,13 @@ def _key_join(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def series_labels(selected: DataFrame) -> DataFrame:
     """Display label per series key ``(meter_id or 0, gateway_id, unit_id)``: the slot code,
-    else ``G<gateway>-U<unit>``; repeats of a label are numbered ``label (n)`` in order of
+    else ``G<gateway>-U<unit>`` (a missing value printed as None); repeats of a label are numbered ``label (n)`` in order of
     each key's first row."""
     s = _with_series_key(selected)
     order = F.struct("ts_utc", "ingest_seq", "address_meter_id")
     firsts = s.groupBy(*SERIES_KEY).agg(F.min_by(F.struct("slot_code", order.alias("o")), order).alias("f"))
     slot = F.col("f.slot_code")
-    gu = F.concat(F.lit("G"), F.col("gateway_id").cast("string"), F.lit("-U"),
+    gu = F.concat(F.lit("G"), F.coalesce(F.col("gateway_id").cast("string"), F.lit("None")), F.lit("-U"),
                   F.coalesce(F.col("unit_id").cast("string"), F.lit("None")))
     firsts = firsts.withColumn("base", F.when(slot.isNotNull() & (slot != ""), slot).otherwise(gu))
     w = Window.partitionBy("base").orderBy(
