@@ -21,6 +21,12 @@ def norm(v):
         return v.replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(v, date):
         return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(norm(x) for x in v.values())
+    if hasattr(v, "asDict"):
+        return tuple(norm(x) for x in v.asDict().values())
     if hasattr(v, "item"):
         return norm(v.item())
     return v
