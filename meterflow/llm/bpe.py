@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from .tokens import byte_letters, gather, text_slices
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
+SLICE_BYTES = 2 << 20      # every word of a slice is a Python string for a while
 NO_RANK = np.iinfo(np.int64).max
 # Words of byte-level vocabularies; a text splits where white space begins without changing them.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -176,7 +177,7 @@ def bpe_encode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(spec.value)
         for batch in batches:
-            for first, texts in text_slices(batch.column(1)):
+            for first, texts in text_slices(batch.column(1), SLICE_BYTES):
                 ids, n = model.encode(texts.to_pylist())
                 cuts = np.concatenate([[0], 4 * np.cumsum(n)]).astype(np.int32)
                 tokens = pa.BinaryArray.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(cuts), pa.py_buffer(ids.astype("<u4"))])

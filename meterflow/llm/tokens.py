@@ -20,8 +20,8 @@ SLICE_BYTES = 8 << 20      # text encoded at once, which bounds a task's working
 CACHED_WORDS = 600_000     # distinct words whose ids a worker keeps
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    """(first row, rows) parts of a text column of about ``SLICE_BYTES`` each; null texts
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """(first row, rows) parts of a text column of about ``slice_bytes`` each; null texts
     become empty.  A longer text is a part of its own."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     if not len(texts):
@@ -30,7 +30,7 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
     first = 0
     while first < len(texts):
         done = ends[first - 1] if first else 0
-        last = max(first + 1, int(np.searchsorted(ends, done + SLICE_BYTES, "right")))
+        last = max(first + 1, int(np.searchsorted(ends, done + slice_bytes, "right")))
         yield first, texts.slice(first, last - first)
         first = last
 
