@@ -333,7 +333,7 @@ def seed_topology(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mapping_import(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     reg = CT.mapping_import(t.meters, t.gateways, L.scan_meter_mapping(t.landed_files))
-    return materialize(reg, f"{new_work_dir(spark, 'mapping_import')}/meters")
+    return materialize(reg, f"{new_work_dir(spark, 'mapping_import')}/meters").drop("id", "device_id")
 
 
 def patch_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -341,7 +341,7 @@ def patch_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
     patched, unknown = CT.patch_meters(t.meters, t.meter_changes)
     root = new_work_dir(spark, "patch_meters")
     materialize(unknown, f"{root}/unknown_meter_changes")
-    return materialize(patched, f"{root}/meters")
+    return materialize(patched, f"{root}/meters").select("id", *CT.EDITABLE)
 
 
 def upsert_pricing(spark: SparkSession, tables_dir: str) -> DataFrame:

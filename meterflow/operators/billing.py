@@ -95,11 +95,12 @@ def counter_steps(readings: DataFrame, meters: DataFrame, tz: str = DEFAULT_TZ,
     """Billing energy of each reading: counter minus the previous counter of the same meter,
     times the multiplier, when the step is not negative.  NULL counters are bridged.  A
     meter's very first timestamp only sets the base: readings at it add nothing, and the
-    next reading is measured from the first reading's counter."""
+    next reading is measured from the first reading's counter while in the same month."""
     r = _billed_readings(readings, meters, "kwh_import", tz).withColumn("kwh", dec("kwh_import", KWH))
     r = r.filter(F.col("kwh").isNotNull())
     ch = with_previous(r, ["meter_id"], ["ts_utc", "ingest_seq"], ["kwh"], chunk=chunk, with_chain_head=True)
-    base = F.when(F.col("prev_ts_utc") == F.col("head_ts_utc"), F.col("head_kwh")).otherwise(F.col("prev_kwh"))
+    first_month = F.trunc(to_local(F.col("head_ts_utc"), tz).cast("date"), "month") == F.trunc("local_date", "month")
+    base = F.when((F.col("prev_ts_utc") == F.col("head_ts_utc")) & first_month, F.col("head_kwh")).otherwise(F.col("prev_kwh"))
     step = F.col("kwh") - base
     counts = F.col("has_prev") & (F.col("ts_utc") != F.col("head_ts_utc")) & (step >= 0)
     return ch.select(
@@ -231,7 +232,8 @@ def invoice_charges(cycles: DataFrame, monthly: DataFrame, prices: DataFrame) ->
     plus both monthly fees in full."""
     j = cycles.select(*CYCLE_KEY).join(monthly, CYCLE_KEY, "left").join(F.broadcast(prices), ["year", "month"], "left")
     costs = [
-        round_to(F.coalesce(F.col(p.lower()), F.lit(0)) * F.coalesce(F.col(f"{p.lower()}_price"), F.lit(0)), 2, "decimal(18,2)").alias(f"{p.lower()}_cost")
+        # Narrow factors keep all decimals of their product, so it is rounded once.
+        round_to(F.coalesce(F.col(p.lower()), F.lit(0)).cast("decimal(20,6)") * F.coalesce(F.col(f"{p.lower()}_price"), F.lit(0)).cast(PRICE), 2, "decimal(18,2)").alias(f"{p.lower()}_cost")
         for p in PERIODS
     ]
     j = j.select(*CYCLE_KEY, *costs, F.coalesce("capacity_fee", F.lit(0)).alias("_cap"), F.coalesce("admin_fee", F.lit(0)).alias("_adm"))

@@ -60,7 +60,8 @@ def seed_topology(gateways: DataFrame, mapping: DataFrame, units: int = 32) -> D
 
 def mapping_import(meters: DataFrame, gateways: DataFrame, mapping: DataFrame) -> DataFrame:
     """Apply 12-column fleet templates: the lowest-id meter at each mapped address takes
-    every non-NULL template field; unmapped addresses get a new meter."""
+    every non-NULL template field; unmapped addresses get a new meter with an id above all
+    others.  The result has every column of the register, and ``added``."""
     tpl = mapping.filter(F.col("_header_columns") == 12)
     last = last_mapping_per_address(tpl, gateways)
     low = meters.filter(F.col("gateway_id").isNotNull() & F.col("unit_id").isNotNull()).groupBy("gateway_id", "unit_id").agg(
@@ -72,12 +73,14 @@ def mapping_import(meters: DataFrame, gateways: DataFrame, mapping: DataFrame) -
     for c in MAPPING_FIELDS:
         t = F.col(f"_t_{c}")
         cols.append(F.coalesce(t.cast(meters.schema[c].dataType), F.col(c)).alias(c))
-    old = m.select("gateway_id", "unit_id", *cols, F.lit(False).alias("added"))
-    new = upd.filter(F.col("id").isNull()).select(
+    old = m.select("id", "device_id", "gateway_id", "unit_id", *cols, F.lit(False).alias("added"))
+    top = meters.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
+    new = upd.filter(F.col("id").isNull()).crossJoin(F.broadcast(top)).select(
+        (F.col("_top") + 1 + F.monotonically_increasing_id()).alias("id"), F.lit(None).cast("string").alias("device_id"),
         "gateway_id", "unit_id", *[F.col(c) for c in MAPPING_FIELDS if c != "is_active"],
         F.coalesce("is_active", F.lit(True)).alias("is_active"), F.lit(True).alias("added"))
     out = old.unionByName(new)
-    return out.select("gateway_id", "unit_id", "slot_code", "description", "phase", "status",
+    return out.select("id", "gateway_id", "unit_id", "device_id", "slot_code", "description", "phase", "status",
                       F.col("multiplier").cast("double"), "owner_name", "parking_slot", "is_active", "device_uid", "added")
 
 
@@ -88,7 +91,7 @@ def _patch_entries(changes: DataFrame) -> DataFrame:
 
 def patch_meters(meters: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply meter edits in change_id order.  Returns (patched meters, change_ids of
-    unknown meters).  A change with a non-numeric multiplier or an unreadable is_active is
+    unknown meters); the patched table has every column of the register.  A change with a non-numeric multiplier or an unreadable is_active is
     rejected whole; a listed NULL clears the field (is_active becomes false)."""
     e = _patch_entries(changes).filter(F.col("field").isin(*EDITABLE))
     v = F.trim(F.col("value"))
@@ -111,7 +114,8 @@ def patch_meters(meters: DataFrame, changes: DataFrame) -> tuple[DataFrame, Data
         else:
             newv = pv["v"]
         cols.append(F.when(pv.isNotNull(), newv).otherwise(F.col(f)).alias(f))
-    patched = j.select("id", *cols)
+    edited = dict(zip(EDITABLE, cols))
+    patched = j.select(*(edited.get(c, F.col(c)) for c in meters.columns))
     unknown = changes.join(meters.select(F.col("id").alias("meter_id")), "meter_id", "left_anti").select("change_id", "meter_id")
     return patched, unknown
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..operators.ordering import number_in_order
 from ..operators.readings import (gateway_ids, lowest_meter_by_address, normalize_backfill, normalize_bulk_items,
                                   normalize_readings, normalize_run_items, register_gateways, resolve_meter_by_serial)
-from ..sources.landed import scan_backfill_csv, scan_readings_csv
+from ..sources.landed import backfill_files, readings_files, scan_backfill_csv, scan_readings_csv
 from ..sources.payloads import BULK, RUN, bulk_headers, parse_bodies, quarantine, run_headers, scan_run_payloads
 from .store import Store
 
@@ -56,6 +56,7 @@ def import_batch(store: Store, typed: DataFrame, meters: DataFrame, order: Seque
                  register: bool = True, by_serial: bool = False) -> DataFrame:
     """Outcomes (inserted, duplicate, skipped) of one typed batch, written under the store's
     ``outcomes`` table; inserted rows appended to the store with consecutive ingest_seq."""
+    batch = store.begin(batch)
     typed = store.write_table("typed", typed, batch)
     gws = store.gateways(before=batch)
     if register:
@@ -87,6 +88,11 @@ def _counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.count_if(F.col("outcome") == "duplicate").alias("duplicates"), F.count_if(F.col("outcome") == "skipped").alias("skipped"))
 
 
+def per_file_counts(outcomes: DataFrame, lines: DataFrame) -> DataFrame:
+    """Counts for every file of ``lines``, also for one without a data line."""
+    return lines.select("file_name").distinct().join(_counts(outcomes, ["file_name"]), "file_name", "left").fillna(0)
+
+
 # ------------------------------------------------------------------ day files (csv profile)
 def import_day_files(store: Store, lines: DataFrame, meters: DataFrame, batch: str) -> DataFrame:
     """Outcome of every data line of every readings day file, in (file_name, line_no) order."""
@@ -95,13 +101,14 @@ def import_day_files(store: Store, lines: DataFrame, meters: DataFrame, batch: s
 
 
 def csv_day_import(store: Store, lines: DataFrame, meters: DataFrame, batch: str) -> DataFrame:
+    batch = store.begin(batch)
     out = import_day_files(store, lines, meters, batch)
-    per_file = _counts(out, ["file_name"])
-    return store.write_table("import_ledger", per_file, batch)
+    return store.write_table("import_ledger", per_file_counts(out, readings_files(lines)), batch)
 
 
 def reconcile_day(store: Store, lines: DataFrame, meters: DataFrame, batch: str) -> DataFrame:
     """Whole UTC days replayed from the day files; only readings the store lacks are added."""
+    batch = store.begin(batch)
     out = import_day_files(store, lines, meters, batch).filter(F.col("outcome") != "skipped")
     per_day = out.groupBy(F.col("ts_utc").cast("date").alias("day")).agg(
         F.count("*").alias("rows_seen"), F.count_if(F.col("outcome") == "inserted").alias("inserted"),
@@ -119,6 +126,7 @@ def append_readings(store: Store, lines: DataFrame, meters: DataFrame, batch: st
 def import_runs(store: Store, payloads: DataFrame, meters: DataFrame, batch: str) -> tuple[DataFrame, DataFrame]:
     """Run bodies: per-body outcome counts and ledger decisions; quarantine of bad bodies.
     Returns (per-body results, new ledger rows)."""
+    batch = store.begin(batch)
     parsed = parse_bodies(payloads)
     store.write_table("quarantine", quarantine(parsed), batch)
     items = scan_run_payloads(payloads).filter(F.col("endpoint") == RUN)
@@ -166,6 +174,7 @@ def run_ledger(store: Store, payloads: DataFrame, meters: DataFrame, runs: DataF
 
 # ------------------------------------------------------------------ whole-day bodies (bulk profile)
 def bulk_day_replay(store: Store, payloads: DataFrame, meters: DataFrame, batch: str) -> DataFrame:
+    batch = store.begin(batch)
     items = scan_run_payloads(payloads).filter(F.col("endpoint") == BULK)
     typed = normalize_bulk_items(items)
     out = import_batch(store, typed, meters, ["payload_id", "item_index"], batch, register=True)
@@ -179,9 +188,10 @@ def bulk_day_replay(store: Store, payloads: DataFrame, meters: DataFrame, batch:
 
 # ------------------------------------------------------------------ backfill exports
 def backfill_import(store: Store, lines: DataFrame, meters: DataFrame, batch: str) -> DataFrame:
+    batch = store.begin(batch)
     typed = normalize_backfill(scan_backfill_csv(lines))
     out = import_batch(store, typed, meters, ["file_order", "line_no"], batch, register=False)
-    return store.write_table("import_ledger", _counts(out, ["file_name"]), batch)
+    return store.write_table("import_ledger", per_file_counts(out, backfill_files(lines)), batch)
 
 
 __all__ = ["first_wins", "import_batch", "csv_day_import", "reconcile_day", "append_readings", "run_payload_ingest",

@@ -4,12 +4,15 @@ tables and an appended run ledger.
 Parquet has no MERGE, so the store is append-only and idempotent by construction: every
 write goes to a folder named by its batch id and overwrites that folder only, so a retried
 batch replaces its own earlier attempt.  Readers of batch ``n`` see only batches before
-``n``, which makes a retried batch compute the same outcomes again.  Appended readings are
-partitioned by UTC day, so key lookups against the store prune to the days a batch touches.
+``n``, which makes a retried batch compute the same outcomes again.  Batches of all writers,
+streams included, take their number from one sequence (``Store.begin``).  Appended readings are
+partitioned by UTC day.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +36,9 @@ def new_batch_id() -> str:
     return f"b{time.time_ns():020d}"
 
 
-def stream_batch_id(n: int) -> str:
-    return f"s{n:020d}"
+def stream_batch_id(n: int, stream: str = "") -> str:
+    """The name of a stream's micro-batch; ``stream`` tells streams on one store apart."""
+    return f"s{hashlib.sha256(stream.encode()).hexdigest()[:12]}-{n:012d}"
 
 
 def _fs_list(spark: SparkSession, path: str) -> list[str]:
@@ -53,6 +57,27 @@ class Store:
     def __init__(self, spark: SparkSession, readings: DataFrame, gateways: DataFrame, runs: DataFrame | None, root: str):
         self.spark, self.base_readings, self.base_gateways, self.base_runs, self.root = spark, readings, gateways, runs, root
 
+    def begin(self, name: str) -> str:
+        """The id of the batch called ``name``: the next number of the store, or the one that an
+        earlier attempt at the same batch took.  A number is taken by creating its file, which
+        succeeds for one writer only."""
+        if re.match(r"\d{12}-", name):      # begun already
+            return name
+        jvm = self.spark._jvm
+        path = lambda x: jvm.org.apache.hadoop.fs.Path(f"{self.root}/commits/{x}")
+        fs = path("names").getFileSystem(self.spark._jsc.hadoopConfiguration())
+        for folder in ("names", "numbers"):
+            fs.mkdirs(path(folder))
+        listed = lambda folder: sorted(s.getPath().getName() for s in fs.listStatus(path(folder)))
+        mine = [x for x in listed("names") if x[13:] == name]
+        if mine:
+            return mine[0]
+        n = int(max(listed("numbers"), default="0")) + 1
+        while not fs.createNewFile(path(f"numbers/{n:012d}")):
+            n += 1
+        fs.createNewFile(path(f"names/{n:012d}-{name}"))
+        return f"{n:012d}-{name}"
+
     # -- reading side
     def _batches(self, table: str, before: str | None) -> list[str]:
         names = [n.split("=", 1)[1] for n in _fs_list(self.spark, f"{self.root}/{table}") if n.startswith("batch=")]
@@ -98,8 +123,7 @@ class Store:
 
     def max_seq(self, before: str | None = None) -> DataFrame:
         """One row: the highest ingest_seq so far (0 when empty).  Appended batches record
-        their own high-water mark, so only the base table is ever aggregated; with Parquet
-        aggregate push-down that reads footers only."""
+        their own high-water mark, so only that column of the base table is aggregated."""
         base = self.base_readings.agg(F.max("ingest_seq").alias("m"))
         marks = self._appended("seq", before)
         u = base if marks is None else base.unionByName(marks.select(F.col("max_seq").alias("m")))

@@ -14,18 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared work folder: ``spark.checkpoint.dir``, else the context's
-    checkpoint folder, else a folder under the SQL warehouse (which a cluster keeps on
-    shared storage)."""
+    checkpoint folder.  Only a local session, whose executors share the driver's disk, may do
+    without and gets a folder under the SQL warehouse."""
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        wh = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not wh:
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        d = wh.rstrip("/") + "/meterflow-work"
+        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/meterflow-work"
     return d.rstrip("/")
 
 
-
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/meterflow/{job}-{uuid.uuid4().hex[:12]}"

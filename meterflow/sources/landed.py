@@ -90,13 +90,17 @@ def scan_readings_csv(lines: DataFrame, ragged: str = "repair") -> DataFrame:
                     *[field(F.col("_f"), F.col("_names"), c).alias(c) for c in LAYOUT_13])
 
 
+def backfill_files(lines: DataFrame) -> DataFrame:
+    return lines.filter(F.lower("file_name").endswith(".csv") & F.col("file_name").contains("backfill/"))
+
+
 def scan_backfill_csv(lines: DataFrame) -> DataFrame:
     """Raw string fields of the backfill exports (host, port and unit in separate columns)."""
-    files = lines.filter(F.lower("file_name").endswith(".csv") & F.col("file_name").contains("backfill/"))
+    files = backfill_files(lines)
     d = _with_headers(files)
     order = files.select("file_name").distinct().select(
         "file_name", F.dense_rank().over(Window.orderBy("file_name")).cast("int").alias("file_order"))
-    d = d.join(F.broadcast(order), "file_name")
+    d = d.join(order, "file_name")
     return d.select("file_name", "file_order", F.col("line_no").cast("int"),
                     *[field(F.col("_f"), F.col("_hdr"), c).alias(c) for c in BACKFILL_COLUMNS])
 

@@ -87,7 +87,7 @@ def scan_run_payloads(payloads: DataFrame) -> DataFrame:
         m["timestamp_utc"].alias("timestamp_utc"), m["gateway"].alias("gateway"),
         F.coalesce(m["unit"], m["unit_id"]).alias("unit"),
         _first_non_empty(m, SERIAL_KEYS).alias("serial"), m["ok"].alias("ok"),
-        *[m[c].alias(c) for c in MEASURES], m["error"].alias("error"),
+        *[(F.coalesce(m[c], m["pow_kw"]) if c == "power_kw" else m[c]).alias(c) for c in MEASURES], m["error"].alias("error"),
     )
 
 

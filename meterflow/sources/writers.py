@@ -44,10 +44,10 @@ def write_daily_readings(readings: DataFrame, gateways: DataFrame, meters: DataF
     rows = day_file_rows(readings, gateways, meters)
     rows = rows.repartition("day").sortWithinPartitions("day", "ts_utc", "ingest_seq")
     rows.select("day", *DAY_FILE_COLUMNS).write.mode("overwrite").partitionBy("day").option("header", True) \
-        .option("emptyValue", "").option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False) \
+        .option("escape", '"').option("emptyValue", "").option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False) \
         .csv(out_dir)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in DAY_FILE_COLUMNS])
-    back = readings.sparkSession.read.schema(schema).option("header", True).option("ignoreLeadingWhiteSpace", False) \
+    back = readings.sparkSession.read.schema(schema).option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False) \
         .option("ignoreTrailingWhiteSpace", False).csv(out_dir)
     back = back.select(F.to_date(F.regexp_extract(F.input_file_name(), r"day=(\d{4}-\d{2}-\d{2})", 1)).alias("day"),
                        *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in DAY_FILE_COLUMNS])
@@ -55,9 +55,11 @@ def write_daily_readings(readings: DataFrame, gateways: DataFrame, meters: DataF
 
 
 # ------------------------------------------------------------------ invoice documents
-PERIOD_COLOURS = {"P1": "#c0392b", "P2": "#e67e22", "P3": "#f1c40f", "P4": "#27ae60", "P5": "#2980b9", "P6": "#8e44ad"}
-BAR_HEIGHT = 130
-BAR_BASE = 180
+# One hue from night to peak, so that dearer hours look heavier.
+SHADES = dict(zip(PERIODS, ["#08306b", "#2171b5", "#4292c6", "#6baed6", "#9ecae1", "#c6dbef"]))
+STYLE = ("body{font:14px sans-serif;max-width:52rem;margin:2rem auto}td,th{text-align:right;padding:.1rem .5rem}"
+         "td:first-child,th:first-child{text-align:left}.load{width:16rem}.load i{display:inline-block;height:.7rem}"
+         + "".join(f".{p}{{background:{c}}}" for p, c in SHADES.items()))
 
 
 def html_escape(c: Column) -> Column:
@@ -68,73 +70,61 @@ def html_escape(c: Column) -> Column:
     return out
 
 
-def _num(c: Column, scale: int) -> Column:
-    return F.coalesce(c.cast(f"decimal(24,{scale})").cast("string"), F.lit("-"))
+def _figure(c: Column, scale: int) -> Column:
+    return F.coalesce(c.cast(f"decimal(24,{scale})").cast("string"), F.lit("n/a"))
+
+
+def _row(*cells: Column, tag: str = "td") -> Column:
+    return F.concat(F.lit("<tr>"), *(F.concat(F.lit(f"<{tag}>"), c, F.lit(f"</{tag}>")) for c in cells), F.lit("</tr>"))
+
+
+def _table(heads: list[str], rows: Column) -> Column:
+    return F.concat(F.lit("<table>"), _row(*map(F.lit, heads), tag="th"), F.coalesce(rows, F.lit("")), F.lit("</table>"))
 
 
 def invoice_documents(invoices: DataFrame, by_period: DataFrame, peaks: DataFrame, daily: DataFrame) -> DataFrame:
-    """One HTML statement per invoice: meter and readings, period table, charges, daily table
-    and a stacked daily bar chart scaled to the month's largest day.
+    """One HTML statement per invoice.  The amount due comes first, then what it is made of:
+    a line per tariff period with its energy, highest power and cost, and the fees.  Below, a
+    line per day carries its energy and a bar of the periods' shares, as long as the day's part
+    of the month's busiest day.  The counter readings close the statement as evidence.
 
-    Per invoice, the days (at most 31) and periods (6) are gathered into arrays; each
-    document is then one row's string expression."""
+    Per invoice, the days (at most 31) and periods (6) are gathered into arrays; each document
+    is then one row's string expression."""
     key = ["meter_id", "year", "month"]
-    pe = by_period.join(peaks, [*key, "period"]).groupBy(*key).agg(
-        F.sort_array(F.collect_list(F.struct("period", "kwh", "max_kw"))).alias("periods"))
-    dd = daily.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("day", *[f"{p.lower()}_kwh" for p in PERIODS], "total_kwh"))).alias("days"))
-    j = invoices.join(pe, key, "left").join(dd, key, "left")
-    title = F.coalesce(F.when(F.col("slot_code") != "", F.col("slot_code")), F.concat(F.lit("Meter "), F.col("meter_id").cast("string")))
-    period_rows = F.array_join(F.transform("periods", lambda p: F.format_string(
-        "<tr><td>%s</td><td>%s</td><td>%s</td></tr>", p["period"], _num(p["kwh"], 3), _num(p["max_kw"], 3))), "")
+    periods = by_period.join(peaks, [*key, "period"]).groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("period", "kwh", "max_kw"))).alias("periods"))
+    days = daily.groupBy(*key).agg(
+        F.sort_array(F.collect_list(F.struct("day", *[f"{p.lower()}_kwh" for p in PERIODS], "total_kwh"))).alias("days"),
+        F.max("total_kwh").cast("double").alias("busiest"))
+    j = invoices.join(periods, key, "left").join(days, key, "left")
+    name = F.coalesce(F.when(F.col("slot_code") != "", F.col("slot_code")), F.concat(F.lit("Meter "), F.col("meter_id").cast("string")))
+    costs = F.create_map(*(x for p in PERIODS for x in (F.lit(p), F.col(f"{p.lower()}_cost"))))
+
+    def share(day: Column, p: str) -> Column:
+        part = F.coalesce(100 * day[f"{p.lower()}_kwh"].cast("double") / F.nullif("busiest", F.lit(0.0)), F.lit(0.0))
+        return F.format_string(f"<i class='{p}' style='width:%.1f%%'></i>", part)
+
+    period_rows = F.array_join(F.transform("periods", lambda p: _row(p["period"], _figure(p["kwh"], 3), _figure(p["max_kw"], 3), _figure(costs[p["period"]], 2))), "")
+    fees = F.concat(*(_row(F.lit(label), F.lit(""), F.lit(""), _figure(F.col(c), 2)) for label, c in (("Capacity", "capacity_fee"), ("Administration", "admin_fee"))))
     day_rows = F.array_join(F.transform("days", lambda d: F.concat(
-        F.lit("<tr><td>"), d["day"].cast("string"), F.lit("</td>"),
-        *[F.concat(F.lit("<td>"), _num(d[f"{p.lower()}_kwh"], 3), F.lit("</td>")) for p in PERIODS],
-        F.lit("<td>"), _num(d["total_kwh"], 3), F.lit("</td></tr>"))), "")
-    max_day = F.aggregate("days", F.lit(0).cast("decimal(20,3)"), lambda acc, d: F.greatest(acc, d["total_kwh"]))
-    j = j.withColumn("_max", max_day)
-
-    def bars(i, d):
-        x = F.lit(30) + i * 14
-        parts, below = [], F.lit(0.0)
-        for p in PERIODS:
-            v = d[f"{p.lower()}_kwh"].cast("double")
-            h = F.when(F.col("_max") > 0, v / F.col("_max").cast("double") * BAR_HEIGHT).otherwise(F.lit(0.0))
-            y = F.lit(float(BAR_BASE)) - below - h
-            parts.append(F.format_string('<rect x="%d" y="%.2f" width="10" height="%.2f" fill="%s"></rect>', x, y, h,
-                                         F.lit(PERIOD_COLOURS[p])))
-            below = below + h
-        return F.concat(*parts)
-
-    svg_bars = F.array_join(F.transform("days", lambda d, i: bars(i, d)), "")
-    width = F.greatest(F.lit(520), F.size("days") * 14 + 40)
+        F.lit("<tr><td>"), d["day"].cast("string"), F.lit("</td>"), *(F.concat(F.lit("<td>"), _figure(d[f"{p.lower()}_kwh"], 3), F.lit("</td>")) for p in PERIODS),
+        F.lit("<td>"), _figure(d["total_kwh"], 3), F.lit("</td><td class='load'>"), *(share(d, p) for p in PERIODS), F.lit("</td></tr>"))), "")
+    readings = F.concat(*(_row(F.lit(label), _figure(F.col(c), 3)) for label, c in (
+        ("Last of the month before", "previous_month_end_reading_kwh"), ("Start", "month_start_baseline_reading_kwh"),
+        ("End", "current_month_end_reading_kwh"), ("End less start, with multiplier", "total_energy_kwh"), ("Billed", "total_energy_from_periods_kwh"))))
     html = F.concat(
-        F.lit("<!doctype html><html><head><meta charset='utf-8'><title>Invoice "), html_escape(title), F.lit("</title></head><body>"),
-        F.lit("<section class='invoice'><h1>Monthly invoice: "), html_escape(title), F.lit("</h1>"),
-        F.lit("<p>Owner: "), html_escape(F.coalesce("owner_name", F.lit("-"))), F.lit(" | Parking: "),
-        html_escape(F.coalesce("parking_slot", F.lit("-"))), F.lit(" | Month: "),
-        F.format_string("%d-%02d", F.col("year"), F.col("month")), F.lit(" ("), F.col("timezone"), F.lit(")</p>"),
-        F.lit("<p>Previous month end: "), _num(F.col("previous_month_end_reading_kwh"), 3), F.lit(" kWh<br>Baseline: "),
-        _num(F.col("month_start_baseline_reading_kwh"), 3), F.lit(" kWh<br>Month end: "), _num(F.col("current_month_end_reading_kwh"), 3),
-        F.lit(" kWh<br>Energy (counter span): "), _num(F.col("total_energy_kwh"), 3), F.lit(" kWh<br>Energy (sum of periods): "),
-        _num(F.col("total_energy_from_periods_kwh"), 3), F.lit(" kWh</p>"),
-        F.lit("<h3>Periods</h3><table><tr><th>Period</th><th>Energy (kWh)</th><th>Max power (kW)</th></tr>"),
-        F.coalesce(period_rows, F.lit("")), F.lit("</table>"),
-        F.lit("<h3>Charges</h3><table><tr><th>Concept</th><th>EUR</th></tr><tr><td>Energy</td><td>"), _num(F.col("energy_cost_total"), 2),
-        F.lit("</td></tr><tr><td>Capacity fee</td><td>"), _num(F.col("capacity_fee"), 2),
-        F.lit("</td></tr><tr><td>Admin fee</td><td>"), _num(F.col("admin_fee"), 2),
-        F.lit("</td></tr><tr><td><b>Total</b></td><td><b>"), _num(F.col("invoice_total"), 2), F.lit("</b></td></tr></table>"),
-        F.lit("<h3>Daily energy by period</h3><table><tr><th>Date</th>"), F.lit("".join(f"<th>{p}</th>" for p in PERIODS)),
-        F.lit("<th>Total</th></tr>"), F.coalesce(day_rows, F.lit("")), F.lit("</table>"),
-        F.lit("<h3>Daily stacked energy</h3><svg xmlns='http://www.w3.org/2000/svg' height='220' width='"), width.cast("string"),
-        F.lit("'><line x1='24' y1='180' x2='"), (width - 20).cast("string"), F.lit("' y2='180' stroke='#333'/>"),
-        F.coalesce(svg_bars, F.lit("")), F.lit("</svg></section></body></html>"),
-    )
-    return j.select(*key, F.coalesce(F.col("slot_code"), F.lit("")).alias("slot_code"), title.alias("title"), html.alias("html"))
+        F.lit("<!doctype html><html lang='en'><meta charset='utf-8'><title>"), html_escape(name), F.format_string(" %d-%02d", "year", "month"),
+        F.lit(f"</title><style>{STYLE}</style><h1>"), _figure(F.col("invoice_total"), 2), F.lit(" EUR</h1><p>"), html_escape(name),
+        F.format_string(", %d-%02d, ", "year", "month"), F.lit("for "), html_escape(F.coalesce("owner_name", F.lit("unknown owner"))),
+        F.lit(", space "), html_escape(F.coalesce("parking_slot", F.lit("n/a"))), F.lit("</p>"),
+        _table(["Tariff", "kWh", "Peak kW", "EUR"], F.concat(F.coalesce(period_rows, F.lit("")), fees)),
+        F.lit("<h2>Day by day, in kWh</h2>"), _table(["Day", *PERIODS, "All", "Load"], day_rows),
+        F.lit("<h2>Counter</h2>"), _table(["Reading", "kWh"], readings), F.lit("<p>Local time: "), html_escape(F.col("timezone")), F.lit("</p></html>"))
+    return j.select(*key, F.coalesce(F.col("slot_code"), F.lit("")).alias("slot_code"), name.alias("title"), html.alias("html"))
 
 
 def write_documents(docs: DataFrame, out_dir: str) -> DataFrame:
-    """Write the documents as text partitioned by year and month, ordered by slot code and
-    meter id inside each month; returns the documents read back."""
-    d = docs.repartition("year", "month").sortWithinPartitions("year", "month", "slot_code", "meter_id")
-    d.write.mode("overwrite").partitionBy("year", "month").parquet(out_dir)
+    """Write the documents by year and month, each month over as many files as its size asks
+    for, in order of slot code and meter; returns the documents read back."""
+    order = ["year", "month", "slot_code", "meter_id"]
+    docs.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").partitionBy("year", "month").parquet(out_dir)
     return docs.sparkSession.read.parquet(out_dir)

@@ -11,6 +11,7 @@ from ..functions.timefn import floor_minutes, utc_day
 from ..operators.consumption import in_range
 from ..plans import ingest as I
 from ..plans.store import Store, stream_batch_id
+from ..sources.landed import readings_files
 from ..sources.payloads import RUN
 
 
@@ -42,13 +43,13 @@ def _source(spark: SparkSession, path: str, like: DataFrame, max_files: int | No
 
 # ------------------------------------------------------------------ run bodies
 def stream_run_ingest(spark: SparkSession, payloads_path: str, store: Store, meters: DataFrame, checkpoint: str,
-                      available_now: bool = True, max_files: int | None = 1) -> DataFrame:
+                      available_now: bool = True, max_files: int | None = None) -> DataFrame:
     """Ingest run bodies as they arrive; returns the per-body results written so far."""
     like = spark.read.parquet(payloads_path)
     src = _source(spark, payloads_path, like, max_files).filter(F.col("endpoint") == RUN)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        I.import_runs(store, df, meters, stream_batch_id(batch_id))
+        I.import_runs(store, df, meters, stream_batch_id(batch_id, checkpoint))
 
     _run(src.writeStream.foreachBatch(batch), checkpoint, available_now)
     return stream_run_results(store)
@@ -62,14 +63,14 @@ def stream_run_results(store: Store) -> DataFrame:
 
 # ------------------------------------------------------------------ day-file lines
 def stream_landed_import(spark: SparkSession, lines_path: str, store: Store, meters: DataFrame, checkpoint: str,
-                         available_now: bool = True, max_files: int | None = 1) -> DataFrame:
+                         available_now: bool = True, max_files: int | None = None) -> DataFrame:
     """Import day-file lines as they land.  Header lines are kept in a table of their own,
     so lines of a file arriving in a later micro-batch still bind by that file's header."""
     like = spark.read.parquet(lines_path)
     src = _source(spark, lines_path, like, max_files)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        b = stream_batch_id(batch_id)
+        b = store.begin(stream_batch_id(batch_id, checkpoint))
         heads_now = df.filter(F.col("line_no") == 1)
         store.write_table("headers", heads_now, b)
         known = store._appended("headers", b)
@@ -83,15 +84,13 @@ def stream_landed_import(spark: SparkSession, lines_path: str, store: Store, met
 
 def stream_landed_results(store: Store) -> DataFrame:
     o = store.spark.read.option("basePath", f"{store.root}/outcomes").parquet(f"{store.root}/outcomes")
-    per = o.groupBy("file_name").agg(
-        F.count("*").alias("rows_seen"), F.count_if(F.col("outcome") == "inserted").alias("inserted"),
-        F.count_if(F.col("outcome") == "duplicate").alias("duplicates"), F.count_if(F.col("outcome") == "skipped").alias("skipped"))
-    return per.select("file_name", *[F.col(c).cast("bigint") for c in ["rows_seen", "inserted", "duplicates", "skipped"]])
+    heads = store.spark.read.option("basePath", f"{store.root}/headers").parquet(f"{store.root}/headers")
+    return I.per_file_counts(o.filter(F.col("file_name").isNotNull()), readings_files(heads)).select("file_name", *[F.col(c).cast("bigint") for c in ["rows_seen", "inserted", "duplicates", "skipped"]])
 
 
 # ------------------------------------------------------------------ site load
 def stream_site_load(spark: SparkSession, readings_path: str, meters: DataFrame, out_dir: str, checkpoint: str,
-                     start: str, end: str, available_now: bool = True, max_files: int | None = 1) -> DataFrame:
+                     start: str, end: str, available_now: bool = True, max_files: int | None = None) -> DataFrame:
     """Each micro-batch reduces its readings to partial sums per (15-minute bucket, address)
     and writes them under its batch id; the current table reduces all partials.  Late rows
     of any age land in their old bucket, and no state store grows with the history."""
@@ -119,7 +118,7 @@ def site_load_view(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ gateway health
 def stream_gateway_health(spark: SparkSession, readings_path: str, gateways: DataFrame, out_dir: str, checkpoint: str,
-                          available_now: bool = True, max_files: int | None = 1) -> DataFrame:
+                          available_now: bool = True, max_files: int | None = None) -> DataFrame:
     """Per micro-batch partial aggregates (per gateway, day and sweep; per gateway, day and
     unit), reduced on read, so late readings update past days exactly."""
     like = spark.read.parquet(readings_path)
