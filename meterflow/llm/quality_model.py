@@ -69,7 +69,7 @@ def values(sizes: np.ndarray, levels: int) -> np.ndarray:
     return np.where(at < levels, 1.0, np.repeat(words, sizes)).astype(np.float32)
 
 
-def fit(features: Sequence[np.ndarray], labels: np.ndarray, levels: int, steps: int = 1200, batch: int = 128, rate: float = 0.05) -> Machine:
+def fit(features: Sequence[np.ndarray], labels: np.ndarray, levels: int, steps: int = 400, batch: int = 128, rate: float = 0.05) -> Machine:
     """Fit by adaptive gradient steps on the log loss.  Without labels of both kinds the
     machine gives every document their share (one half without any)."""
     n, random = WORD_BUCKETS + levels * LEVELS, np.random.default_rng(7)
@@ -85,11 +85,11 @@ def fit(features: Sequence[np.ndarray], labels: np.ndarray, levels: int, steps:
             sizes = np.array([len(features[i]) for i in rows])
             x = np.zeros((len(rows), n), np.float32)
             x[np.repeat(np.arange(len(rows)), sizes), np.concatenate([features[i] for i in rows])] = values(sizes, levels)
-            v = p[:, 1:]
+            v, squared = p[:, 1:], x * x
             total = x @ v
-            z = bias + x @ p[:, 0] + 0.5 * (total * total - (x * x) @ (v * v)).sum(axis=1)
+            z = bias + x @ p[:, 0] + 0.5 * (total * total - squared @ (v * v)).sum(axis=1)
             error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - labels[rows]).astype(np.float32) / len(rows)
-            step = np.concatenate([(x.T @ error)[:, None], x.T @ (error[:, None] * total) - ((x * x).T @ error)[:, None] * v], axis=1)
+            step = np.concatenate([(x.T @ error)[:, None], x.T @ (error[:, None] * total) - (squared.T @ error)[:, None] * v], axis=1)
             step += 1e-5 * p
             seen += step * step
             p -= rate * step / np.sqrt(seen)
