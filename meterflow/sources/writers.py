@@ -84,7 +84,7 @@ def _table(heads: list[str], rows: Column) -> Column:
 
 def invoice_documents(invoices: DataFrame, by_period: DataFrame, peaks: DataFrame, daily: DataFrame) -> DataFrame:
     """One HTML statement per invoice.  The amount due comes first, then what it is made of:
-    a line per tariff period with its energy, highest power and cost, and the fees.  Below, a
+    a line per tariff period with its energy and highest power, then the costs.  Below, a
     line per day carries its energy and a bar of the periods' shares, as long as the day's part
     of the month's busiest day.  The counter readings close the statement as evidence.
 
@@ -97,14 +97,13 @@ def invoice_documents(invoices: DataFrame, by_period: DataFrame, peaks: DataFram
         F.max("total_kwh").cast("double").alias("busiest"))
     j = invoices.join(periods, key, "left").join(days, key, "left")
     name = F.coalesce(F.when(F.col("slot_code") != "", F.col("slot_code")), F.concat(F.lit("Meter "), F.col("meter_id").cast("string")))
-    costs = F.create_map(*(x for p in PERIODS for x in (F.lit(p), F.col(f"{p.lower()}_cost"))))
 
     def share(day: Column, p: str) -> Column:
         part = F.coalesce(100 * day[f"{p.lower()}_kwh"].cast("double") / F.nullif("busiest", F.lit(0.0)), F.lit(0.0))
         return F.format_string(f"<i class='{p}' style='width:%.1f%%'></i>", part)
 
-    period_rows = F.array_join(F.transform("periods", lambda p: _row(p["period"], _figure(p["kwh"], 3), _figure(p["max_kw"], 3), _figure(costs[p["period"]], 2))), "")
-    fees = F.concat(*(_row(F.lit(label), F.lit(""), F.lit(""), _figure(F.col(c), 2)) for label, c in (("Capacity", "capacity_fee"), ("Administration", "admin_fee"))))
+    period_rows = F.array_join(F.transform("periods", lambda p: _row(p["period"], _figure(p["kwh"], 3), _figure(p["max_kw"], 3), F.lit(""))), "")
+    fees = F.concat(*(_row(F.lit(label), F.lit(""), F.lit(""), _figure(F.col(c), 2)) for label, c in (("Energy", "energy_cost_total"), ("Capacity", "capacity_fee"), ("Administration", "admin_fee"))))
     day_rows = F.array_join(F.transform("days", lambda d: F.concat(
         F.lit("<tr><td>"), d["day"].cast("string"), F.lit("</td>"), *(F.concat(F.lit("<td>"), _figure(d[f"{p.lower()}_kwh"], 3), F.lit("</td>")) for p in PERIODS),
         F.lit("<td>"), _figure(d["total_kwh"], 3), F.lit("</td><td class='load'>"), *(share(d, p) for p in PERIODS), F.lit("</td></tr>"))), "")

@@ -65,7 +65,7 @@ def test_day_files_keep_quotes(spark):
 def statement(spark):
     invoice = spark.sql("select 1L meter_id, 2026 year, 1 month, '<b>&' slot_code, 'O''Neil' owner_name, null parking_slot, 'UTC' timezone, 5 previous_month_end_reading_kwh, "
                         "5 month_start_baseline_reading_kwh, 9 current_month_end_reading_kwh, 4 total_energy_kwh, 4 total_energy_from_periods_kwh, 1 capacity_fee, 2 admin_fee, "
-                        "3.52 invoice_total, " + ", ".join(f"0.{i}2 p{i}_cost" for i in range(1, 7)))
+                        "3.52 invoice_total, 0.52 energy_cost_total")
     by_period = spark.sql("select 1L meter_id, 2026 year, 1 month, 'P1' period, 4 kwh")
     peaks = spark.sql("select 1L meter_id, 2026 year, 1 month, 'P1' period, 7.25 max_kw")
     daily = spark.sql("select 1L meter_id, 2026 year, 1 month, explode(array(date'2026-01-01', date'2026-01-02')) day, " + ", ".join(f"0 p{i}_kwh" for i in range(2, 7))
@@ -76,5 +76,6 @@ def statement(spark):
 def test_statement_escapes_names_and_shows_the_figures(statement):
     assert "&lt;b&gt;&amp;" in statement and "<b>&" not in statement and "O&#x27;Neil" in statement
     assert "<h1>3.52 EUR</h1>" in statement
-    assert "<td>P1</td><td>4.000</td><td>7.250</td><td>0.12</td>" in statement
+    assert "<td>P1</td><td>4.000</td><td>7.250</td><td></td>" in statement
+    assert "<td>Energy</td><td></td><td></td><td>0.52</td>" in statement
     assert statement.count("class='P1' style='width:50.0%'") == 2
