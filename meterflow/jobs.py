@@ -7,9 +7,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .functions.tariff import holiday_calendar as calendar
 from .operators import billing as B
-from .runtime import new_work_dir
-from .tables import Tables
+from .operators import catalog as CT
+from .operators import consumption as C
+from .operators import monitoring as M
+from .operators import quality as Q
+from .operators import readings as RD
+from .operators import shared_costs as SC
+from .plans import dashboard as DB
+from .plans import ingest as I
+from .plans import month_close as MC
+from .plans.store import new_batch_id, open_store, quarantine_rejected, write_gateway_version
+from .runtime import materialize, new_work_dir
+from .sources import devices as DV
+from .sources import landed as L
+from .sources import payloads as P
+from .sources import writers as W
+from .streaming import jobs as S
+from .tables import Tables, table_path
 
 TZ = "Europe/Madrid"
 BILLING_MONTHS = B.month_span((2025, 9), (2026, 4))
@@ -33,7 +49,6 @@ def assign_tariff_period(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def holiday_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holidays of every local year the stored readings touch."""
-    from .functions.tariff import holiday_calendar as calendar
     r = Tables(spark, tables_dir).meter_readings
     return calendar(B.assign_tariff_period(r.select("ts_utc"), TZ).select(F.year("local_ts").alias("year")))
 
@@ -78,7 +93,6 @@ def resolve_pricing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- consumption and dashboard
-from .operators import consumption as C  # noqa: E402
 
 
 def counter_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,7 +160,6 @@ def latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- monitoring
-from .operators import monitoring as M  # noqa: E402
 
 
 def run_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,8 +212,6 @@ def duplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- landed files and payloads
-from .sources import landed as L  # noqa: E402
-from .sources import payloads as P  # noqa: E402
 
 
 def scan_readings_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,7 +233,6 @@ def split_probe_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_run_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw reading rows of every valid body; bodies that are not JSON objects go to a
     quarantine table and every run body gets a header row."""
-    from .runtime import materialize, new_work_dir
     pay = Tables(spark, tables_dir).run_payloads
     root = new_work_dir(spark, "scan_run_payloads")
     parsed = P.parse_bodies(pay)
@@ -232,7 +242,6 @@ def scan_run_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- typing and resolution
-from .operators import readings as RD  # noqa: E402
 
 
 def normalize_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,7 +250,6 @@ def normalize_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reject reasons of the day-file rows; the rejected rows also go to a quarantine table."""
-    from .plans.store import quarantine_rejected
     v = RD.validate_readings(scan_readings_csv(spark, tables_dir).drop("layout"))
     return quarantine_rejected(spark, v).select("file_name", "line_no", "reject_reason")
 
@@ -260,58 +268,71 @@ def resolve_meter_by_serial(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def register_gateways(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gateways seen in the day files added to the gateway table, written as a new version."""
-    from .plans.store import write_gateway_version
     t = Tables(spark, tables_dir)
     seen = normalize_readings(spark, tables_dir)
     return write_gateway_version(spark, RD.register_gateways(seen, t.gateways))
 
 
 # ---------------------------------------------------------------- imports into the store
-from .plans import ingest as I  # noqa: E402
-from .plans.store import new_batch_id, open_store  # noqa: E402
 
 
-def csv_day_import(spark: SparkSession, tables_dir: str) -> DataFrame:
+def csv_day_import(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return I.csv_day_import(open_store(spark, t, "csv_day_import"), t.landed_files, t.meters, new_batch_id()).select(
+    return I.csv_day_import(open_store(spark, t, "csv_day_import", store_dir), t.landed_files, t.meters, new_batch_id()).select(
         "file_name", *[F.col(c).cast("bigint") for c in ["rows_seen", "inserted", "duplicates", "skipped"]])
 
 
-def append_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def append_readings(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return I.append_readings(open_store(spark, t, "append_readings"), t.landed_files, t.meters, new_batch_id())
+    return I.append_readings(open_store(spark, t, "append_readings", store_dir), t.landed_files, t.meters, new_batch_id())
 
 
-def reconcile_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reconcile_day(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    out = I.reconcile_day(open_store(spark, t, "reconcile_day"), t.landed_files, t.meters, new_batch_id())
+    out = I.reconcile_day(open_store(spark, t, "reconcile_day", store_dir), t.landed_files, t.meters, new_batch_id())
     return out.select("day", *[F.col(c).cast("bigint") for c in ["rows_seen", "inserted", "duplicates"]])
 
 
-def run_payload_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_payload_ingest(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return I.run_payload_ingest(open_store(spark, t, "run_payload_ingest"), t.run_payloads, t.meters, new_batch_id())
+    return I.run_payload_ingest(open_store(spark, t, "run_payload_ingest", store_dir), t.run_payloads, t.meters, new_batch_id())
 
 
-def run_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_ledger(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return I.run_ledger(open_store(spark, t, "run_ledger"), t.run_payloads, t.meters, t.collector_runs, new_batch_id())
+    return I.run_ledger(open_store(spark, t, "run_ledger", store_dir), t.run_payloads, t.meters, t.collector_runs, new_batch_id())
 
 
-def bulk_day_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bulk_day_replay(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return I.bulk_day_replay(open_store(spark, t, "bulk_day_replay"), t.run_payloads, t.meters, new_batch_id())
+    return I.bulk_day_replay(open_store(spark, t, "bulk_day_replay", store_dir), t.run_payloads, t.meters, new_batch_id())
 
 
-def backfill_import(spark: SparkSession, tables_dir: str) -> DataFrame:
+def backfill_import(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    out = I.backfill_import(open_store(spark, t, "backfill_import"), t.landed_files, t.meters, new_batch_id())
+    out = I.backfill_import(open_store(spark, t, "backfill_import", store_dir), t.landed_files, t.meters, new_batch_id())
     return out.select("file_name", *[F.col(c).cast("bigint") for c in ["rows_seen", "inserted", "duplicates", "skipped"]])
 
 
+def sync_store(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The readings that the store gains from all sources."""
+    t = Tables(spark, tables_dir)
+    return I.sync_store(open_store(spark, t, "sync_store", store_dir), t.landed_files, t.run_payloads, t.meters, new_batch_id())
+
+
+def delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings per day and gateway in day files, posted bodies and the store, and the lost ones."""
+    t = Tables(spark, tables_dir)
+    accepted = lambda rows: rows.filter(F.col("reject_reason").isNull())
+    items = P.scan_run_payloads(t.run_payloads)
+    stored = t.meter_readings.join(RD.gateway_ids(t.gateways), "gateway_id").withColumnRenamed("unit_id", "unit")
+    return Q.delivery_audit({
+        "file": accepted(RD.validate_readings(L.scan_readings_csv(t.landed_files).drop("layout"))),
+        "run": accepted(RD.normalize_run_items(items.filter(F.col("endpoint") == P.RUN))),
+        "replay": accepted(RD.normalize_bulk_items(items.filter(F.col("endpoint") == P.BULK))), "store": stored})
+
+
 # ---------------------------------------------------------------- register upkeep
-from .operators import catalog as CT  # noqa: E402
-from .runtime import materialize, new_work_dir  # noqa: E402
 
 
 def list_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -336,6 +357,16 @@ def mapping_import(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(reg, f"{new_work_dir(spark, 'mapping_import')}/meters").drop("id", "device_id")
 
 
+# Gateways that the site's operators named or announced, in the order of their requests.
+GATEWAY_LABELS = [("10.0.1.101", 502, "gw1"), ("10.0.1.102", 502, None), ("10.200.0.1", 502, "gw3"), ("10.0.9.104", 502, "gw4"),
+                  ("10.0.9.105", 502, None), ("10.0.9.104", 502, "gw5")]
+
+
+def label_gateways(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The gateway table after a list of labels, written as a new version."""
+    return write_gateway_version(spark, CT.label_gateways(Tables(spark, tables_dir).gateways, GATEWAY_LABELS))
+
+
 def patch_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     patched, unknown = CT.patch_meters(t.meters, t.meter_changes)
@@ -352,8 +383,15 @@ def upsert_pricing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(prices, f"{root}/tariff_prices")
 
 
+def rebill_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices that the requested meter edits and price changes alter."""
+    t = Tables(spark, tables_dir)
+    edited, _ = CT.patch_meters(t.meters, t.meter_changes)
+    prices, _ = CT.upsert_pricing(t.tariff_prices, t.price_changes)
+    return B.rebill_corrections(t.meter_readings, (t.meters, t.tariff_prices), (edited, prices), BILLING_MONTHS, TZ)
+
+
 # ---------------------------------------------------------------- data quality
-from .operators import quality as Q  # noqa: E402
 
 
 def consuming_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -388,6 +426,11 @@ def browse_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.browse_readings(Tables(spark, tables_dir).meter_readings, ["2025-12-08", "2026-03-29"])
 
 
+def chart_bar_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return Q.chart_bar_readings(t.meter_readings, t.meters)
+
+
 def serial_address_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.serial_address_history(normalize_readings(spark, tables_dir))
 
@@ -398,7 +441,6 @@ def counter_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- device captures
-from .sources import devices as DV  # noqa: E402
 
 
 def decode_register_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -411,10 +453,6 @@ def decode_probe_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- writers and multi-step jobs
-from .operators import shared_costs as SC  # noqa: E402
-from .plans import dashboard as DB  # noqa: E402
-from .plans import month_close as MC  # noqa: E402
-from .sources import writers as W  # noqa: E402
 
 SITE_METER_ID = 1
 SITE_CONTRACTED_KW = 60.0
@@ -459,20 +497,18 @@ def shared_cost_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- streams
-from .streaming import jobs as S  # noqa: E402
-from .tables import table_path  # noqa: E402
 
 
-def stream_run_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_run_ingest(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    store = open_store(spark, t, "stream_run_ingest")
-    return S.stream_run_ingest(spark, table_path(tables_dir, "run_payloads"), store, t.meters, f"{store.root}/_checkpoint")
+    store = open_store(spark, t, "stream_run_ingest", store_dir)
+    return S.stream_run_ingest(spark, table_path(tables_dir, "run_payloads"), store, t.meters, f"{store.root}/_checkpoints/run_bodies")
 
 
-def stream_landed_import(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_landed_import(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    store = open_store(spark, t, "stream_landed_import")
-    out = S.stream_landed_import(spark, table_path(tables_dir, "landed_files"), store, t.meters, f"{store.root}/_checkpoint")
+    store = open_store(spark, t, "stream_landed_import", store_dir)
+    out = S.stream_landed_import(spark, table_path(tables_dir, "landed_files"), store, t.meters, f"{store.root}/_checkpoints/day_files")
     files = L.readings_files(t.landed_files).select("file_name").distinct()
     return out.join(files, "file_name", "left_semi")
 

@@ -247,6 +247,29 @@ def invoice_charges(cycles: DataFrame, monthly: DataFrame, prices: DataFrame) ->
     )
 
 
+def rebill_corrections(readings: DataFrame, old: tuple[DataFrame, DataFrame], new: tuple[DataFrame, DataFrame], months: Sequence[Month],
+                       tz: str = DEFAULT_TZ) -> DataFrame:
+    """Invoices that differ between two pairs of (meters, prices), with the amount to charge or,
+    below 0, to credit.  Meters' counters are reduced to months once, without a multiplier, and
+    both billings start from there."""
+    every = old[0].select("id", F.lit(True).alias("is_active"), F.lit(None).cast("double").alias("multiplier"))
+    counted = monthly_period_energy(daily_period_energy(counter_steps(readings, every, tz)))
+
+    def bill(meters: DataFrame, prices: DataFrame, name: str) -> DataFrame:
+        own = billable_meters(meters).select(F.col("id").alias("meter_id"), multiplier("multiplier").alias("mult"))
+        used = [(F.col(p.lower()).cast("decimal(20,2)") * F.col("mult")).cast(ENERGY).alias(p.lower()) for p in PERIODS]
+        monthly = counted.join(own, "meter_id").select(*CYCLE_KEY, *used)
+        charged = invoice_charges(billing_cycles(meters, months, tz), monthly, resolve_pricing(prices, months))
+        kwh = sum((F.coalesce(p.lower(), F.lit(0)) for p in PERIODS), F.lit(0))
+        return charged.join(monthly, CYCLE_KEY, "left").select(
+            *CYCLE_KEY, round_to(kwh.cast(ENERGY), 3, "decimal(20,3)").alias(f"{name}_kwh"), F.col("invoice_total").alias(f"{name}_total"))
+
+    both = bill(*old, "old").join(bill(*new, "new"), CYCLE_KEY, "full")
+    same = F.col("old_kwh").eqNullSafe(F.col("new_kwh")) & F.col("old_total").eqNullSafe(F.col("new_total"))
+    owed = F.coalesce("new_total", F.lit(0)) - F.coalesce("old_total", F.lit(0))
+    return both.filter(~same).select(*CYCLE_KEY, "old_kwh", "new_kwh", "old_total", "new_total", owed.cast("decimal(18,2)").alias("difference"))
+
+
 def shown_serial(device_id: str = "device_id", device_uid: str = "device_uid") -> Column:
     """The serial a meter shows: device_id when set and not empty, else device_uid."""
     return F.when(F.col(device_id).isNotNull() & (F.col(device_id) != ""), F.col(device_id)).otherwise(F.col(device_uid))

@@ -4,6 +4,8 @@ and price tables.  All of these are dimension-sized; edits are applied as change
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -120,6 +122,24 @@ def patch_meters(meters: DataFrame, changes: DataFrame) -> tuple[DataFrame, Data
     return patched, unknown
 
 
+def label_gateways(gateways: DataFrame, wanted: Sequence[tuple[str, int, str | None]]) -> DataFrame:
+    """Apply a caller's list of (host, port, label) in order: known gateways take the label,
+    unknown ones are added with it, or as host:port.  No label leaves a known gateway's own.
+    ``change`` says what became of each gateway: added, relabelled or kept."""
+    rows = [(i, *w) for i, w in enumerate(wanted)]
+    w = gateways.sparkSession.createDataFrame(rows, "i int, host string, port int, new_label string")
+    labelled = F.when(F.col("new_label").isNotNull(), F.col("i"))
+    w = w.groupBy("host", "port").agg(F.max_by("new_label", labelled).alias("new_label"), F.min("i").alias("i"))
+    label = F.coalesce("new_label", "label")
+    known = gateways.join(w, ["host", "port"], "left").select(
+        "id", label.alias("label"), "host", "port", F.when(label.eqNullSafe(F.col("label")), "kept").otherwise("relabelled").alias("change"))
+    top = gateways.agg(F.coalesce(F.max("id"), F.lit(0)).alias("top"))
+    new = w.join(gateways, ["host", "port"], "left_anti").crossJoin(F.broadcast(top)).select(
+        (F.col("top") + 1 + F.col("i")).alias("id"), F.coalesce("new_label", F.concat_ws(":", "host", "port")).alias("label"), "host", "port",
+        F.lit("added").alias("change"))
+    return known.unionByName(new)
+
+
 def upsert_pricing(pricing: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Replace whole (year, month) price rows; NULL amounts become 0; the last change per
     month wins.  Returns (price table, rejected change_ids)."""

@@ -54,18 +54,20 @@ def with_previous(
             ikeys += [f"_kv{i}", f"_kn{i}"]
         else:
             ikeys.append(k)
-    # Hash-partition by (keys, chunk) explicitly.  Without it Spark would accept an existing
-    # partitioning by the keys alone (from an earlier join on the meter id) for the window,
-    # and a busy meter would again be one task.
-    df = df.repartition(*ikeys, ck)
     packed = F.struct(*[F.col(c) for c in carried])
     sort_key = F.struct(*[F.col(c) for c in order])
 
-    # one row per (key, chunk): its first and last row
+    # one row per (key, chunk): its first and last row.  Taken from the rows as they are read, so
+    # each task reduces its own before anything is shuffled.
     bounds = df.groupBy(*ikeys, ck).agg(
         F.max_by(packed, sort_key).alias("_last"),
         F.min_by(packed, sort_key).alias("_first"),
     )
+
+    # Hash-partition by (keys, chunk) explicitly.  Without it Spark would accept an existing
+    # partitioning by the keys alone (from an earlier join on the meter id) for the window,
+    # and a busy meter would again be one task.
+    df = df.repartition(*ikeys, ck)
     wk = Window.partitionBy(*ikeys).orderBy(ck)
     bounds = bounds.withColumn("_carry", F.lag("_last").over(wk))
     cols = [*ikeys, ck, "_carry"]

@@ -42,6 +42,26 @@ def fill_from_neighbours(df: DataFrame, keys: Sequence[str], pos: str, value: st
     return j.drop("_blk", "_cb", "_ca")
 
 
+PLACE_BITS = 33      # of a row's place: the row within its partition; the partition is above them
+
+
+def in_global_order(df: DataFrame, order: Sequence[str], name: str = "place") -> DataFrame:
+    """The rows sorted by ``order`` across partitions, with a ``name`` that rises along it.
+    Write the result before using ``name`` twice: partition bounds come from samples."""
+    return df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id())
+
+
+def close_gaps(written: DataFrame, place: str = "place") -> DataFrame:
+    """``place`` of rows written by ``in_global_order`` as numbers from 0 without a gap between
+    partitions.  The only global window holds one row per partition."""
+    part = F.shiftright(place, PLACE_BITS)
+    sizes = written.groupBy(part.alias("_part")).agg(F.count("*").alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    sizes = sizes.select("_part", F.coalesce(before, F.lit(0)).alias("_before"))
+    row = F.col(place).bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    return written.withColumn("_part", part).join(sizes, "_part").withColumn(place, F.col("_before") + row).drop("_part", "_before")
+
+
 def number_in_order(df: DataFrame, group: Column, pos: str, order: Sequence[str], start: Column | int = 1,
                     name: str = "seq", block: int = 1 << 16) -> DataFrame:
     """Consecutive numbers from ``start`` in the global order ``order``, which must sort by

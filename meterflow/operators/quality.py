@@ -48,6 +48,43 @@ def parking_slot_profile(readings: DataFrame, meters: DataFrame) -> DataFrame:
                     F.col("peak_kw").cast("decimal(20,4)"))
 
 
+def chart_bar_readings(readings: DataFrame, meters: DataFrame, page_size: int = 1000) -> DataFrame:
+    """The readings behind each bar (parking slot and UTC hour) of the hourly profile, numbered
+    and paged within the bar, with the energy that each adds to it.  Readings without a counter
+    add none and do not interrupt their meter's chain."""
+    r = readings.join(_slot_meters(meters), "meter_id").withColumn("kwh", dec("kwh_import", KWH))
+    counted = with_previous(r.filter(F.col("kwh").isNotNull()), ["meter_id"], ["ts_utc", "ingest_seq"], ["kwh"])
+    step = (F.col("kwh") - F.col("prev_kwh")).cast(KWH)
+    energy = F.when(F.col("has_prev") & (step >= 0), step * F.col("mult"))
+    rows = counted.withColumn("energy_kwh", energy).unionByName(r.filter(F.col("kwh").isNull()), allowMissingColumns=True)
+    rows = rows.withColumn("hour_start", floor_hour("ts_utc"))
+    place = F.row_number().over(Window.partitionBy("parking_slot", "hour_start").orderBy("ts_utc", "ingest_seq"))
+    rows = rows.withColumn("position", place.cast("bigint"))
+    return rows.select(
+        "ingest_seq", "parking_slot", "hour_start", (F.floor((F.col("position") - 1) / page_size) + 1).cast("int").alias("page"), "position",
+        "ts_utc", "meter_id", "volt_v", "current_a", "power_kw", "kwh_import", F.col("energy_kwh").cast("decimal(24,4)"))
+
+
+PLACES = ["file", "run", "replay", "store"]
+
+
+def delivery_audit(places: dict[str, DataFrame]) -> DataFrame:
+    """Readings per UTC day and gateway in each of ``PLACES`` (DataFrames of ``ts_utc``, ``host``,
+    ``port`` and ``unit``), and how many were never posted or are missing from the store.  A
+    reading counts once per place, however often it occurs there."""
+    seen = None
+    for name in PLACES:
+        p = places[name].filter(F.col("ts_utc").isNotNull() & F.col("host").isNotNull() & F.col("port").isNotNull() & (F.col("unit") > 0))
+        p = p.select("ts_utc", F.concat_ws(":", "host", F.col("port").cast("string")).alias("gateway"), "unit",
+                     *((F.lit(name == other)).alias(other) for other in PLACES))
+        seen = p if seen is None else seen.unionByName(p)
+    once = seen.groupBy("ts_utc", "gateway", "unit").agg(*(F.max(p).alias(p) for p in PLACES))
+    file, run, replay, store = map(F.col, PLACES)
+    return once.groupBy(utc_day("ts_utc").alias("day"), "gateway").agg(
+        *(F.count_if(F.col(p)).alias(f"in_{p}") for p in PLACES), F.count_if(file & ~run & ~replay).alias("unposted"),
+        F.count_if((file | run | replay) & ~store).alias("missing"))
+
+
 def _slot_count(start: str, end: str) -> int:
     a, b = datetime.fromisoformat(start), datetime.fromisoformat(end)
     return int((b - a).total_seconds() // (SLOT_MINUTES * 60))
@@ -69,7 +106,10 @@ def reading_gaps(readings: DataFrame, meters: DataFrame, start: str, end: str) -
     allc = cov.join(ids, "meter_id", "left_semi").unionByName(sent)
     w = Window.partitionBy("meter_id").orderBy("slot")
     g = allc.withColumn("prev", F.lag("slot").over(w)).filter(F.col("slot") - F.col("prev") > 1)
-    step = lambda k: s0 + F.make_dt_interval(F.lit(0), F.lit(0), (k * SLOT_MINUTES).cast("int"), F.lit(0))
+
+    def step(k):
+        return s0 + F.make_dt_interval(F.lit(0), F.lit(0), (k * SLOT_MINUTES).cast("int"), F.lit(0))
+
     return g.select("meter_id", step(F.col("prev") + 1).alias("gap_start"), step(F.col("slot")).alias("gap_end"),
                     (F.col("slot") - F.col("prev") - 1).cast("bigint").alias("slots"))
 

@@ -1,10 +1,11 @@
 """Imports into the reading store under the four ingest profiles.
 
 Every import has the same shape: type the batch (profile rules), register unseen gateways,
-stamp meters, decide first-wins outcomes against the store and earlier batch rows, number
-the inserted rows in arrival order, then write outcomes, readings and ledgers.
+stamp meters, decide first-wins outcomes against the store and earlier batch rows, then write
+outcomes in arrival order, readings and ledgers.  ``ingest_seq`` rises in arrival order across
+all batches; rows that are not inserted leave gaps in it.
 
-First-wins needs no join: the store's keys for the days the batch touches are unioned with
+First-wins needs no join: the store's keys for the time the batch spans are unioned with
 the batch, and one window per reading key (tiny partitions, no skew) keeps the earliest,
 store rows first.  Outcomes are written before anything is appended, so the returned
 results never change when the store grows.
@@ -17,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..operators.ordering import number_in_order
+from ..operators.ordering import close_gaps, in_global_order, number_in_order
 from ..operators.readings import (gateway_ids, lowest_meter_by_address, normalize_backfill, normalize_bulk_items,
                                   normalize_readings, normalize_run_items, register_gateways, resolve_meter_by_serial)
 from ..sources.landed import backfill_files, readings_files, scan_backfill_csv, scan_readings_csv
@@ -44,7 +45,7 @@ def first_wins(accepted: DataFrame, store_keys: DataFrame, order: Sequence[str])
                  F.when(F.col("unit_id").isNotNull(), F.lit("u")).otherwise(F.lit("s")).alias("_kind"),
                  F.when(F.col("unit_id").isNotNull(), F.col("unit_id").cast("string")).otherwise(F.col("serial")).alias("_kval"),
                  F.col("day").alias("_day"))
-    s = s.join(F.broadcast(days), "_day", "left_semi").withColumn("_src", F.lit(0))
+    s = s.join(days, "_day", "left_semi").withColumn("_src", F.lit(0))
     u = b.unionByName(s, allowMissingColumns=True)
     w = Window.partitionBy(*KEY).orderBy("_src", *order)
     u = u.withColumn("_first", F.row_number().over(w) == 1).filter(F.col("_src") == 1)
@@ -55,13 +56,13 @@ def first_wins(accepted: DataFrame, store_keys: DataFrame, order: Sequence[str])
 def import_batch(store: Store, typed: DataFrame, meters: DataFrame, order: Sequence[str], batch: str,
                  register: bool = True, by_serial: bool = False) -> DataFrame:
     """Outcomes (inserted, duplicate, skipped) of one typed batch, written under the store's
-    ``outcomes`` table; inserted rows appended to the store with consecutive ingest_seq."""
+    ``outcomes`` table; inserted rows are appended to the store."""
     batch = store.begin(batch)
     typed = store.write_table("typed", typed, batch)
     gws = store.gateways(before=batch)
     if register:
         gws = store.write_gateways(register_gateways(typed, gws).drop("is_new"), batch)
-    t = typed.join(F.broadcast(gateway_ids(gws)), ["host", "port"], "left")
+    t = typed.join(gateway_ids(gws), ["host", "port"], "left")
     if by_serial:
         t = resolve_meter_by_serial(t.drop("gateway_id"), meters, gws).withColumnRenamed("resolved_meter_id", "meter_id")
         t = t.drop("serial_meter_id", "address_meter_id", "via")
@@ -70,14 +71,12 @@ def import_batch(store: Store, typed: DataFrame, meters: DataFrame, order: Seque
         t = t.join(addr, ["gateway_id", "unit"], "left")
     reason = F.coalesce(F.col("reject_reason"), F.when(F.col("gateway_id").isNull(), F.lit("unknown_gateway")))
     t = t.withColumn("reject_reason", reason)
-    acc = first_wins(t.filter(F.col("reject_reason").isNull()), store.reading_keys(before=batch), order)
+    first, last = typed.filter(F.col("reject_reason").isNull()).agg(F.min("ts_utc"), F.max("ts_utc")).first()
+    acc = first_wins(t.filter(F.col("reject_reason").isNull()), store.reading_keys(first, last, before=batch), order)
     rej = t.filter(F.col("reject_reason").isNotNull()).withColumn("outcome", F.lit("skipped"))
-    out = acc.unionByName(rej)
-    ins = out.filter(F.col("outcome") == "inserted").crossJoin(F.broadcast(store.max_seq(before=batch)))
-    ins = number_in_order(ins, F.col(order[0]), order[1], order, F.col("max_seq") + 1, "ingest_seq").drop("max_seq")
-    out = ins.unionByName(out.filter(F.col("outcome") != "inserted"), allowMissingColumns=True)
-    out = store.write_table("outcomes", out, batch)
-    rows = out.filter(F.col("outcome") == "inserted").withColumnRenamed("unit", "unit_id")
+    out = store.write_table("outcomes", in_global_order(acc.unionByName(rej), order), batch)
+    rows = close_gaps(out).filter(F.col("outcome") == "inserted").crossJoin(F.broadcast(store.max_seq(before=batch)))
+    rows = rows.withColumn("ingest_seq", F.col("max_seq") + 1 + F.col("place")).withColumnRenamed("unit", "unit_id")
     store.append_readings(rows, batch)
     return out
 
@@ -123,14 +122,19 @@ def append_readings(store: Store, lines: DataFrame, meters: DataFrame, batch: st
 
 
 # ------------------------------------------------------------------ run bodies (run profile)
-def import_runs(store: Store, payloads: DataFrame, meters: DataFrame, batch: str) -> tuple[DataFrame, DataFrame]:
+def import_runs(store: Store, payloads: DataFrame, meters: DataFrame, batch: str, with_days: bool = False) -> tuple[DataFrame, DataFrame]:
     """Run bodies: per-body outcome counts and ledger decisions; quarantine of bad bodies.
+    ``with_days`` imports whole-day bodies too, each in its turn among the run bodies.
     Returns (per-body results, new ledger rows)."""
     batch = store.begin(batch)
     parsed = parse_bodies(payloads)
     store.write_table("quarantine", quarantine(parsed), batch)
-    items = scan_run_payloads(payloads).filter(F.col("endpoint") == RUN)
-    typed = normalize_run_items(items)
+    items = scan_run_payloads(payloads)
+    typed = normalize_run_items(items.filter(F.col("endpoint") == RUN)).withColumn("body", F.lit("run"))
+    if with_days:
+        # Readings of whole-day bodies find their meter by address, as run readings without a serial do.
+        days = normalize_bulk_items(items.filter(F.col("endpoint") == BULK)).withColumn("serial", F.lit(None).cast("string"))
+        typed = typed.unionByName(days.withColumn("body", F.lit("bulk")))
     out = import_batch(store, typed, meters, ["payload_id", "item_index"], batch, register=True, by_serial=True)
     counts = out.groupBy("payload_id").agg(
         F.count_if(F.col("outcome") == "inserted").alias("inserted"),
@@ -187,12 +191,33 @@ def bulk_day_replay(store: Store, payloads: DataFrame, meters: DataFrame, batch:
 
 
 # ------------------------------------------------------------------ backfill exports
+def import_backfill(store: Store, lines: DataFrame, meters: DataFrame, batch: str) -> DataFrame:
+    """Outcome of every line of the backfill exports, for gateways that the store knows."""
+    typed = normalize_backfill(scan_backfill_csv(lines))
+    return import_batch(store, typed, meters, ["file_order", "line_no"], batch, register=False)
+
+
 def backfill_import(store: Store, lines: DataFrame, meters: DataFrame, batch: str) -> DataFrame:
     batch = store.begin(batch)
-    typed = normalize_backfill(scan_backfill_csv(lines))
-    out = import_batch(store, typed, meters, ["file_order", "line_no"], batch, register=False)
+    out = import_backfill(store, lines, meters, batch)
     return store.write_table("import_ledger", per_file_counts(out, backfill_files(lines)), batch)
 
 
+# ------------------------------------------------------------------ every source into one store
+def sync_store(store: Store, lines: DataFrame, payloads: DataFrame, meters: DataFrame, batch: str) -> DataFrame:
+    """Bring the store up to date: backfill exports, then posted bodies, then day files, each
+    by its own profile and after everything stored before it.  Returns the readings gained with
+    their ``source``; a second run over the same sources gains none."""
+    backfill = import_backfill(store, lines, meters, store.begin(f"{batch}-backfill"))
+    posted = store.begin(f"{batch}-posted")
+    import_runs(store, payloads, meters, posted, with_days=True)
+    bodies = store.written_table("outcomes", posted)
+    files = import_day_files(store, lines, meters, store.begin(f"{batch}-files"))
+    gained = [backfill.withColumn("source", F.lit("backfill")), bodies.withColumnRenamed("body", "source"), files.withColumn("source", F.lit("csv"))]
+    gateway = F.concat_ws(":", "host", F.col("port").cast("string")).alias("gateway")
+    kept = [g.filter(F.col("outcome") == "inserted").select("source", "ts_utc", gateway, "unit", "meter_id", "power_kw", "kwh_import", "ok") for g in gained]
+    return kept[0].unionByName(kept[1]).unionByName(kept[2])
+
+
 __all__ = ["first_wins", "import_batch", "csv_day_import", "reconcile_day", "append_readings", "run_payload_ingest",
-           "run_ledger", "bulk_day_replay", "backfill_import"]
+           "run_ledger", "bulk_day_replay", "backfill_import", "sync_store"]

@@ -14,10 +14,12 @@ from __future__ import annotations
 import hashlib
 import re
 import time
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.timefn import ts_literal
 from ..runtime import materialize, new_work_dir
 
 STORE_COLUMNS = ["ingest_seq", "ts_utc", "gateway_id", "unit_id", "meter_id", "volt_v", "current_a", "power_kw",
@@ -38,7 +40,11 @@ def new_batch_id() -> str:
 
 def stream_batch_id(n: int, stream: str = "") -> str:
     """The name of a stream's micro-batch; ``stream`` tells streams on one store apart."""
-    return f"s{hashlib.sha256(stream.encode()).hexdigest()[:12]}-{n:012d}"
+    return f"{_stream_name(stream)}-{n:012d}"
+
+
+def _stream_name(stream: str) -> str:
+    return f"s{hashlib.sha256(stream.encode()).hexdigest()[:12]}"
 
 
 def _fs_list(spark: SparkSession, path: str) -> list[str]:
@@ -100,14 +106,17 @@ class Store:
             return base
         return base.unionByName(extra.select(*STORE_COLUMNS))
 
-    def reading_keys(self, before: str | None = None) -> DataFrame:
-        """(ts_utc, gateway_id, unit_id, serial, day) of every stored reading; the serial is
-        known for appended readings only."""
-        base = self.base_readings.select("ts_utc", "gateway_id", "unit_id", F.lit(None).cast("string").alias("serial"))
+    def reading_keys(self, first: datetime | None, last: datetime | None, before: str | None = None) -> DataFrame:
+        """(ts_utc, gateway_id, unit_id, serial, day) of the readings stored for ``first`` to
+        ``last``, none when these are None; the serial is known for appended readings only.
+        Row groups of the base table and days of appended batches outside the span are not read."""
+        within = lambda c, cast: F.lit(False) if first is None else c.between(*(ts_literal(t.isoformat(" ")).cast(cast) for t in (first, last)))
+        base = self.base_readings.filter(within(F.col("ts_utc"), "timestamp_ntz"))
+        base = base.select("ts_utc", "gateway_id", "unit_id", F.lit(None).cast("string").alias("serial"), F.col("ts_utc").cast("date").alias("day"))
         extra = self._appended("readings", before, READINGS_SCHEMA)
-        if extra is not None:
-            base = base.unionByName(extra.select("ts_utc", "gateway_id", "unit_id", "serial"))
-        return base.withColumn("day", F.col("ts_utc").cast("date"))
+        if extra is None:
+            return base
+        return base.unionByName(extra.filter(within(F.col("day"), "date")).select("ts_utc", "gateway_id", "unit_id", "serial", "day"))
 
     def gateways(self, before: str | None = None) -> DataFrame:
         batches = self._batches("gateways", before)
@@ -147,6 +156,14 @@ class Store:
     def write_table(self, name: str, df: DataFrame, batch: str, partition_by: list[str] | None = None) -> DataFrame:
         return materialize(df, f"{self.root}/{name}/batch={batch}", partition_by)
 
+    def written_by_stream(self, name: str, stream: str, schema: str) -> DataFrame:
+        """What the micro-batches of ``stream`` wrote to a table that other writers share."""
+        path = f"{self.root}/{name}"
+        return self.spark.read.schema(f"{schema}, batch string").parquet(path).filter(F.col("batch").contains(f"-{_stream_name(stream)}-"))
+
+    def written_table(self, name: str, batch: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{name}/batch={batch}")
+
 
 def open_store(spark: SparkSession, tables, job: str, root: str | None = None) -> Store:
     """A store over the given tables whose appends go under ``root`` (default: a fresh

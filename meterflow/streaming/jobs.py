@@ -41,6 +41,9 @@ def _source(spark: SparkSession, path: str, like: DataFrame, max_files: int | No
     return r.option("pathGlobFilter", name).parquet(parent)
 
 
+RUN_RESULTS = "payload_id bigint, run_start_utc string, readings_count bigint, inserted bigint, duplicates bigint, skipped bigint, ledger_written boolean"
+
+
 # ------------------------------------------------------------------ run bodies
 def stream_run_ingest(spark: SparkSession, payloads_path: str, store: Store, meters: DataFrame, checkpoint: str,
                       available_now: bool = True, max_files: int | None = None) -> DataFrame:
@@ -52,13 +55,7 @@ def stream_run_ingest(spark: SparkSession, payloads_path: str, store: Store, met
         I.import_runs(store, df, meters, stream_batch_id(batch_id, checkpoint))
 
     _run(src.writeStream.foreachBatch(batch), checkpoint, available_now)
-    return stream_run_results(store)
-
-
-def stream_run_results(store: Store) -> DataFrame:
-    r = store.spark.read.option("basePath", f"{store.root}/run_results").parquet(f"{store.root}/run_results")
-    return r.select("payload_id", "run_start_utc", "readings_count", F.col("inserted").cast("bigint"),
-                    F.col("duplicates").cast("bigint"), F.col("skipped").cast("bigint"), "ledger_written")
+    return store.written_by_stream("run_results", checkpoint, RUN_RESULTS).drop("batch")
 
 
 # ------------------------------------------------------------------ day-file lines
@@ -79,13 +76,10 @@ def stream_landed_import(spark: SparkSession, lines_path: str, store: Store, met
         I.import_day_files(store, data.unionByName(heads.dropDuplicates(["file_name"])), meters, b)
 
     _run(src.writeStream.foreachBatch(batch), checkpoint, available_now)
-    return stream_landed_results(store)
-
-
-def stream_landed_results(store: Store) -> DataFrame:
-    o = store.spark.read.option("basePath", f"{store.root}/outcomes").parquet(f"{store.root}/outcomes")
-    heads = store.spark.read.option("basePath", f"{store.root}/headers").parquet(f"{store.root}/headers")
-    return I.per_file_counts(o.filter(F.col("file_name").isNotNull()), readings_files(heads)).select("file_name", *[F.col(c).cast("bigint") for c in ["rows_seen", "inserted", "duplicates", "skipped"]])
+    outcomes = store.written_by_stream("outcomes", checkpoint, "file_name string, outcome string")
+    heads = store.written_by_stream("headers", checkpoint, "file_name string, line_no int, line string")
+    counts = I.per_file_counts(outcomes, readings_files(heads))
+    return counts.select("file_name", *[F.col(c).cast("bigint") for c in ["rows_seen", "inserted", "duplicates", "skipped"]])
 
 
 # ------------------------------------------------------------------ site load
