@@ -78,6 +78,29 @@ def test_rules_need_proof(spark):
     assert quality_rules.choose_cutoffs(measured, rows.select("doc_id", "quality").limit(200)) == []      # too few to prove anything
 
 
+def counted(spark, rows):
+    """Measured documents and their labels from (symbols, letters a word, quality) of documents of 100 words."""
+    rows = spark.createDataFrame([(i, 100, 100 * x[1], x[0], 0, 0, x[2]) for i, x in enumerate(rows)],
+                                 "doc_id long, n_words int, word_chars int, n_symbols int, n_dup_lines int, n_repeat_words int, quality int")
+    return rows.drop("quality"), rows.select("doc_id", "quality")
+
+
+def test_few_labels_prove_what_rejects_no_good_text(spark):
+    measured, labels = counted(spark, [(0, 5, 1)] * 203 + [(100, 5, 0)] * 20)
+    assert quality_rules.choose_cutoffs(measured, labels) == [quality_rules.Cutoff(0, "symbols", 50)]
+    assert quality_rules.choose_cutoffs(measured, labels.filter("doc_id > 0")) == []
+
+
+def test_all_rules_share_one_risk(spark):
+    measured, labels = counted(spark, [(0, 5, 1)] * 976 + [(200, 5, 1), (0, 20, 1)] * 12 + [(200, 5, 0)] * 60 + [(0, 20, 0)] * 40)
+    assert quality_rules.choose_cutoffs(measured, labels, risk=0.025) == [quality_rules.Cutoff(0, "symbols", 100)]
+
+
+def test_a_harmful_rule_does_not_stop_the_others(spark):
+    measured, labels = counted(spark, [(0, 5, 1)] * 1900 + [(200, 5, 1)] * 100 + [(200, 5, 0)] * 60 + [(0, 20, 0)] * 40)
+    assert quality_rules.choose_cutoffs(measured, labels) == [quality_rules.Cutoff(0, "long words", 1500)]
+
+
 def test_pairs_cost_no_more_than_features():
     r = np.random.default_rng(0)
     m = quality_model.Machine(1, 0.3, r.normal(size=50).astype(np.float32), r.normal(size=(50, 4)).astype(np.float32))
