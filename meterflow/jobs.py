@@ -437,7 +437,8 @@ def serial_address_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def counter_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return Q.counter_moves(t.meter_readings, serial_address_history(spark, tables_dir), t.gateways)
+    return Q.counter_moves(t.meter_readings, serial_address_history(spark, tables_dir), t.gateways, t.meters,
+                           new_work_dir(spark, "counter_moves"))
 
 
 # ---------------------------------------------------------------- device captures

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.decimals import KW, KWH, dec, multiplier
 from ..functions.timefn import floor_hour, floor_minutes, ts_literal, utc_day
+from ..runtime import materialize
 from .chains import with_previous
 from .consumption import counter_deltas, in_range
 from .ordering import number_in_order
@@ -201,59 +202,124 @@ def serial_address_history(typed: DataFrame) -> DataFrame:
                                       F.col("rows").cast("bigint"), F.col("addresses").cast("bigint"))
 
 
-def counter_moves(readings: DataFrame, history: DataFrame, gateways: DataFrame, silence_hours: int = 6,
-                  max_gap_days: int = 7, max_jump_kwh: float = 50.0) -> DataFrame:
-    """Links between a counter that stops at one address and the same counter resuming at
-    another, building each physical meter's path across moves.
-
-    Good counter readings are cut into activity segments per address (a silence of more
-    than ``silence_hours`` ends a segment); a segment that simply continues its address's
-    own counter is not a move, so only counter breaks (a first reading, or a resume at a
-    value that is not the address's own continuation) count as starts and stops.  A segment end at address A links to a segment
-    start at another address B when B starts within ``max_gap_days`` after A stopped, at a
-    counter no lower than A's last and at most ``max_jump_kwh`` above it.  Candidates meet in
-    an equi-join on the stop day and the following days, never in an all-pairs product, and
-    each stop keeps its closest continuation.  A serial seen at both addresses in the day
-    files confirms the link."""
+ADDRESS = ["gateway_id", "unit_id"]
+
+
+def _stays(readings: DataFrame, silence_hours: int, max_jump_kwh: float) -> DataFrame:
+    """Each address's good counter readings, cut where another counter takes over: the stamped
+    meter changes, or the counter resumes after a silence at a value that does not follow."""
     r = readings.filter((F.col("ok") == F.lit(True)) & F.col("gateway_id").isNotNull() & F.col("unit_id").isNotNull())
     r = r.withColumn("kwh", dec("kwh_import", KWH)).filter(F.col("kwh").isNotNull())
-    r = r.select("gateway_id", "unit_id", "ts_utc", "ingest_seq", "kwh")
-    ch = with_previous(r, ["gateway_id", "unit_id"], ["ts_utc", "ingest_seq"], ["kwh"])
+    r = r.select(*ADDRESS, "ts_utc", "ingest_seq", "kwh", "meter_id")
+    ch = with_previous(r, ADDRESS, ["ts_utc", "ingest_seq"], ["kwh", "meter_id"])
     silent = F.col("prev_ts_utc") < F.col("ts_utc") - F.expr(f"INTERVAL {silence_hours} HOURS")
-    starts = ch.filter(~F.col("has_prev") | silent)
-    own = (F.col("kwh") >= F.col("prev_kwh")) & (F.col("kwh") - F.col("prev_kwh") <= F.lit(max_jump_kwh))
-    starts = starts.withColumn("_break", ~F.col("has_prev") | ~own)
-    o = F.struct("ts_utc", "ingest_seq")
-    last = r.groupBy("gateway_id", "unit_id").agg(F.max_by(F.struct("ts_utc", "kwh"), o).alias("l")).select(
-        "gateway_id", "unit_id", F.col("l.ts_utc").alias("stopped_at"), F.col("l.kwh").alias("from_kwh"))
-    mid = starts.filter(F.col("has_prev") & F.col("_break")).select("gateway_id", "unit_id", F.col("prev_ts_utc").alias("stopped_at"),
-                                                  F.col("prev_kwh").alias("from_kwh"))
-    stops = mid.unionByName(last).select(
-        F.col("gateway_id").alias("from_gateway_id"), F.col("unit_id").alias("from_unit_id"), "stopped_at", "from_kwh",
-        F.explode(F.sequence(F.lit(0), F.lit(max_gap_days))).alias("_d"))
-    stops = stops.withColumn("_day", F.date_add(utc_day("stopped_at"), F.col("_d")))
-    begins = starts.filter(F.col("_break")).select(F.col("gateway_id").alias("to_gateway_id"), F.col("unit_id").alias("to_unit_id"),
-                           F.col("ts_utc").alias("started_at"), F.col("kwh").alias("to_kwh"), utc_day("ts_utc").alias("_day"))
-    c = stops.join(begins, "_day")
-    c = c.filter(((F.col("from_gateway_id") != F.col("to_gateway_id")) | (F.col("from_unit_id") != F.col("to_unit_id")))
-                 & (F.col("started_at") > F.col("stopped_at"))
-                 & (F.col("started_at") <= F.col("stopped_at") + F.expr(f"INTERVAL {max_gap_days} DAYS"))
-                 & (F.col("to_kwh") >= F.col("from_kwh")) & (F.col("to_kwh") - F.col("from_kwh") <= F.lit(max_jump_kwh)))
-    c = c.withColumn("jump_kwh", (F.col("to_kwh") - F.col("from_kwh")).cast("decimal(18,2)"))
-    best = c.groupBy("from_gateway_id", "from_unit_id", "stopped_at").agg(
-        F.min_by(F.struct("to_gateway_id", "to_unit_id", "started_at", "from_kwh", "to_kwh", "jump_kwh"),
-                 F.struct("jump_kwh", "started_at")).alias("b"))
-    best = best.select("from_gateway_id", "from_unit_id", "stopped_at", "b.*")
-    g = gateways.select(F.col("id").alias("_gid"), F.concat_ws(":", "host", F.col("port").cast("string")).alias("_gtext"))
-    best = best.join(g.select(F.col("_gid").alias("from_gateway_id"), F.col("_gtext").alias("from_gateway")), "from_gateway_id", "left")
-    best = best.join(g.select(F.col("_gid").alias("to_gateway_id"), F.col("_gtext").alias("to_gateway")), "to_gateway_id", "left")
-    h = history.select("serial", "gateway", "unit")
-    hf = h.select("serial", F.col("gateway").alias("from_gateway"), F.col("unit").alias("from_unit_id"))
-    ht = h.select("serial", F.col("gateway").alias("to_gateway"), F.col("unit").alias("to_unit_id"))
-    link = ["from_gateway", "from_unit_id", "to_gateway", "to_unit_id"]
-    at_from = best.select(*link).distinct().join(hf, ["from_gateway", "from_unit_id"])
-    conf = at_from.join(ht, ["serial", "to_gateway", "to_unit_id"], "left_semi").groupBy(*link).agg(F.min("serial").alias("serial"))
-    out = best.join(conf, link, "left")
-    return out.select("from_gateway_id", "from_unit_id", "from_gateway", "to_gateway_id", "to_unit_id", "to_gateway",
-                      "stopped_at", "started_at", F.col("from_kwh").cast("decimal(18,2)"), F.col("to_kwh").cast("decimal(18,2)"),
-                      "jump_kwh", "serial", F.col("serial").isNotNull().alias("serial_confirmed"))
+    follows = (F.col("kwh") >= F.col("prev_kwh")) & (F.col("kwh") - F.col("prev_kwh") <= F.lit(max_jump_kwh))
+    restamped = F.coalesce(F.col("meter_id") != F.col("prev_meter_id"), F.lit(False))
+
+    def reading(prefix):
+        return F.struct(*(F.col(f"{prefix}{c}").alias(c) for c in ["ts_utc", "kwh", "meter_id"]))
+
+    starts = ch.filter(~F.col("has_prev") | (silent & ~follows) | restamped).select(
+        *ADDRESS, F.col("ingest_seq").alias("stay"), reading("").alias("first"), reading("prev_").alias("before"))
+    ends = r.groupBy(*ADDRESS).agg(F.max_by(reading(""), F.struct("ts_utc", "ingest_seq")).alias("end"))
+    following = F.lead("before").over(Window.partitionBy(*ADDRESS).orderBy("first.ts_utc", "stay"))
+    stays = starts.withColumn("following", following).join(ends, ADDRESS).withColumn("last", F.coalesce("following", "end"))
+    return stays.select("stay", *ADDRESS, F.coalesce("last.meter_id", "first.meter_id").alias("meter_id"),
+                        F.col("first.ts_utc").alias("started_at"), F.col("last.ts_utc").alias("stopped_at"),
+                        F.col("first.kwh").alias("first_kwh"), F.col("last.kwh").alias("last_kwh"))
+
+
+def _with_serials(stays: DataFrame, history: DataFrame, meters: DataFrame, folder: str) -> DataFrame:
+    """Add each stay's ``serial``: the one that answered there at the time, else that of the
+    stamped meter in the register, else the one that answered for this meter at another time."""
+    h = history.select("serial", "gateway", F.col("unit").alias("unit_id"), "first_seen", "last_seen")
+    shared = F.timestamp_diff("SECOND", F.greatest("started_at", "first_seen"), F.least("stopped_at", "last_seen"))
+    seen = stays.join(h, ["gateway", "unit_id"]).withColumn("_s", shared).filter(F.col("_s") >= 0)
+    seen = materialize(seen.groupBy("stay").agg(F.max_by("serial", F.struct("_s", "serial")).alias("_seen")), f"{folder}/seen")
+    register = meters.select(F.col("id").alias("meter_id"), F.coalesce("device_uid", "device_id").alias("_registered"))
+    s = stays.join(seen, "stay", "left").join(register, "meter_id", "left")
+    learned = s.filter(F.col("meter_id").isNotNull() & F.col("_seen").isNotNull()).groupBy("meter_id").agg(
+        F.max_by("_seen", F.struct("started_at", "stay")).alias("_learned"))
+    return s.join(learned, "meter_id", "left").withColumn("serial", F.coalesce("_seen", "_registered", "_learned")).drop(
+        "_seen", "_registered", "_learned")
+
+
+def _continuations(stays: DataFrame, counters: DataFrame, max_jump_kwh: float, folder: str) -> DataFrame:
+    """Pairs (``counter``, ``earlier``) of which the first goes on where the second stopped, judged by
+    the counter value; the next stay at the same address may have any higher value.  The closest pairs come
+    first, and each counter has one continuation at most."""
+    band = F.floor(F.col("kwh") / F.lit(max_jump_kwh)).cast("bigint")
+    stops = counters.select(F.col("counter").alias("earlier"), F.col("stopped_at"), F.col("last_kwh").alias("kwh"), F.col("serial").alias("_s"), "left")
+    stops = stops.withColumn("_band", F.explode(F.array(band, band + 1))).withColumnRenamed("kwh", "last_kwh")
+    begins = counters.select("counter", "started_at", F.col("first_kwh").alias("kwh"), "serial", "begun_in").withColumn("_band", band)
+    jump = F.col("kwh") - F.col("last_kwh")
+    near = begins.join(stops, "_band").filter((jump <= F.lit(max_jump_kwh)) & (F.col("begun_in") != F.col("left"))).drop("_band", "begun_in", "left")
+    before = F.lag(F.struct(F.col("counter").alias("earlier"), "stopped_at", "last_kwh", F.col("serial").alias("_s")))
+    same = stays.withColumn("_b", before.over(Window.partitionBy(*ADDRESS).orderBy("started_at", "stay")))
+    same = same.select("counter", "started_at", F.col("first_kwh").alias("kwh"), "serial", "_b.*").filter(F.col("counter") != F.col("earlier"))
+    same = same.join(begins, ["counter", "started_at"], "left_semi").join(stops, ["earlier", "stopped_at"], "left_semi")
+    open_pairs = near.unionByName(same).filter(
+        (F.col("started_at") > F.col("stopped_at")) & (jump >= 0) & (F.col("serial").isNull() | F.col("_s").isNull()))
+    rank = F.struct(jump.alias("jump"), F.timestamp_diff("SECOND", "stopped_at", "started_at").alias("gap"), "counter", "earlier")
+    open_pairs = materialize(open_pairs.select("counter", "earlier", rank.alias("rank")).distinct(), f"{folder}/pairs-0")
+    found, n = open_pairs.select("counter", "earlier").limit(0), 0
+    while not open_pairs.isEmpty():       # the closest pair of all is taken each time, so this ends
+        n += 1
+        best = open_pairs.groupBy("counter").agg(F.min("rank").alias("rank")).join(
+            open_pairs.groupBy("earlier").agg(F.min("rank").alias("rank")), "rank").select("counter", "earlier")
+        best = materialize(best, f"{folder}/taken-{n}")
+        found = found.unionByName(best)
+        rest = open_pairs.join(best.select("counter"), "counter", "left_anti").join(best.select("earlier"), "earlier", "left_anti")
+        open_pairs = materialize(rest, f"{folder}/pairs-{n}")
+    return found
+
+
+def counter_moves(readings: DataFrame, history: DataFrame, gateways: DataFrame, meters: DataFrame, folder: str,
+                  silence_hours: int = 6, max_jump_kwh: float = 50.0) -> DataFrame:
+    """Each physical meter's history across moves: its stays at addresses in order of time.
+
+    Stays with the same serial belong together however long the gap or large the jump between
+    them.  Where one side has no known serial, a counter goes on where another stopped if it
+    resumes at any later time, at most ``max_jump_kwh`` higher.  ``found_by`` says which of the two
+    joined a stay to the one before it; a meter's first stay has none, and a stay that nothing
+    joins is a history of its own.  Intermediate tables go to ``folder``."""
+    g = gateways.select(F.col("id").alias("gateway_id"), F.concat_ws(":", "host", F.col("port").cast("string")).alias("gateway"))
+    stays = materialize(_stays(readings, silence_hours, max_jump_kwh).join(g, "gateway_id", "left"), f"{folder}/stays")
+    stays = _with_serials(stays, materialize(history, f"{folder}/history"), meters, folder)
+    first = F.min("stay").over(Window.partitionBy("serial"))
+    stays = materialize(stays.withColumn("counter", F.when(F.col("serial").isNull(), F.col("stay")).otherwise(first)), f"{folder}/serials")
+    counters = stays.groupBy("counter").agg(
+        F.min("started_at").alias("started_at"), F.min_by("first_kwh", F.struct("started_at", "stay")).alias("first_kwh"),
+        F.max("stopped_at").alias("stopped_at"), F.max_by("last_kwh", F.struct("stopped_at", "stay")).alias("last_kwh"), F.max("serial").alias("serial"),
+        F.min_by(F.struct(*ADDRESS), F.struct("started_at", "stay")).alias("begun_in"), F.max_by(F.struct(*ADDRESS), F.struct("stopped_at", "stay")).alias("left"))
+    links = _continuations(stays, counters, max_jump_kwh, folder)
+    roots, n = materialize(counters.select("counter").join(links, "counter", "left").select(
+        "counter", F.coalesce("earlier", "counter").alias("root")), f"{folder}/roots-0"), 0
+    while True:       # each step doubles the distance to the earlier counter
+        n += 1
+        above = roots.select(F.col("counter").alias("root"), F.col("root").alias("_above"))
+        further = materialize(roots.join(above, "root").select("counter", F.col("_above").alias("root"), (F.col("_above") != F.col("root")).alias("moved")),
+                              f"{folder}/roots-{n}")
+        roots = further.drop("moved")
+        if further.filter("moved").isEmpty():
+            break
+    rows = stays.join(roots, "counter")
+    # A counter without a serial may follow one meter and precede another: their serials part them.
+    w = Window.partitionBy("root").orderBy("started_at", "stay")
+    known = F.last("serial", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumn("_other", F.coalesce(F.col("serial") != known, F.lit(False)).cast("int")).withColumn("_meter", F.sum("_other").over(w))
+    w = Window.partitionBy("root", "_meter").orderBy("started_at", "stay")
+    rows = rows.withColumn("_before", F.lag(F.struct(*ADDRESS, "counter", "last_kwh")).over(w))
+    moved = F.col("_before").isNull() | (F.col("_before.gateway_id") != F.col("gateway_id")) | (F.col("_before.unit_id") != F.col("unit_id"))
+    found_by = F.when(F.col("_before.counter") == F.col("counter"), "serial").when(F.col("_before").isNotNull(), "counter")
+    rows = rows.withColumns({
+        "history": F.first("stay").over(w), "position": F.sum(moved.cast("int")).over(w).cast("int"), "found_by": found_by,
+        "jump_kwh": F.col("first_kwh") - F.col("_before.last_kwh")})
+    start, end = F.struct("started_at", "stay"), F.struct("stopped_at", "stay")
+    out = rows.groupBy("history", "position", *ADDRESS, "gateway").agg(
+        F.max("serial").alias("serial"), F.max_by("meter_id", end).alias("meter_id"), F.min("started_at").alias("started_at"),
+        F.max("stopped_at").alias("stopped_at"), F.min_by("first_kwh", start).alias("first_kwh"), F.max_by("last_kwh", end).alias("last_kwh"),
+        F.min_by("jump_kwh", start).alias("jump_kwh"), F.min_by("found_by", start).alias("found_by"))
+    return out.select(
+        "history", "position", "serial", "meter_id", *ADDRESS, "gateway", "started_at", "stopped_at",
+        *(F.col(c).cast("decimal(18,2)").alias(c) for c in ["first_kwh", "last_kwh", "jump_kwh"]), "found_by")

@@ -2,8 +2,10 @@
 
 from decimal import Decimal
 
-from builders import gateways, meters, readings
+from builders import gateways, meters, readings, ts
 from meterflow.operators import consumption as C
+from meterflow.operators import quality as Q
+from meterflow.runtime import new_work_dir
 
 START, END = "2024-01-01 00:00:00", "2024-02-01 00:00:00"
 
@@ -80,3 +82,21 @@ def test_chain_split_by_day_matches_one_chain(spark):
     hour = C.counter_deltas(r, m, chunk="hour").collect()
     assert len(day) == 11 and all(x["delta_kwh"] == Decimal("2.00") for x in day)
     assert sorted(x["ingest_seq"] for x in day) == sorted(x["ingest_seq"] for x in hour)
+
+
+def test_meter_histories_follow_serials_and_counters(spark):
+    at = "2024-0{}-0{} 00:00:00".format
+    r = readings(spark, [
+        # Serial A moves after two months, 400 kWh higher.
+        (1, at(1, 1), 1, 1, None, 100.0), (2, at(1, 2), 1, 1, None, 110.0), (3, at(3, 2), 1, 2, None, 510.0), (4, at(3, 3), 1, 2, None, 520.0),
+        # Two counters without a serial stop; one goes on elsewhere a month later, and only one may claim it.
+        (5, at(1, 1), 1, 3, None, 900.0), (6, at(1, 1), 1, 4, None, 905.0), (7, at(2, 5), 1, 5, None, 910.0),
+        # The same counter moves on once more.
+        (8, at(4, 5), 1, 6, None, 912.0)])
+    seen = spark.createDataFrame([("A", "h:502", 1, ts(at(1, 1)), ts(at(1, 2))), ("A", "h:502", 2, ts(at(3, 2)), ts(at(3, 3)))],
+                                 "serial string, gateway string, unit int, first_seen timestamp_ntz, last_seen timestamp_ntz")
+    out = Q.counter_moves(r, seen, gateways(spark, [(1, "g", "h", 502)]), meters(spark, [(1, 9, 9, "P1", 1.0)]),
+                                new_work_dir(spark, "counter_moves"))
+    got = [(x.history, x.position, x.unit_id, x.jump_kwh and float(x.jump_kwh), x.found_by) for x in out.orderBy("history", "position").collect()]
+    assert got == [(1, 1, 1, None, None), (1, 2, 2, 400.0, "serial"), (5, 1, 3, None, None),
+                   (6, 1, 4, None, None), (6, 2, 5, 5.0, "counter"), (6, 3, 6, 2.0, "counter")]
