@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ..runtime import materialize, new_work_dir
 from ..tables import table_path
-from . import bpe, languages, near_duplicates, packing, quality_model, quality_rules, text_measures, token_files, url_filter, vector_search
+from . import (bpe, languages, lexical_search, near_duplicates, packing, phrases, quality_model, quality_rules, text_measures, token_files, url_filter,
+               vector_duplicates, vector_search)
 from .tokens import read_tokenizer
 
 END_ID = 2               # closes each document in token files
@@ -23,6 +24,8 @@ SEQUENCE_TOKENS = 4096
 SHINGLE_WORDS, MAX_BITS = 3, 3
 LIKELY_GOOD = 0.3
 SCALE, BEST = 1024, 10
+PARALLEL = 0.95          # the least cosine of near copies
+BEST_PHRASES = 2000
 
 # Sites that are in or out whatever else an address says; the longest fitting one decides.
 SITES = [url_filter.Rule("||net/", "block", rank=1), url_filter.Rule("||example.net/en/", "allow", rank=1),
@@ -107,3 +110,19 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_work_dir(spark, "vectors")
     vectors = materialize(vector_search.whole_vectors(_table(spark, tables_dir, "embeddings"), "embedding", SCALE), f"{folder}/vectors")
     return vector_search.top_k(vectors, vectors.filter("vec_id % 100 = 0"), BEST, folder)
+
+
+def matching_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, to find leaked test passages."""
+    return lexical_search.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), BEST, new_work_dir(spark, "lexical"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's number of near copies and the first vector of its group."""
+    return vector_duplicates.link_vectors(_table(spark, tables_dir, "embeddings"), "embedding", PARALLEL, new_work_dir(spark, "vector-groups"))
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 most telling phrases of each language."""
+    found = phrases.mine_phrases(_table(spark, tables_dir, "documents"), BEST_PHRASES, new_work_dir(spark, "phrases"))
+    return found.withColumn("rank", F.col("rank").cast("long"))
