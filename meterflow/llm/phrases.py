@@ -4,18 +4,19 @@ Every word opens a window of up to five words; only these longest windows are co
 over the window's words then adds them up for all their beginnings, so one count gives how often
 each phrase of one to five words occurs.
 
-Most windows are rare.  A first pass therefore counts pairs of neighbours, and a window ends
-before a pair that is too rare to lie in any phrase that is looked for: no wanted count changes,
-and what is counted shrinks to windows of common pairs.
+Most windows are rare.  Two passes before therefore count pairs and triples of neighbours, and a
+window ends before one that is too rare to lie in any phrase that is looked for: no wanted
+count changes, and what is counted shrinks to windows of common parts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,8 +29,9 @@ NAMES = [f"w{i}" for i in range(1, WINDOW + 1)]
 WORDS = separators(b"\t", b",;:!?\n\v\f\r")      # a full stop ends a piece and stands for all other ends
 WORDS_AT_ONCE = 1 << 20
 KNOWN_WORDS = 1 << 20           # words whose numbers a task remembers
-LEAST_BITS, MOST_BITS = 20, 28  # the map of common pairs has 2**20 to 2**28 bits, 32 MB at most
-BITS_PER_PAIR = 16
+KEY_BITS = 40                   # of a hash that pairs and triples are counted by
+LEAST_BITS, MOST_BITS = 20, 28  # a map of common parts has 2**20 to 2**28 bits, 32 MB at most
+BITS_PER_PHRASE = 16
 PART_BITS = 1 << 15             # in one part of the map, as Spark's bitmap functions make it
 MIX = np.uint64(0x9E3779B97F4A7C15)     # an odd number whose products spread over all bits
 SALTS = 256
@@ -75,52 +77,66 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray,
     yield from parts()
 
 
-def _pairs(lang: str, first: np.ndarray, second: np.ndarray, numbers: _Numbers) -> np.ndarray:
-    """A 64-bit hash of each pair of words."""
-    hashes = np.array(numbers.hashes, np.uint64)
-    both = (hashes[first] + np.uint64(xxhash.xxh64_intdigest(lang))) * MIX + hashes[second]
-    return (both ^ both >> np.uint64(32)) * MIX
-
-
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lang, run, numbers in _runs(batches):
-        size = len(run) - WINDOW + 1
-        first, second = run[:size], run[1:size + 1]
-        whole = (first > 0) & (second > 0)
-        pairs, n = np.unique(first[whole].astype(np.int64) << 32 | second[whole], return_counts=True)
-        keys = _pairs(lang, pairs >> 32, pairs & 0xFFFFFFFF, numbers)
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["pair", "n"])
-
-
-def _common_pairs(texts: DataFrame, least: int, folder: str) -> tuple[np.ndarray, int]:
-    """A map with a bit set for every pair found ``least`` times or more (and by chance for some
-    others), and the number by which hashes are shifted to their bit."""
-    pairs = texts.mapInArrow(_count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    pairs = materialize(pairs.filter(F.col("n") >= least).select("pair"), f"{folder}/pairs")
-    bits = min(max(LEAST_BITS, (pairs.count() * BITS_PER_PAIR).bit_length()), MOST_BITS)
-    place = F.shiftrightunsigned("pair", 64 - bits) + 1
-    parts = pairs.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    found = np.zeros((1 << bits) // 8, np.uint8)
-    for part, held in parts.collect():        # at most 32 MB
-        at = (part - 1) * PART_BITS // 8
-        found[at:at + PART_BITS // 8] = np.frombuffer(held, np.uint8)
-    return found, 64 - bits
+class _Common:
+    """Which short phrases are common enough to be part of one that is looked for: for each size a
+    map of bits, in which a phrase has the place that its hash says."""
+
+    def __init__(self, maps: dict[int, np.ndarray]):
+        self.maps = maps
+
+    def inside(self, lang: str, run: np.ndarray, numbers: _Numbers, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For phrases of 1 to ``size`` words from each place: whether they lie in one piece with all
+        their known parts common, and their hashes."""
+        hashes = np.array(numbers.hashes, np.uint64)[run]
+        fits, key = run > 0, hashes + np.uint64(xxhash.xxh64_intdigest(lang))
+        yield fits, key
+        for k in range(2, size + 1):
+            key = key[:-1] * MIX + hashes[k - 1:]
+            key = (key ^ key >> np.uint64(32)) * MIX
+            fits = fits[:-1] & fits[1:]
+            if k in self.maps:
+                held = self.maps[k]
+                place = (key >> np.uint64(64 - int(len(held) * 8 - 1).bit_length())).astype(np.int64)
+                fits = fits & (held[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+            yield fits, key
+
+
+def _count_short(common: Broadcast, size: int) -> Callable:
+    """Hashes of the phrases of ``size`` words whose shorter parts are common."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, run, numbers in _runs(batches):
+            *_, (fits, key) = common.value.inside(lang, run, numbers, size)
+            opens = len(run) - WINDOW + 1
+            keys, n = np.unique(key[:opens][fits[:opens]] >> np.uint64(64 - KEY_BITS), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+    return count
 
 
-def _count_windows(common, shift: int) -> callable:
+def _common_parts(texts: DataFrame, least: int, folder: str) -> Broadcast:
+    """The maps of pairs and of triples found ``least`` times or more; by chance they also hold
+    some others, which does no harm."""
+    context, common = texts.sparkSession.sparkContext, _Common({})
+    for size in (2, 3):
+        keys = texts.mapInArrow(_count_short(context.broadcast(common), size), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+        keys = materialize(keys.filter(F.col("n") >= least).select("key"), f"{folder}/common-{size}")
+        bits = min(max(LEAST_BITS, (keys.count() * BITS_PER_PHRASE).bit_length()), MOST_BITS)
+        place = F.shiftrightunsigned("key", KEY_BITS - bits) + 1
+        parts = keys.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+        found = np.zeros((1 << bits) // 8, np.uint8)
+        for part, held in parts.collect():        # at most 32 MB
+            at = (part - 1) * PART_BITS // 8
+            found[at:at + PART_BITS // 8] = np.frombuffer(held, np.uint8)
+        common = _Common({**common.maps, size: found})
+    return context.broadcast(common)
+
+
+def _count_windows(common: Broadcast) -> Callable:
     """Each part's distinct windows, padded with empty words, and how often it has them."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = common.value
         for lang, run, numbers in _runs(batches):
-            bit = (_pairs(lang, run[:-1], run[1:], numbers) >> np.uint64(shift)).astype(np.int64)
-            goes_on = (held[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool) & (run[:-1] > 0) & (run[1:] > 0)
-            size = len(run) - WINDOW + 1
-            columns, inside = [run[:size]], np.ones(size, bool)
-            for k in range(1, WINDOW):
-                inside = inside & goes_on[k - 1:k - 1 + size]
-                columns.append(np.where(inside, run[k:k + size], 0))
-            opens = columns[0] > 0
-            found = pa.table([c[opens] for c in columns], NAMES).group_by(NAMES, use_threads=False).aggregate([([], "count_all")]).combine_chunks()
+            opens = len(run) - WINDOW + 1
+            columns = [np.where(fits[:opens], run[k:k + opens], 0) for k, (fits, _) in enumerate(common.value.inside(lang, run, numbers, WINDOW))]
+            found = pa.table([c[columns[0] > 0] for c in columns], NAMES).group_by(NAMES, use_threads=False).aggregate([([], "count_all")]).combine_chunks()
             names = pa.array(numbers.names, pa.binary()).cast(pa.string())
             for batch in found.to_batches():
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(batch)), *(names.take(batch.column(c)) for c in NAMES), batch.column("count_all")], ["lang", *NAMES, "n"])
@@ -131,9 +147,7 @@ def count_phrases(docs: DataFrame, least: int, folder: str) -> DataFrame:
     """``lang, phrase, size, n``: how often each phrase of one to five words occurs, if ``least``
     times or more, and as the phrase of size 0 all words of the language.  See ``mine_phrases``."""
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string"))
-    common, shift = _common_pairs(texts, least, folder)
-    common = docs.sparkSession.sparkContext.broadcast(common)
-    windows = texts.mapInArrow(_count_windows(common, shift), f"lang string, {', '.join(f'{c} string' for c in NAMES)}, n long")
+    windows = texts.mapInArrow(_count_windows(_common_parts(texts, least, folder)), f"lang string, {', '.join(f'{c} string' for c in NAMES)}, n long")
     windows = windows.groupBy("lang", *NAMES).agg(F.sum("n").alias("n"))
     sums = windows.rollup("lang", *NAMES).agg(F.sum("n").alias("n"), F.grouping_id().alias("left_out"))
     sums = sums.withColumn("size", WINDOW - F.bit_count("left_out")).filter((F.col("size") >= 0) & ((F.col("size") == 0) | (F.col("n") >= least)))
