@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -99,7 +99,7 @@ class _Best:
             self.add(parts[at] @ weights, ids[at])
 
 
-def _rank(items: list[tuple[int, list[int]]], weights: np.ndarray, documents: int, terms: int, k: int) -> callable:
+def _rank(items: list[tuple[int, list[int]]], weights: np.ndarray, documents: int, terms: int, k: int) -> Callable:
     """Each task's best ``k`` documents for each item, as (place of the item, doc_id, score)."""
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best, step = [_Best(k) for _ in items], max(1, CELLS // len(weights))

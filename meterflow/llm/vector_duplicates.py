@@ -5,18 +5,20 @@ nearest of some centres, its list, and keeps what is left as codes: the nearest
 each part of the vector.  A vector is then compared with the codes of a list by adding up one
 table entry per part, and only those that may be close enough are checked by their exact cosine.
 
-Nothing close is missed.  Two close vectors in different lists both lie near the plane halfway
-between the centres, so it is enough to look into lists whose plane is near; and the distance
-to a vector differs from the one to its codes by at most the error of the codes, which is kept.
+Nothing close is missed.  Two close vectors in different lists lie on both sides of the plane
+halfway between the centres, so one of them is at most half their distance from it and looks
+into the other's list; and the distance to a vector differs from the one to its codes by at
+most the error of the codes, which is kept.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +50,7 @@ def _centres(x: np.ndarray, n: int) -> np.ndarray:
         np.add.at(sums, near, x)
         size = np.bincount(near, minlength=len(centres))
         centres[size > 0] = sums[size > 0] / size[size > 0, None]
-    return centres
+    return np.unique(centres, axis=0)
 
 
 class Index:
@@ -75,48 +77,50 @@ class Index:
         rest = x - self.centres[at]
         return [_distances(rest[:, a:b], w) for (a, b), w in zip(self.parts(), self.words)]
 
-    def visits(self, x: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The home list of each vector, and (rows, lists) of the others that may hold vectors within
-        ``radius``.  Of two lists, vectors of one visit the other, never both ways."""
+    def visits(self, x: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+        """The home list of each vector, and which other lists it looks into for vectors within
+        ``radius``."""
         away = _distances(x, self.centres)
         home = away.argmin(1)
-        near = away - away[np.arange(len(x)), home][:, None] <= 2 * (radius + ROUNDING) * self.apart[home]
-        other = np.arange(len(self.centres))[None, :]
-        goes = np.where((home[:, None] + other) % 2 == 0, home[:, None] < other, home[:, None] > other)
-        return home, *np.nonzero(near & goes)
+        near = away - away[np.arange(len(x)), home][:, None] <= (radius + ROUNDING) * self.apart[home]
+        near[np.arange(len(x)), home] = False
+        return home, near
 
 
 def _rows(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
-def _lists_of(index, radius: float) -> callable:
+def _lists_of(index: Broadcast, radius: float) -> Callable:
     """A row for the home of each vector and one for each list that it visits."""
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                home, row, at = index.value.visits(_rows(batch.column("vector")), radius)
+                home, near = index.value.visits(_rows(batch.column("vector")), radius)
+                row, at = np.nonzero(near)
                 row, at = np.concatenate([np.arange(len(home)), row]), np.concatenate([home, at])
-                guest = np.arange(len(row)) >= len(home)
-                yield pa.RecordBatch.from_arrays([batch.column("node").take(pa.array(row)), pa.array(at), pa.array(guest)], ["node", "list", "guest"])
+                yield pa.RecordBatch.from_arrays([batch.column("node").take(pa.array(row)), pa.array(home[row]), pa.array(at)], ["node", "home", "list"])
     return assign
 
 
 class _Block:
     """Vectors of one list that others are compared with, and the links found so far."""
 
-    def __init__(self, index: Index, at: int, nodes: np.ndarray, vectors: np.ndarray, copies: np.ndarray):
-        self.index, self.at, self.nodes, self.vectors, self.copies = index, at, nodes, vectors, copies
+    def __init__(self, index: Index, at: int, radius: float, nodes: np.ndarray, vectors: np.ndarray, copies: np.ndarray, home: np.ndarray):
+        self.index, self.at, self.radius, self.nodes, self.vectors, self.copies = index, at, radius, nodes, vectors, copies
+        self.visits = index.visits(vectors, radius)[1]
         self.codes, self.error = index.encode(vectors, np.full(len(vectors), at))
         self.links = np.zeros(len(nodes), np.int64)
         self.group = np.arange(len(nodes))      # the first row known to be connected with each
 
-    def compare(self, nodes: np.ndarray, vectors: np.ndarray, copies: np.ndarray, least: float, own: int | None = None):
+    def compare(self, nodes: np.ndarray, vectors: np.ndarray, copies: np.ndarray, home: np.ndarray, least: float, own: int | None = None):
         """Links of some vectors with the block: (nodes, their numbers of links) and the links that
         connect what is newly connected.  ``own`` is the place of the vectors if they are rows of
         the block, which then only meet the rows before them."""
         away = sum(table[:, code] for table, code in zip(self.index.tables(vectors, self.at), self.codes.T))
-        may = np.sqrt(away) <= math.sqrt(2 - 2 * least) + self.error + ROUNDING
+        may = np.sqrt(away) <= self.radius + self.error + ROUNDING
+        # Where both of a pair look into each other's list, only the list with the higher number counts.
+        may &= ~(self.visits[:, home].T & (home > self.at)[:, None])
         if own is not None:
             may &= np.arange(len(self.nodes)) < own + np.arange(len(nodes))[:, None]
         q, r = np.flatnonzero(may.any(1)), np.flatnonzero(may.any(0))
@@ -137,7 +141,7 @@ class _Block:
         return nodes[q], found, edges
 
 
-def _compare(index, least: float) -> callable:
+def _compare(index: Broadcast, least: float, radius: float) -> Callable:
     """Compare the guests of each block of a list with its members, which come first."""
     def rows(nodes: np.ndarray, links: np.ndarray, edges: list) -> pa.RecordBatch:
         a, b = (np.array(x, np.int64) for x in (zip(*edges) if edges else ([], [])))
@@ -152,14 +156,14 @@ def _compare(index, least: float) -> callable:
         def settle() -> Iterator[pa.RecordBatch]:
             """All members of a block are known: compare them with each other."""
             nonlocal block
-            block = _Block(index.value, key[0], *(np.concatenate(x) for x in zip(*members)))
+            block = _Block(index.value, key[0], radius, *(np.concatenate(x) for x in zip(*members)))
             for i in range(0, len(block.nodes), QUERIES):
                 part = slice(i, i + QUERIES)
-                yield rows(*block.compare(block.nodes[part], block.vectors[part], block.copies[part], least, i))
+                yield rows(*block.compare(block.nodes[part], block.vectors[part], block.copies[part], np.full(len(block.nodes[part]), key[0]), least, i))
 
         for batch in batches:
             at, number, guest = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("list", "block", "guest"))
-            data = [batch.column("node").to_numpy(), _rows(batch.column("vector")), batch.column("copies").to_numpy()]
+            data = [batch.column("node").to_numpy(), _rows(batch.column("vector")), batch.column("copies").to_numpy(), batch.column("home").to_numpy()]
             new = np.flatnonzero(np.r_[True, (at[1:] != at[:-1]) | (number[1:] != number[:-1]) | (guest[1:] != guest[:-1])]) if len(at) else []
             for i, j in zip(new, np.append(new[1:], len(at))):
                 if key != (at[i], number[i]):
@@ -188,16 +192,17 @@ def _links(nodes: DataFrame, least: float, folder: str) -> DataFrame:
     spark, n = nodes.sparkSession, nodes.count()
     sample = nodes.orderBy(F.xxhash64("node")).limit(SAMPLE).select("vector").toPandas()["vector"]
     index = spark.sparkContext.broadcast(Index(np.stack(sample), max(1, min(n // PER_LIST, MOST_LISTS))))
-    lists = nodes.mapInArrow(_lists_of(index, math.sqrt(2 - 2 * least)), "node long, list long, guest boolean")
+    radius = math.sqrt(2 - 2 * least)
+    lists = nodes.mapInArrow(_lists_of(index, radius), "node long, home long, list long").withColumn("guest", F.col("home") != F.col("list"))
     lists = materialize(lists, f"{folder}/lists")
     # A large list is cut into blocks.  Its members are guests of all blocks before their own.
     sizes = lists.filter("not guest").groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     lists = lists.join(F.broadcast(sizes), "list").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     last = F.when(F.col("guest"), F.col("blocks") - 1).otherwise(F.col("own"))
     lists = lists.withColumn("block", F.explode(F.sequence(F.lit(0), last))).withColumn("guest", F.col("guest") | (F.col("block") < F.col("own")))
-    rows = lists.select("node", "list", "block", "guest").join(nodes, "node")
+    rows = lists.select("node", "home", "list", "block", "guest").join(nodes, "node")
     rows = rows.repartition("list", "block").sortWithinPartitions("list", "block", "guest")
-    return rows.select("node", "list", "block", "guest", "vector", "copies").mapInArrow(_compare(index, least), "node long, links long, linked long")
+    return rows.mapInArrow(_compare(index, least, radius), "node long, links long, linked long")
 
 
 def link_vectors(vectors: DataFrame, column: str, least: float, folder: str) -> DataFrame:
