@@ -17,6 +17,7 @@ from .operators import readings as RD
 from .operators import shared_costs as SC
 from .plans import dashboard as DB
 from .plans import ingest as I
+from .plans import invoices as IV
 from .plans import month_close as MC
 from .plans.store import new_batch_id, open_store, quarantine_rejected, write_gateway_version
 from .runtime import materialize, new_work_dir
@@ -85,6 +86,17 @@ def monthly_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _billing(spark, tables_dir, shared=True).invoices()
 
 
+# Requests for single invoices: meter, year, month, and prices of the caller's own.
+INVOICE_REQUESTS = [(2, 2025, 10, {}), (3, 2026, 2, {"p6_price": 0.1, "capacity_fee": 5}), (3, 2025, 12, {"p1_price": 0}), (1, 2025, 12, {}),
+                    (-1, 2025, 12, {}), (2, 2025, 13, {})]
+
+
+def invoice_on_request(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices for single meters and months, or why there is none."""
+    t = Tables(spark, tables_dir)
+    return B.invoices_on_request(t.meter_readings, t.meters, t.tariff_prices, INVOICE_REQUESTS, TZ)
+
+
 def resolve_pricing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prices with the standing overrides: capacity fee 4.5 every month, P6 free in January 2026."""
     t = Tables(spark, tables_dir)
@@ -320,6 +332,29 @@ def sync_store(spark: SparkSession, tables_dir: str, store_dir: str | None = Non
     return I.sync_store(open_store(spark, t, "sync_store", store_dir), t.landed_files, t.run_payloads, t.meters, new_batch_id())
 
 
+def concurrent_imports(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The readings that one store gains when day files, posted runs and posted days are imported at
+    the same time."""
+    t = Tables(spark, tables_dir)
+    return I.import_together(open_store(spark, t, "concurrent_imports", store_dir), t.landed_files, t.run_payloads, t.meters, new_batch_id())[0]
+
+
+def renew_invoices(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Saved invoices that newly arrived readings change."""
+    t = Tables(spark, tables_dir)
+    return IV.renew_invoices(open_store(spark, t, "renew_invoices", store_dir), t.landed_files, t.run_payloads, t.meters, t.tariff_prices,
+                             BILLING_MONTHS, new_batch_id(), TZ)
+
+
+def reseed_from_folder(spark: SparkSession, tables_dir: str, files_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The readings stored after setting the installation up again from the files in ``files_dir``:
+    its fleet mappings make the meter register and its day files the readings."""
+    t = Tables(spark, tables_dir)
+    lines = L.read_lines(spark, files_dir, new_work_dir(spark, "folder"))
+    grid = CT.seed_topology(t.gateways, L.scan_meter_mapping(lines))
+    return I.reseed(open_store(spark, t, "reseed", store_dir), lines, grid, new_batch_id())
+
+
 def delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings per day and gateway in day files, posted bodies and the store, and the lost ones."""
     t = Tables(spark, tables_dir)
@@ -456,10 +491,6 @@ def decode_probe_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- writers and multi-step jobs
 
 SITE_METER_ID = 1
-SITE_CONTRACTED_KW = 60.0
-SITE_EXCESS_EUR_PER_KW = 1.4064
-SITE_CAPACITY_EUR = 250.0
-SITE_ADMIN_EUR = 40.0
 
 
 def write_daily_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -486,13 +517,10 @@ def dashboard_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_cost_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shared-cost invoices for the billing span, exported as CSV and read back."""
     t = Tables(spark, tables_dir)
-    b = _billing(spark, tables_dir, shared=True)
-    site = spark.createDataFrame([(y, m, SITE_CAPACITY_EUR, SITE_ADMIN_EUR) for y, m in BILLING_MONTHS],
-                                 "year int, month int, site_capacity_eur double, site_admin_eur double")
-    excess = SC.site_excess_charges(t.meter_readings, t.meters, SITE_METER_ID, SITE_CONTRACTED_KW, SITE_EXCESS_EUR_PER_KW,
-                                    BILLING_MONTHS, TZ)
-    inv = SC.shared_cost_invoices(b, site, excess)
-    out = f"{new_work_dir(spark, 'shared_cost_invoices')}/csv"
+    folder = new_work_dir(spark, "shared_cost_invoices")
+    lines = SC.site_cost_lines(t.meter_readings, t.meters, SITE_METER_ID, t.site_costs, BILLING_MONTHS, TZ)
+    inv = SC.shared_cost_invoices(_billing(spark, tables_dir, shared=True), lines, folder)
+    out = f"{folder}/csv"
     inv.write.mode("overwrite").option("header", True).csv(out)
     return spark.read.schema(inv.schema).option("header", True).csv(out)
 

@@ -11,13 +11,15 @@ values, and every rounding is half up at the point the invoice shows the figure.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timezone
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.decimals import KW, KWH, PRICE, dec, multiplier, round_to
 from ..functions.tariff import PERIODS, tariff_period
-from ..functions.timefn import DEFAULT_TZ, local_to_utc, to_local
+from ..functions.timefn import DEFAULT_TZ, local_to_utc, to_local, ts_literal
 from .chains import with_previous
 
 Month = tuple[int, int]
@@ -55,6 +57,13 @@ def month_bounds(year: Column, month: Column, tz: str = DEFAULT_TZ) -> tuple[Col
     return local_to_utc(start_local, tz), local_to_utc(end_local, tz)
 
 
+def months_span_utc(months: Sequence[Month], tz: str = DEFAULT_TZ) -> tuple[Column, Column]:
+    """The first month's start and the last one's end as literals, which a scan can be pruned by."""
+    ends = [min(months), (max(months)[0] + max(months)[1] // 12, max(months)[1] % 12 + 1)]
+    utc = [datetime(y, m, 1, tzinfo=ZoneInfo(tz)).astimezone(timezone.utc).replace(tzinfo=None) for y, m in ends]
+    return ts_literal(utc[0]), ts_literal(utc[1])
+
+
 def billable_meters(meters: DataFrame) -> DataFrame:
     """Meters that are billed: is_active true, whatever the status."""
     return meters.filter(F.col("is_active") == F.lit(True))
@@ -91,14 +100,37 @@ def _billed_readings(readings: DataFrame, meters: DataFrame, value: str, tz: str
     return r.withColumn("year", F.year("local_ts")).withColumn("month", F.month("local_ts"))
 
 
-def counter_steps(readings: DataFrame, meters: DataFrame, tz: str = DEFAULT_TZ, chunk: str = "day") -> DataFrame:
+def month_ends(readings: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """``meter_id, year, month`` and the ``first`` and ``last`` counter in that local month, each with
+    its time and ``ingest_seq``.  Ends of separate batches of readings add up: see ``join_ends``."""
+    r = readings.filter(F.col("meter_id").isNotNull() & dec("kwh_import", KWH).isNotNull())
+    local, at = to_local(F.col("ts_utc"), tz), F.struct("ts_utc", "ingest_seq", "kwh_import")
+    return r.groupBy("meter_id", F.year(local).alias("year"), F.month(local).alias("month")).agg(F.min(at).alias("first"), F.max(at).alias("last"))
+
+
+def join_ends(*parts: DataFrame) -> DataFrame:
+    """The month ends of all readings from those of their parts."""
+    every = parts[0]
+    for p in parts[1:]:
+        every = every.unionByName(p)
+    return every.groupBy(*CYCLE_KEY).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+
+def counter_steps(readings: DataFrame, meters: DataFrame, tz: str = DEFAULT_TZ, chunk: str = "day", before: DataFrame | None = None) -> DataFrame:
     """Billing energy of each reading: counter minus the previous counter of the same meter,
     times the multiplier, when the step is not negative.  NULL counters are bridged.  A
     meter's very first timestamp only sets the base: readings at it add nothing, and the
-    next reading is measured from the first reading's counter while in the same month."""
+    next reading is measured from the first reading's counter while in the same month.
+
+    ``before`` holds each meter's last reading (``meter_id, ts_utc, ingest_seq, kwh_import``)
+    before the given ones, which then need not reach back to its first."""
+    columns = ["meter_id", "ts_utc", "ingest_seq", "kwh_import"]
+    readings = readings.select(*columns, F.lit(False).alias("_before"))
+    if before is not None:
+        readings = readings.unionByName(before.select(*columns, F.lit(True).alias("_before")))
     r = _billed_readings(readings, meters, "kwh_import", tz).withColumn("kwh", dec("kwh_import", KWH))
     r = r.filter(F.col("kwh").isNotNull())
-    ch = with_previous(r, ["meter_id"], ["ts_utc", "ingest_seq"], ["kwh"], chunk=chunk, with_chain_head=True)
+    ch = with_previous(r, ["meter_id"], ["ts_utc", "ingest_seq"], ["kwh"], chunk=chunk, with_chain_head=True).filter(~F.col("_before"))
     first_month = F.trunc(to_local(F.col("head_ts_utc"), tz).cast("date"), "month") == F.trunc("local_date", "month")
     base = F.when((F.col("prev_ts_utc") == F.col("head_ts_utc")) & first_month, F.col("head_kwh")).otherwise(F.col("prev_kwh"))
     step = F.col("kwh") - base
@@ -121,17 +153,11 @@ def monthly_period_energy(daily: DataFrame) -> DataFrame:
     return daily.groupBy(*CYCLE_KEY).agg(*[F.sum(p.lower()).alias(p.lower()) for p in PERIODS])
 
 
-def month_baselines(readings: DataFrame, meters: DataFrame, cycles: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
-    """As-of counters per billing cycle: last reading before the month (any age), the
-    baseline (that, else the month's first) and the month's last reading.
-
-    Readings reduce to one row per meter and month first (first and last counter by
-    ``(ts_utc, ingest_seq)``); the unbounded look-back is a ``last(ignorenulls)`` over those
-    monthly rows, at most one per month and meter."""
-    r = _billed_readings(readings, meters, "kwh_import", tz).withColumn("kwh", dec("kwh_import", KWH))
-    r = r.filter(F.col("kwh").isNotNull())
-    order = F.struct("ts_utc", "ingest_seq")
-    agg = r.groupBy(*CYCLE_KEY).agg(F.min_by("kwh", order).alias("first_kwh"), F.max_by("kwh", order).alias("last_kwh"))
+def month_baselines(ends: DataFrame, cycles: DataFrame) -> DataFrame:
+    """As-of counters per billing cycle from the ``month_ends`` of all readings: last reading before
+    the month (any age), the baseline (that, else the month's first) and the month's last
+    reading.  The unbounded look-back runs over at most one row per month and meter."""
+    agg = ends.select(*CYCLE_KEY, dec("first.kwh_import", KWH).alias("first_kwh"), dec("last.kwh_import", KWH).alias("last_kwh"))
     spine = cycles.select(*CYCLE_KEY).withColumn("_cycle", F.lit(True))
     both = spine.join(agg, CYCLE_KEY, "full")
     w = Window.partitionBy("meter_id").orderBy("year", "month").rowsBetween(Window.unboundedPreceding, -1)
@@ -227,26 +253,30 @@ def resolve_pricing(pricing: DataFrame, months: Sequence[Month], overrides: dict
     return j.select("year", "month", *cols)
 
 
-def invoice_charges(cycles: DataFrame, monthly: DataFrame, prices: DataFrame) -> DataFrame:
-    """Money per cycle: each period's unrounded kWh times its price, rounded to cents, summed,
-    plus both monthly fees in full."""
-    j = cycles.select(*CYCLE_KEY).join(monthly, CYCLE_KEY, "left").join(F.broadcast(prices), ["year", "month"], "left")
+def charge(used: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Money for the kWh ``p1`` to ``p6`` at the prices and fees beside them: each period's unrounded
+    kWh times its price, rounded to cents, summed, plus both monthly fees in full."""
     costs = [
         # Narrow factors keep all decimals of their product, so it is rounded once.
         round_to(F.coalesce(F.col(p.lower()), F.lit(0)).cast("decimal(20,6)") * F.coalesce(F.col(f"{p.lower()}_price"), F.lit(0)).cast(PRICE), 2, "decimal(18,2)").alias(f"{p.lower()}_cost")
         for p in PERIODS
     ]
-    j = j.select(*CYCLE_KEY, *costs, F.coalesce("capacity_fee", F.lit(0)).alias("_cap"), F.coalesce("admin_fee", F.lit(0)).alias("_adm"))
+    j = used.select(*keys, *costs, F.coalesce("capacity_fee", F.lit(0)).alias("_cap"), F.coalesce("admin_fee", F.lit(0)).alias("_adm"))
     energy = sum((F.col(f"{p.lower()}_cost") for p in PERIODS[1:]), F.col("p1_cost"))
     j = j.withColumn("energy_cost_total", energy.cast("decimal(18,2)"))
     return j.select(
-        *CYCLE_KEY, *[f"{p.lower()}_cost" for p in PERIODS], "energy_cost_total",
+        *keys, *[f"{p.lower()}_cost" for p in PERIODS], "energy_cost_total",
         round_to(F.col("_cap"), 2, "decimal(18,2)").alias("capacity_fee"),
         round_to(F.col("_adm"), 2, "decimal(18,2)").alias("admin_fee"),
         round_to(F.col("energy_cost_total") + F.col("_cap") + F.col("_adm"), 2, "decimal(18,2)").alias("invoice_total"),
     )
 
 
+def invoice_charges(cycles: DataFrame, monthly: DataFrame, prices: DataFrame) -> DataFrame:
+    """Money per cycle at its month's prices."""
+    return charge(cycles.select(*CYCLE_KEY).join(monthly, CYCLE_KEY, "left").join(F.broadcast(prices), ["year", "month"], "left"), CYCLE_KEY)
+
+
 def rebill_corrections(readings: DataFrame, old: tuple[DataFrame, DataFrame], new: tuple[DataFrame, DataFrame], months: Sequence[Month],
                        tz: str = DEFAULT_TZ) -> DataFrame:
     """Invoices that differ between two pairs of (meters, prices), with the amount to charge or,
@@ -279,16 +309,29 @@ class Billing:
     """All monthly billing figures for a set of months, sharing one pass over the readings."""
 
     def __init__(self, readings: DataFrame, meters: DataFrame, pricing: DataFrame, months: Sequence[Month],
-                 tz: str = DEFAULT_TZ, overrides: dict | None = None, chunk: str = "day", work_dir: str | None = None):
+                 tz: str = DEFAULT_TZ, overrides: dict | None = None, chunk: str = "day", work_dir: str | None = None,
+                 ends: DataFrame | None = None):
         """With ``work_dir`` the two reductions of the readings (meter x day x period energy
         and the monthly as-of counters) are written there once and every figure reads them
-        back, so the readings are scanned once per reduction however many figures are asked."""
-        self.readings, self.meters, self.pricing, self.tz = readings, meters, pricing, tz
+        back, so the readings are scanned once per reduction however many figures are asked.
+
+        ``ends`` are the saved ``month_ends`` of all readings.  With them only readings of the
+        billed months are read; without them also everything before."""
         self.months = check_months(months)
+        first, end = months_span_utc(self.months, tz)
+        history = readings.filter(F.col("ts_utc") < end)
+        self.readings, self.meters, self.pricing, self.tz = history.filter(F.col("ts_utc") >= first), meters, pricing, tz
         self.overrides = overrides
         self.work_dir = work_dir
         self.cycles = billing_cycles(meters, self.months, tz)
-        self.steps = counter_steps(readings, meters, tz, chunk)
+        if ends is None:
+            self.ends = month_ends(history.join(billable_meters(meters).select(F.col("id").alias("meter_id")), "meter_id", "left_semi"), tz)
+            self.steps = counter_steps(history, meters, tz, chunk)
+        else:
+            self.ends = ends
+            earlier = F.make_date("year", "month", F.lit(1)) < F.make_date(*map(F.lit, (*min(self.months), 1)))
+            before = ends.filter(earlier).groupBy("meter_id").agg(F.max("last").alias("last")).select("meter_id", "last.*")
+            self.steps = counter_steps(self.readings, meters, tz, chunk, before)
         self.daily = daily_period_energy(self.steps)
         self._baselines: DataFrame | None = None
         if work_dir:
@@ -300,7 +343,7 @@ class Billing:
     def baselines(self) -> DataFrame:
         if self._baselines is not None:
             return self._baselines
-        return month_baselines(self.readings, self.meters, self.cycles, self.tz)
+        return month_baselines(self.ends, self.cycles)
 
     def energy_by_period(self) -> DataFrame:
         return energy_by_period(self.cycles, self.monthly)
@@ -347,3 +390,40 @@ class Billing:
             "current_month_end_reading_kwh", "total_energy_kwh", "total_energy_from_periods_kwh",
             "validation_gap_kwh", "energy_cost_total", "capacity_fee", "admin_fee", "invoice_total",
         )
+
+
+def invoices_on_request(readings: DataFrame, meters: DataFrame, pricing: DataFrame, requests: Sequence[tuple[int, int, int, dict]],
+                        tz: str = DEFAULT_TZ) -> DataFrame:
+    """One row for each request ``(meter_id, year, month, own prices)``, numbered from 1: the meter's
+    invoice for that month, or the ``error`` that stands in its way.  Own prices and fees, by
+    the names in ``AMOUNTS``, replace the saved ones for that request only.
+
+    Only readings of the meters asked for are read, up to the end of the last month asked for."""
+    spark = readings.sparkSession
+    asked = [(i, m, y, mo, *[None if own.get(a) is None else float(own[a]) for a in AMOUNTS]) for i, (m, y, mo, own) in enumerate(requests, 1)]
+    own = [f"own_{a}" for a in AMOUNTS]
+    asked = spark.createDataFrame(asked, "request int, meter_id bigint, year int, month int, " + ", ".join(f"{a} double" for a in own))
+    ids = sorted({r[0] for r in requests})
+    months = sorted({(r[1], r[2]) for r in requests if 1 <= r[2] <= 12}) or [(1970, 1)]
+    chosen = meters.filter(F.col("id").isin(ids))
+    b = Billing(readings.filter(F.col("meter_id").isin(ids)), chosen, pricing, months, tz)
+
+    wide = lambda long, value, suffix: long.groupBy(*CYCLE_KEY).pivot("period", PERIODS).agg(F.first(value)).select(
+        *CYCLE_KEY, *[F.col(p).alias(f"{p.lower()}_{suffix}") for p in PERIODS])
+    cells = [*[f"{p.lower()}_kwh" for p in PERIODS], "total_kwh"]
+    days = b.daily_breakdown().groupBy(*CYCLE_KEY).agg(F.sort_array(F.collect_list(F.struct("day", *cells))).alias("days"))
+    used = asked.join(b.monthly, CYCLE_KEY, "left").join(b.prices(), ["year", "month"], "left")
+    used = used.withColumns({a: F.coalesce(dec(f"own_{a}", PRICE), F.col(a)) for a in AMOUNTS})
+
+    known = chosen.select(F.col("id").alias("meter_id"), F.coalesce("is_active", F.lit(False)).alias("_active"))
+    error = (F.when(F.col("_active").isNull(), "Meter not found").when(~F.col("_active"), "Meter is inactive")
+             .when(~F.col("month").between(1, 12), "month must be between 1 and 12"))
+    readings_and_energy = ["previous_month_end_reading_kwh", "month_start_baseline_reading_kwh", "current_month_end_reading_kwh",
+                           "total_energy_kwh", "total_energy_from_periods_kwh"]
+    money = [*[f"{p.lower()}_cost" for p in PERIODS], "energy_cost_total", "capacity_fee", "admin_fee", "invoice_total"]
+    out = asked.drop(*own).join(known, "meter_id", "left").withColumn("error", error)
+    for more in (b.invoices().select(*CYCLE_KEY, *readings_and_energy), wide(b.energy_by_period(), "kwh", "kwh"), wide(b.max_power_by_period(), "max_kw", "max_kw"), days):
+        out = out.join(more, CYCLE_KEY, "left")
+    out = out.join(charge(used, ["request"]), "request", "left")
+    shown = [*readings_and_energy, *[f"{p.lower()}_{x}" for x in ("kwh", "max_kw") for p in PERIODS], *money, "days"]
+    return out.select("request", "meter_id", "year", "month", "error", *[F.when(F.col("error").isNull(), F.col(c)).alias(c) for c in shown])

@@ -14,6 +14,8 @@ results never change when the store grows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,28 +59,28 @@ def import_batch(store: Store, typed: DataFrame, meters: DataFrame, order: Seque
                  register: bool = True, by_serial: bool = False) -> DataFrame:
     """Outcomes (inserted, duplicate, skipped) of one typed batch, written under the store's
     ``outcomes`` table; inserted rows are appended to the store."""
-    batch = store.begin(batch)
-    typed = store.write_table("typed", typed, batch)
-    gws = store.gateways(before=batch)
-    if register:
-        gws = store.write_gateways(register_gateways(typed, gws).drop("is_new"), batch)
-    t = typed.join(gateway_ids(gws), ["host", "port"], "left")
-    if by_serial:
-        t = resolve_meter_by_serial(t.drop("gateway_id"), meters, gws).withColumnRenamed("resolved_meter_id", "meter_id")
-        t = t.drop("serial_meter_id", "address_meter_id", "via")
-    else:
-        addr = lowest_meter_by_address(meters).select("gateway_id", F.col("unit_id").alias("unit"), F.col("address_meter_id").alias("meter_id"))
-        t = t.join(addr, ["gateway_id", "unit"], "left")
-    reason = F.coalesce(F.col("reject_reason"), F.when(F.col("gateway_id").isNull(), F.lit("unknown_gateway")))
-    t = t.withColumn("reject_reason", reason)
-    first, last = typed.filter(F.col("reject_reason").isNull()).agg(F.min("ts_utc"), F.max("ts_utc")).first()
-    acc = first_wins(t.filter(F.col("reject_reason").isNull()), store.reading_keys(first, last, before=batch), order)
-    rej = t.filter(F.col("reject_reason").isNotNull()).withColumn("outcome", F.lit("skipped"))
-    out = store.write_table("outcomes", in_global_order(acc.unionByName(rej), order), batch)
-    rows = close_gaps(out).filter(F.col("outcome") == "inserted").crossJoin(F.broadcast(store.max_seq(before=batch)))
-    rows = rows.withColumn("ingest_seq", F.col("max_seq") + 1 + F.col("place")).withColumnRenamed("unit", "unit_id")
-    store.append_readings(rows, batch)
-    return out
+    with store.batch(batch) as batch:
+        typed = store.write_table("typed", typed, batch)
+        gws = store.gateways(before=batch)
+        if register:
+            gws = store.write_gateways(register_gateways(typed, gws).drop("is_new"), batch)
+        t = typed.join(gateway_ids(gws), ["host", "port"], "left")
+        if by_serial:
+            t = resolve_meter_by_serial(t.drop("gateway_id"), meters, gws).withColumnRenamed("resolved_meter_id", "meter_id")
+            t = t.drop("serial_meter_id", "address_meter_id", "via")
+        else:
+            addr = lowest_meter_by_address(meters).select("gateway_id", F.col("unit_id").alias("unit"), F.col("address_meter_id").alias("meter_id"))
+            t = t.join(addr, ["gateway_id", "unit"], "left")
+        reason = F.coalesce(F.col("reject_reason"), F.when(F.col("gateway_id").isNull(), F.lit("unknown_gateway")))
+        t = t.withColumn("reject_reason", reason)
+        first, last = typed.filter(F.col("reject_reason").isNull()).agg(F.min("ts_utc"), F.max("ts_utc")).first()
+        acc = first_wins(t.filter(F.col("reject_reason").isNull()), store.reading_keys(first, last, before=batch), order)
+        rej = t.filter(F.col("reject_reason").isNotNull()).withColumn("outcome", F.lit("skipped"))
+        out = store.write_table("outcomes", in_global_order(acc.unionByName(rej), order), batch)
+        rows = close_gaps(out).filter(F.col("outcome") == "inserted").crossJoin(F.broadcast(store.max_seq(before=batch)))
+        rows = rows.withColumn("ingest_seq", F.col("max_seq") + 1 + F.col("place")).withColumnRenamed("unit", "unit_id")
+        store.append_readings(rows, batch)
+        return out
 
 
 def _counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -100,19 +102,19 @@ def import_day_files(store: Store, lines: DataFrame, meters: DataFrame, batch: s
 
 
 def csv_day_import(store: Store, lines: DataFrame, meters: DataFrame, batch: str) -> DataFrame:
-    batch = store.begin(batch)
-    out = import_day_files(store, lines, meters, batch)
-    return store.write_table("import_ledger", per_file_counts(out, readings_files(lines)), batch)
+    with store.batch(batch) as batch:
+        out = import_day_files(store, lines, meters, batch)
+        return store.write_table("import_ledger", per_file_counts(out, readings_files(lines)), batch)
 
 
 def reconcile_day(store: Store, lines: DataFrame, meters: DataFrame, batch: str) -> DataFrame:
     """Whole UTC days replayed from the day files; only readings the store lacks are added."""
-    batch = store.begin(batch)
-    out = import_day_files(store, lines, meters, batch).filter(F.col("outcome") != "skipped")
-    per_day = out.groupBy(F.col("ts_utc").cast("date").alias("day")).agg(
-        F.count("*").alias("rows_seen"), F.count_if(F.col("outcome") == "inserted").alias("inserted"),
-        F.count_if(F.col("outcome") == "duplicate").alias("duplicates"))
-    return store.write_table("replay_ledger", per_day, batch)
+    with store.batch(batch) as batch:
+        out = import_day_files(store, lines, meters, batch).filter(F.col("outcome") != "skipped")
+        per_day = out.groupBy(F.col("ts_utc").cast("date").alias("day")).agg(
+            F.count("*").alias("rows_seen"), F.count_if(F.col("outcome") == "inserted").alias("inserted"),
+            F.count_if(F.col("outcome") == "duplicate").alias("duplicates"))
+        return store.write_table("replay_ledger", per_day, batch)
 
 
 def append_readings(store: Store, lines: DataFrame, meters: DataFrame, batch: str) -> DataFrame:
@@ -126,39 +128,39 @@ def import_runs(store: Store, payloads: DataFrame, meters: DataFrame, batch: str
     """Run bodies: per-body outcome counts and ledger decisions; quarantine of bad bodies.
     ``with_days`` imports whole-day bodies too, each in its turn among the run bodies.
     Returns (per-body results, new ledger rows)."""
-    batch = store.begin(batch)
-    parsed = parse_bodies(payloads)
-    store.write_table("quarantine", quarantine(parsed), batch)
-    items = scan_run_payloads(payloads)
-    typed = normalize_run_items(items.filter(F.col("endpoint") == RUN)).withColumn("body", F.lit("run"))
-    if with_days:
-        # Readings of whole-day bodies find their meter by address, as run readings without a serial do.
-        days = normalize_bulk_items(items.filter(F.col("endpoint") == BULK)).withColumn("serial", F.lit(None).cast("string"))
-        typed = typed.unionByName(days.withColumn("body", F.lit("bulk")))
-    out = import_batch(store, typed, meters, ["payload_id", "item_index"], batch, register=True, by_serial=True)
-    counts = out.groupBy("payload_id").agg(
-        F.count_if(F.col("outcome") == "inserted").alias("inserted"),
-        F.count_if(F.col("outcome") == "duplicate").alias("duplicates"),
-        F.count_if(F.col("outcome") == "skipped").alias("skipped"))
-    heads = run_headers(parsed).join(counts, "payload_id", "left").fillna(0, ["inserted", "duplicates", "skipped"])
-    known = store.runs(before=batch)
-    w = Window.partitionBy("source", "run_start_utc").orderBy("payload_id")
-    heads = heads.withColumn("_first_body", F.row_number().over(w) == 1)
-    held = known.select(F.col("source").alias("_hs"), F.col("run_start_utc").alias("_hr")).distinct()
-    cond = heads["source"].eqNullSafe(held["_hs"]) & heads["run_start_utc"].eqNullSafe(held["_hr"])
-    heads = heads.join(held.withColumn("_held", F.lit(True)), cond, "left").drop("_hs", "_hr")
-    heads = heads.withColumn("ledger_written", F.col("_first_body") & F.col("_held").isNull()).drop("_first_body", "_held")
-    heads = store.write_table("run_results", heads, batch)
-    top = known.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max"))
-    new = heads.filter(F.col("ledger_written")).crossJoin(F.broadcast(top))
-    new = number_in_order(new, F.lit(0), "payload_id", ["payload_id"], F.col("_max") + 1, "id").drop("_max")
-    ledger = new.select(
-        "id", "run_start_utc", "run_end_utc", "exit_code", "source", "csv_file", "log_file",
-        F.col("gateway_failures").alias("gateway_failures_json"), "readings_count",
-        F.col("inserted").cast("bigint").alias("inserted_count"), F.col("duplicates").cast("bigint").alias("duplicate_count"),
-        "log_text", "payload_id")
-    store.append_runs(ledger, batch)
-    return heads, store.spark.read.parquet(f"{store.root}/collector_runs/batch={batch}")
+    with store.batch(batch) as batch:
+        parsed = parse_bodies(payloads)
+        store.write_table("quarantine", quarantine(parsed), batch)
+        items = scan_run_payloads(payloads)
+        typed = normalize_run_items(items.filter(F.col("endpoint") == RUN)).withColumn("body", F.lit("run"))
+        if with_days:
+            # Readings of whole-day bodies find their meter by address, as run readings without a serial do.
+            days = normalize_bulk_items(items.filter(F.col("endpoint") == BULK)).withColumn("serial", F.lit(None).cast("string"))
+            typed = typed.unionByName(days.withColumn("body", F.lit("bulk")))
+        out = import_batch(store, typed, meters, ["payload_id", "item_index"], batch, register=True, by_serial=True)
+        counts = out.groupBy("payload_id").agg(
+            F.count_if(F.col("outcome") == "inserted").alias("inserted"),
+            F.count_if(F.col("outcome") == "duplicate").alias("duplicates"),
+            F.count_if(F.col("outcome") == "skipped").alias("skipped"))
+        heads = run_headers(parsed).join(counts, "payload_id", "left").fillna(0, ["inserted", "duplicates", "skipped"])
+        known = store.runs(before=batch)
+        w = Window.partitionBy("source", "run_start_utc").orderBy("payload_id")
+        heads = heads.withColumn("_first_body", F.row_number().over(w) == 1)
+        held = known.select(F.col("source").alias("_hs"), F.col("run_start_utc").alias("_hr")).distinct()
+        cond = heads["source"].eqNullSafe(held["_hs"]) & heads["run_start_utc"].eqNullSafe(held["_hr"])
+        heads = heads.join(held.withColumn("_held", F.lit(True)), cond, "left").drop("_hs", "_hr")
+        heads = heads.withColumn("ledger_written", F.col("_first_body") & F.col("_held").isNull()).drop("_first_body", "_held")
+        heads = store.write_table("run_results", heads, batch)
+        top = known.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max"))
+        new = heads.filter(F.col("ledger_written")).crossJoin(F.broadcast(top))
+        new = number_in_order(new, F.lit(0), "payload_id", ["payload_id"], F.col("_max") + 1, "id").drop("_max")
+        ledger = new.select(
+            "id", "run_start_utc", "run_end_utc", "exit_code", "source", "csv_file", "log_file",
+            F.col("gateway_failures").alias("gateway_failures_json"), "readings_count",
+            F.col("inserted").cast("bigint").alias("inserted_count"), F.col("duplicates").cast("bigint").alias("duplicate_count"),
+            "log_text", "payload_id")
+        store.append_runs(ledger, batch)
+        return heads, store.spark.read.parquet(f"{store.root}/collector_runs/batch={batch}")
 
 
 def run_payload_ingest(store: Store, payloads: DataFrame, meters: DataFrame, batch: str) -> DataFrame:
@@ -178,16 +180,16 @@ def run_ledger(store: Store, payloads: DataFrame, meters: DataFrame, runs: DataF
 
 # ------------------------------------------------------------------ whole-day bodies (bulk profile)
 def bulk_day_replay(store: Store, payloads: DataFrame, meters: DataFrame, batch: str) -> DataFrame:
-    batch = store.begin(batch)
-    items = scan_run_payloads(payloads).filter(F.col("endpoint") == BULK)
-    typed = normalize_bulk_items(items)
-    out = import_batch(store, typed, meters, ["payload_id", "item_index"], batch, register=True)
-    counts = out.groupBy("payload_id").agg(F.count_if(F.col("outcome") == "inserted").alias("inserted"),
-                                           F.count_if(F.col("outcome") == "duplicate").alias("ignored_duplicates"))
-    heads = bulk_headers(parse_bodies(payloads)).join(counts, "payload_id", "left")
-    res = heads.select("payload_id", "date_local", "rows_seen", F.coalesce("inserted", F.lit(0)).cast("bigint").alias("inserted"),
-                       F.coalesce("ignored_duplicates", F.lit(0)).cast("bigint").alias("ignored_duplicates"))
-    return store.write_table("bulk_results", res, batch)
+    with store.batch(batch) as batch:
+        items = scan_run_payloads(payloads).filter(F.col("endpoint") == BULK)
+        typed = normalize_bulk_items(items)
+        out = import_batch(store, typed, meters, ["payload_id", "item_index"], batch, register=True)
+        counts = out.groupBy("payload_id").agg(F.count_if(F.col("outcome") == "inserted").alias("inserted"),
+                                               F.count_if(F.col("outcome") == "duplicate").alias("ignored_duplicates"))
+        heads = bulk_headers(parse_bodies(payloads)).join(counts, "payload_id", "left")
+        res = heads.select("payload_id", "date_local", "rows_seen", F.coalesce("inserted", F.lit(0)).cast("bigint").alias("inserted"),
+                           F.coalesce("ignored_duplicates", F.lit(0)).cast("bigint").alias("ignored_duplicates"))
+        return store.write_table("bulk_results", res, batch)
 
 
 # ------------------------------------------------------------------ backfill exports
@@ -198,9 +200,9 @@ def import_backfill(store: Store, lines: DataFrame, meters: DataFrame, batch: st
 
 
 def backfill_import(store: Store, lines: DataFrame, meters: DataFrame, batch: str) -> DataFrame:
-    batch = store.begin(batch)
-    out = import_backfill(store, lines, meters, batch)
-    return store.write_table("import_ledger", per_file_counts(out, backfill_files(lines)), batch)
+    with store.batch(batch) as batch:
+        out = import_backfill(store, lines, meters, batch)
+        return store.write_table("import_ledger", per_file_counts(out, backfill_files(lines)), batch)
 
 
 # ------------------------------------------------------------------ every source into one store
@@ -208,16 +210,58 @@ def sync_store(store: Store, lines: DataFrame, payloads: DataFrame, meters: Data
     """Bring the store up to date: backfill exports, then posted bodies, then day files, each
     by its own profile and after everything stored before it.  Returns the readings gained with
     their ``source``; a second run over the same sources gains none."""
-    backfill = import_backfill(store, lines, meters, store.begin(f"{batch}-backfill"))
-    posted = store.begin(f"{batch}-posted")
-    import_runs(store, payloads, meters, posted, with_days=True)
-    bodies = store.written_table("outcomes", posted)
-    files = import_day_files(store, lines, meters, store.begin(f"{batch}-files"))
+    with store.batch(f"{batch}-backfill") as first:
+        backfill = import_backfill(store, lines, meters, first)
+    with store.batch(f"{batch}-posted") as second:
+        import_runs(store, payloads, meters, second, with_days=True)
+        bodies = store.written_table("outcomes", second)
+    with store.batch(f"{batch}-files") as third:
+        files = import_day_files(store, lines, meters, third)
     gained = [backfill.withColumn("source", F.lit("backfill")), bodies.withColumnRenamed("body", "source"), files.withColumn("source", F.lit("csv"))]
     gateway = F.concat_ws(":", "host", F.col("port").cast("string")).alias("gateway")
     kept = [g.filter(F.col("outcome") == "inserted").select("source", "ts_utc", gateway, "unit", "meter_id", "power_kw", "kwh_import", "ok") for g in gained]
     return kept[0].unionByName(kept[1]).unionByName(kept[2])
 
 
+def import_together(store: Store, lines: DataFrame, payloads: DataFrame, meters: DataFrame, batch: str, attempts: int = 3) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Start the import of day files, of posted runs and of posted whole days at the same time.  One
+    that dies is started again, up to ``attempts`` times in all.  Returns the readings gained, as
+    stored and with the ``source`` that brought them, and what each import reports."""
+    work = {"csv": lambda name: csv_day_import(store, lines, meters, name), "run": lambda name: run_payload_ingest(store, payloads, meters, name),
+            "bulk": lambda name: bulk_day_replay(store, payloads, meters, name)}
+
+    def until_done(source: str) -> DataFrame:
+        for left in reversed(range(attempts)):
+            try:
+                return work[source](f"{batch}-{source}")
+            except Exception:
+                if not left:
+                    raise
+
+    with ThreadPoolExecutor(len(work)) as threads:
+        reports = dict(zip(work, threads.map(until_done, work)))
+    address = F.concat_ws(":", "host", F.col("port").cast("string")).alias("gateway")
+    gateways = store.gateways().select(F.col("id").alias("gateway_id"), address)
+    gained = reduce(DataFrame.unionByName, (store.gained(store.finished(f"{batch}-{source}")).withColumn("source", F.lit(source)) for source in work))
+    gained = gained.join(gateways, "gateway_id", "left").withColumnRenamed("unit_id", "unit")
+    return gained.select("ingest_seq", "source", "ts_utc", "gateway", "unit", "meter_id", "power_kw", "kwh_import", "ok"), reports
+
+
+# ------------------------------------------------------------------ a store set up again
+def reseed(store: Store, lines: DataFrame, grid: DataFrame, batch: str) -> DataFrame:
+    """Clear the stored readings, make ``grid`` (addresses without ids) the meter register and import
+    the day files afresh, all or nothing.  Returns the readings then stored, with the slot of the
+    meter at their address."""
+    with store.batch(batch) as batch:
+        numbered = grid.withColumn("id", F.row_number().over(Window.orderBy("gateway_id", "unit_id")).cast("bigint"))
+        meters = store.write_table("meters", numbered, batch)
+        store.clear_readings(batch)
+        csv_day_import(store, lines, meters, batch)
+    address = F.concat_ws(":", "host", F.col("port").cast("string")).alias("gateway")
+    rows = store.gained(batch).join(store.gateways().select(F.col("id").alias("gateway_id"), address), "gateway_id", "left")
+    rows = rows.join(meters.select(F.col("id").alias("meter_id"), "slot_code"), "meter_id", "left").withColumnRenamed("unit_id", "unit")
+    return rows.select("ts_utc", "gateway", "unit", "slot_code", "volt_v", "current_a", "power_kw", "freq_hz", "pf", "kwh_import", "ok", "error")
+
+
 __all__ = ["first_wins", "import_batch", "csv_day_import", "reconcile_day", "append_readings", "run_payload_ingest",
-           "run_ledger", "bulk_day_replay", "backfill_import", "sync_store"]
+           "run_ledger", "bulk_day_replay", "backfill_import", "sync_store", "import_together", "reseed"]

@@ -1,4 +1,5 @@
-"""Readers of the landing zone, held as a table of text lines ``(file_name, line_no, line)``.
+"""Readers of the landing zone, held as a table of text lines ``(file_name, line_no, line)``,
+which ``read_lines`` makes from a folder of files.
 
 Every reader binds a file's fields by that file's own header line, because the collector
 writes the header once per day and its layout can change mid-file.  The header table has one
@@ -7,11 +8,12 @@ row per file and meets the lines in a join on file_name.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.parsing import MAPPING_FALSE, MAPPING_TRUE, base_name, blank_to_null, lenient_double, lenient_int
 from ..operators.ordering import fill_from_neighbours
+from ..runtime import materialize
 
 # The collector's day-file columns, in file order, for its three layouts.
 LAYOUT_13 = ["timestamp_utc", "gateway", "unit", "device_uid", "serial", "volt_v", "current_a", "power_kw",
@@ -30,6 +32,26 @@ MAPPING_KEYED = ["id", "match_key", "slot_code", "description", "status"]
 CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'   # commas outside double quotes
 
 
+def read_lines(spark: SparkSession, folder: str, work_dir: str) -> DataFrame:
+    """The lines of all text files below ``folder``: ``file_name`` (its path from there),
+    ``line_no`` from 1 and ``line``.
+
+    Large files are read by several tasks.  Their lines are written under ``work_dir`` with their
+    place in the part that a task read; counts of the parts before make line numbers of them."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    root = str(root.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(root).toUri().getPath()).rstrip("/") + "/"
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    text = spark.read.option("recursiveFileLookup", True).text(folder)
+    rows = text.select(F.substring_index(path, root, -1).alias("file_name"), F.col("_metadata.file_block_start").alias("part"),
+                       F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
+    rows = materialize(rows, f"{work_dir}/lines")
+    parts = rows.groupBy("file_name", "part").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("file_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    parts = parts.select("file_name", "part", "first", F.coalesce(before, F.lit(0)).alias("before"))
+    number = F.col("before") + F.col("place") - F.col("first") + 1
+    return rows.join(parts, ["file_name", "part"]).select("file_name", number.cast("int").alias("line_no"), "line")
+
+
 def split_csv(line: Column) -> Column:
     """One CSV line -> its fields (comma separated, double-quote quoting).  Lines without a
     quote take a plain split; only quoted lines pay for the quote-aware pattern."""

@@ -77,7 +77,7 @@ def _first_non_empty(m, keys):
 
 def scan_run_payloads(payloads: DataFrame) -> DataFrame:
     """One raw row per array element of every valid body (readings[] of run bodies, rows[]
-    of bulk bodies), with its 0-based item_index."""
+    of bulk bodies), with its 0-based item_index.  Only runs may name the power ``pow_kw``."""
     p = parse_bodies(payloads).filter(F.col("valid") & F.col("endpoint").isin(RUN, BULK))
     items = F.when(F.col("endpoint") == RUN, F.col("b.readings")).otherwise(F.col("b.rows"))
     e = p.select("payload_id", "endpoint", F.posexplode(items).alias("item_index", "m"))
@@ -87,7 +87,8 @@ def scan_run_payloads(payloads: DataFrame) -> DataFrame:
         m["timestamp_utc"].alias("timestamp_utc"), m["gateway"].alias("gateway"),
         F.coalesce(m["unit"], m["unit_id"]).alias("unit"),
         _first_non_empty(m, SERIAL_KEYS).alias("serial"), m["ok"].alias("ok"),
-        *[(F.coalesce(m[c], m["pow_kw"]) if c == "power_kw" else m[c]).alias(c) for c in MEASURES], m["error"].alias("error"),
+        *[(F.coalesce(m[c], F.when(F.col("endpoint") == RUN, m["pow_kw"])) if c == "power_kw" else m[c]).alias(c) for c in MEASURES],
+        m["error"].alias("error"),
     )
 
 

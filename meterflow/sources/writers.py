@@ -48,7 +48,7 @@ def write_daily_readings(readings: DataFrame, gateways: DataFrame, meters: DataF
         .csv(out_dir)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in DAY_FILE_COLUMNS])
     back = readings.sparkSession.read.schema(schema).option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False) \
-        .option("ignoreTrailingWhiteSpace", False).csv(out_dir)
+        .option("ignoreTrailingWhiteSpace", False).option("multiLine", True).csv(out_dir)      # an error text may hold line breaks
     back = back.select(F.to_date(F.regexp_extract(F.input_file_name(), r"day=(\d{4}-\d{2}-\d{2})", 1)).alias("day"),
                        *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in DAY_FILE_COLUMNS])
     return back

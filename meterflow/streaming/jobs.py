@@ -52,7 +52,9 @@ def stream_run_ingest(spark: SparkSession, payloads_path: str, store: Store, met
     src = _source(spark, payloads_path, like, max_files).filter(F.col("endpoint") == RUN)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        I.import_runs(store, df, meters, stream_batch_id(batch_id, checkpoint))
+        name = stream_batch_id(batch_id, checkpoint)
+        if not store.finished(name):      # a restarted stream hands over its last batch again
+            I.import_runs(store, df, meters, name)
 
     _run(src.writeStream.foreachBatch(batch), checkpoint, available_now)
     return store.written_by_stream("run_results", checkpoint, RUN_RESULTS).drop("batch")
@@ -67,13 +69,16 @@ def stream_landed_import(spark: SparkSession, lines_path: str, store: Store, met
     src = _source(spark, lines_path, like, max_files)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        b = store.begin(stream_batch_id(batch_id, checkpoint))
-        heads_now = df.filter(F.col("line_no") == 1)
-        store.write_table("headers", heads_now, b)
-        known = store._appended("headers", b)
-        heads = heads_now if known is None else heads_now.unionByName(known.drop("batch"))
-        data = df.filter(F.col("line_no") > 1)
-        I.import_day_files(store, data.unionByName(heads.dropDuplicates(["file_name"])), meters, b)
+        name = stream_batch_id(batch_id, checkpoint)
+        if store.finished(name):
+            return
+        with store.batch(name) as b:
+            heads_now = df.filter(F.col("line_no") == 1)
+            store.write_table("headers", heads_now, b)
+            known = store._appended("headers", b)
+            heads = heads_now if known is None else heads_now.unionByName(known.drop("batch"))
+            data = df.filter(F.col("line_no") > 1)
+            I.import_day_files(store, data.unionByName(heads.dropDuplicates(["file_name"])), meters, b)
 
     _run(src.writeStream.foreachBatch(batch), checkpoint, available_now)
     outcomes = store.written_by_stream("outcomes", checkpoint, "file_name string, outcome string")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = [
     "gateways", "meters", "meter_readings", "landed_files", "run_payloads", "collector_runs",
-    "register_map", "register_captures", "probe_frames", "meter_changes", "tariff_prices", "price_changes",
+    "register_map", "register_captures", "probe_frames", "meter_changes", "tariff_prices", "price_changes", "site_costs",
 ]
 
 

@@ -4,6 +4,7 @@ from decimal import Decimal
 
 from builders import meters, prices, readings
 from meterflow.operators import billing as B
+from meterflow.runtime import new_work_dir
 
 
 def _bill(spark, rows, mult=1.0, months=((2024, 1),), price_rows=None):
@@ -108,10 +109,17 @@ def test_shared_costs_add_up_to_the_cent(spark):
                          (5, "2024-01-09 08:30:00", 1, 3, 9, 0.0), (6, "2024-01-09 09:30:00", 1, 3, 9, 0.0)])
     m = meters(spark, [(7, 1, 1, "A", 1.0), (8, 1, 2, "B", 1.0), (9, 1, 3, "C", 1.0)])
     p = prices(spark, [(1, 2024, 1, 0.30, 0.25, 0.20, 0.15, 0.12, 0.10, 5.0, 2.0)])
-    b = B.Billing(r, m, p, [(2024, 1)], "Europe/Madrid")
-    site = spark.createDataFrame([(2024, 1, 100.0, 10.0)], "year int, month int, site_capacity_eur double, site_admin_eur double")
-    excess = spark.createDataFrame([(2024, 1, "P1", Decimal("10.00"))], "year int, month int, period string, excess_eur decimal(18,2)")
-    rows = {x["meter_id"]: x for x in SC.shared_cost_invoices(b, site, excess).collect()}
+    b = B.Billing(r, m, p, [(2024, 1), (2024, 2)], "Europe/Madrid")
+    # The site's own meter draws 15 kW in P1 in January, where 10 kW are contracted, and 50 kW on Sunday.
+    site = readings(spark, [(7, "2024-01-09 09:15:00", 2, 1, 1, None, 15.0), (8, "2024-01-07 09:15:00", 2, 1, 1, None, 50.0), (9, "2024-02-06 09:15:00", 2, 1, 1, None, 90.0)])
+    costs = spark.createDataFrame([(2024, 1, *[10.0] * 5, 60.0, *[2.0] * 6, 100.0, 10.0)], "year int, month int, " + ", ".join(
+        f"p{i}_{c} double" for c in ("contracted_kw", "excess_price") for i in range(1, 7)) + ", capacity_cost double, admin_cost double")
+    lines = SC.site_cost_lines(site, meters(spark, [(1, 2, 1, None, 1.0, False)]), 1, costs, [(2024, 1), (2024, 2)], "Europe/Madrid")
+    assert {x["line"]: float(x["total"]) for x in lines.collect()} == {**{f"P{i}": 0.0 for i in range(2, 7)}, "P1": 10.0, "capacity": 100.0, "admin": 10.0}
+    billed = SC.shared_cost_invoices(b, lines, new_work_dir(spark, "test-shares")).collect()
+    without = [x for x in billed if x["month"] == 2]      # a month whose costs are not known
+    assert len(without) == 3 and all(not x["site_costs_known"] and x["total_eur"] == x["energy_eur"] for x in without)
+    rows = {x["meter_id"]: x for x in billed if x["month"] == 1}
     assert sum(x["capacity_eur"] for x in rows.values()) == Decimal("100.00")
     assert sorted(x["capacity_eur"] for x in rows.values()) == [Decimal("33.33"), Decimal("33.33"), Decimal("33.34")]
     assert sum(x["admin_eur"] for x in rows.values()) == Decimal("10.00")

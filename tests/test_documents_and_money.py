@@ -1,7 +1,11 @@
 """Worked examples of charges, energy over a month's edge, documents and shared stores."""
 
 import datetime as dt
+import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
 from decimal import Decimal
 
 import pytest
@@ -31,12 +35,51 @@ def test_a_repeated_first_reading_sets_the_base_only_in_its_month(spark):
     assert [(r["month"], float(r["energy"])) for r in steps if r["month"] == 2] == [(2, 3.0)]
 
 
+def _store(spark, patience=300.0):
+    return Store(spark, None, None, None, f"{spark.conf.get('spark.checkpoint.dir')}/{uuid.uuid4().hex}", patience)
+
+
 def test_batches_of_all_writers_share_one_order(spark):
-    store = Store(spark, None, None, None, f"{spark.conf.get('spark.checkpoint.dir')}/{uuid.uuid4().hex}")
-    names = [stream_batch_id(0, "one"), new_batch_id(), stream_batch_id(0, "two"), new_batch_id()]
-    ids = [store.begin(n) for n in names]
-    assert ids == sorted(set(ids))
-    assert store.begin(names[1]) == ids[1] and store.begin(ids[1]) == ids[1]
+    store, ids = _store(spark), []
+    for name in (stream_batch_id(0, "one"), "again", stream_batch_id(0, "two"), "again"):
+        with store.batch(name) as batch:
+            ids.append(batch)
+            with store.batch(batch) as same:
+                assert same == batch and store.finished(name) != batch
+        assert store.finished(stream_batch_id(0, "one")) == ids[0]
+    assert [x[:12] for x in ids] == [f"{i:012d}" for i in range(1, 5)]
+
+
+def test_one_batch_runs_at_a_time(spark):
+    store, inside, seen = _store(spark), [], []
+
+    def write(name):
+        with store.batch(name) as batch:
+            inside.append(name)
+            seen.append(len(inside))
+            time.sleep(0.1)
+            inside.remove(name)
+        return batch
+
+    with ThreadPoolExecutor(6) as threads:
+        assert len(set(threads.map(write, "abcdef"))) == 6
+    assert seen == [1] * 6
+
+
+def test_a_dead_batch_does_not_count(spark):
+    store = _store(spark, patience=1)
+    with pytest.raises(ValueError):
+        with store.batch("fails") as batch:
+            store.write_table("t", spark.range(3), batch)
+            raise ValueError
+    silent = store._begin("falls silent")      # as if its process had been killed
+    store.write_table("t", spark.range(3), silent)
+    with store.batch("next") as batch:
+        store.write_table("t", spark.range(2), batch)
+    assert batch > silent and store._appended("t", None).count() == 2
+    with pytest.raises(RuntimeError):
+        with store.batch("late") as batch:
+            store.files.rename(f"batches/running/{batch[:12]}", f"batches/dead/{batch[:12]}-silent")
 
 
 def test_files_without_data_are_counted(spark):
@@ -47,18 +90,19 @@ def test_files_without_data_are_counted(spark):
 
 def test_posted_power_may_have_its_short_name(spark):
     body = '{"readings": [{"gateway": "g:1", "unit": 1, "pow_kw": 1.5}, {"power_kw": 2}]}'      # made up
-    rows = scan_run_payloads(spark.createDataFrame([(1, "/api/ingest/run", None, body)], "payload_id long, endpoint string, received_utc timestamp, body string"))
-    assert [r["power_kw"] for r in rows.orderBy("item_index").collect()] == ["1.5", "2"]
+    posted = [(1, "/api/ingest/run", None, body), (2, "/api/ingest/bulk_day", None, body.replace("readings", "rows"))]
+    rows = scan_run_payloads(spark.createDataFrame(posted, "payload_id long, endpoint string, received_utc timestamp, body string"))
+    assert [r["power_kw"] for r in rows.orderBy("payload_id", "item_index").collect()] == ["1.5", "2", None, "2"]      # only in runs
 
 
-def test_day_files_keep_quotes(spark):
-    text = 'said "no", then, left'
+@pytest.mark.parametrize("text", ['said "no", then, left', "two\nlines, \r\n and \"more\"\n"])      # made up
+def test_day_files_keep_any_error_text(spark, text):
     reading = spark.sql("select 1L ingest_seq, timestamp_ntz'2026-01-01 10:00' ts_utc, 1L gateway_id, 1 unit_id, 1L meter_id, 1D volt_v, 1D current_a, 1D power_kw, "
                         "1D freq_hz, 1D pf, 1D kwh_import, false ok, :t error", args={"t": text})
     gateways, meters = spark.sql("select 1L id, 'h' host, 502 port"), spark.sql("select 1L id, '' device_id, '7' device_uid")
     out = f"{spark.conf.get('spark.checkpoint.dir')}/{uuid.uuid4().hex}"
     assert writers.write_daily_readings(reading, gateways, meters, out).first()["error"] == text
-    assert '"said ""no"", then, left"' in "\n".join(r[0] for r in spark.read.text(out).select("value").collect())
+    assert '"' + text.replace('"', '""') + '"' in spark.read.text(out, wholetext=True).first()["value"]
 
 
 @pytest.fixture

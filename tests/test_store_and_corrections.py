@@ -40,7 +40,7 @@ def test_all_sources_feed_one_store_and_the_first_copy_wins(spark):
     m = meters(spark, [(7, 1, 1, "A", 1.0)])
     got = ingest.sync_store(store, lines, payloads, m, new_batch_id()).orderBy("ts_utc").collect()
     assert [(r["source"], r["kwh_import"], r["meter_id"]) for r in got] == [("bulk", 10.0, 7), ("run", 12.0, 7), ("bulk", 14.0, 7), ("csv", 15.0, 7)]
-    assert [r["power_kw"] for r in got] == [0.5, 0.5, 0.5, None]
+    assert [r["power_kw"] for r in got] == [None, 0.5, None, None]
     assert ingest.sync_store(store, lines, payloads, m, new_batch_id()).count() == 0
     stored = store.readings().orderBy("ts_utc").collect()
     assert len({r["ingest_seq"] for r in stored}) == len(stored) == 5 and min(r["ingest_seq"] for r in stored) == 5
