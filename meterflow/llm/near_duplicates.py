@@ -5,9 +5,9 @@ Fingerprints that differ in at most ``max_bits`` bits are linked, and linked doc
 group.  Pairs are found by the pigeonring principle.  With the bits cut into ``max_bits + 1``
 segments in a ring, the differences of any close pair are so spread that from some segment on
 every chain of l segments has at most l * max_bits / (max_bits + 1) of them: none in the first,
-at most one in the first two, and so on.  So one segment is equal and so is half of the next,
-which gives exact keys to bring pairs together; the longer chains then prune before all bits
-are compared.
+at most one in the first two, and so on.  So one segment is equal, and so are some halves of the
+next two, which gives exact keys to bring pairs together; the longer chains then prune before
+all bits are compared.
 
 Only distinct fingerprints are compared, so copies cost nothing.  Within a key fingerprints
 are not paired with each other: a search spreads from one to all that it links to and takes
@@ -16,7 +16,9 @@ them out, and returns just the links that hold the group together.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import batched, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -26,30 +28,38 @@ from pyspark.sql import functions as F
 
 from ..runtime import materialize
 from .components import connected_components
+from .hot_keys import look_up
+from .words import separators, words
 
 BITS = 64
 SEED = 42
 NO_ID = -2**63
 VOTES_AT_ONCE = 1 << 16
+SPACES = separators(b"\t\n\v\f\r")
+_hash = partial(xxhash.xxh64_intdigest, seed=SEED)
 
 
-def fingerprint(text: str, shingle_words: int) -> int:
+def _votes(shingles: Iterable[bytes]) -> tuple[np.ndarray, int]:
+    """How many of the shingles' hashes have each bit, and their number."""
+    votes, n = np.zeros(BITS, np.int64), 0
+    for some in batched(map(_hash, shingles), VOTES_AT_ONCE):
+        votes += np.unpackbits(np.array(some, "<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+        n += len(some)
+    return votes, n
+
+
+def fingerprint(text: str | None, shingle_words: int) -> int:
     """A bit is 1 where it is 1 in over half of the shingles' hashes, repeats included.  Words
     are separated by ASCII white space and A-Z count as a-z; a shorter text is one shingle, and
-    one without words has fingerprint 0."""
-    words = text.encode().lower().split()
-    if not words:
-        return 0
-    if len(words) < shingle_words:
-        shingles = [b" ".join(words)]
-    else:
-        shingles = list(map(b" ".join, zip(*(words[i:] for i in range(shingle_words)))))
-    hashes = np.array([xxhash.xxh64_intdigest(s, SEED) for s in shingles], np.dtype("<u8"))
-    votes = np.zeros(BITS, np.int64)
-    for i in range(0, len(hashes), VOTES_AT_ONCE):
-        part = hashes[i:i + VOTES_AT_ONCE].view(np.uint8).reshape(-1, 8)
-        votes += np.unpackbits(part, axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
-    return int(np.packbits(2 * votes > len(hashes), bitorder="little").view("<u8")[0])
+    one without words has fingerprint 0.  A long text is read in parts."""
+    votes, n, last = np.zeros(BITS, np.int64), 0, []
+    for part in words(text, SPACES):
+        found = last + part
+        more, number = _votes(map(b" ".join, zip(*(found[i:] for i in range(shingle_words)))))
+        votes, n, last = votes + more, n + number, found[max(len(found) - shingle_words + 1, 0):]
+    if not n and last:
+        votes, n = _votes([b" ".join(last)])
+    return int(np.packbits(2 * votes > n, bitorder="little").view("<u8")[0])
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -57,7 +67,7 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     as a signed 64-bit integer.  Null texts have no words."""
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fps = np.fromiter((fingerprint(t or "", shingle_words) for t in batch.column("text").to_pylist()), np.uint64, batch.num_rows)
+            fps = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch.column("text")), np.uint64, batch.num_rows)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(fps.view(np.int64))], ["doc_id", "text_hash", "fp"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("string"))
@@ -81,11 +91,13 @@ class _Ring:
             for length in range(1, m + 1):
                 total |= segments[(i + length - 1) % m]
                 chains.append((np.uint64(total), length * max_bits // m))
-            a, b = cuts[(i + 1) % m], cuts[(i + 1) % m + 1]
-            middle = (a + b) // 2
-            for half in (_mask(a, middle), _mask(middle, b)):
-                self.keys.append(segments[i] | half)
-                self.chains.append(chains)
+            following = [(i + k) % m for k in range(1, min(m, 3))]
+            halves = [half for k in following for half in (_mask(cuts[k], (cuts[k] + cuts[k + 1]) // 2), _mask((cuts[k] + cuts[k + 1]) // 2, cuts[k + 1]))]
+            # As many halves differ as the chain allows; but in the first segment no more than its own chain does.
+            for differ in combinations(range(len(halves)), (len(following) + 1) * max_bits // m):
+                if sum(k < 2 for k in differ) <= 2 * max_bits // m:
+                    self.keys.append(segments[i] | sum(half for k, half in enumerate(halves) if k not in differ))
+                    self.chains.append(chains)
 
     def close(self, slot: int, difference: np.ndarray) -> np.ndarray:
         """Which differences keep within the budget of every chain; the last has all bits."""
@@ -165,7 +177,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int, max_bits: int, fo
     groups = distinct.join(roots, distinct["fp"] == roots["node"], "left").select("fp", F.coalesce("root", "fp").alias("root"), "first_id")
     groups = materialize(groups, f"{folder}/groups")
     first = groups.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return docs.join(groups.drop("first_id").join(first, "root"), "fp").select("doc_id", "text_hash", "fp", "root", "component_id")
+    groups = materialize(look_up(groups.drop("first_id"), first, ["root"]), f"{folder}/members")
+    return look_up(docs, groups, ["fp"]).select("doc_id", "text_hash", "fp", "root", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray,
 
     for batch in batches:
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
-            for part in words(text.as_py(), WORDS):
+            for part in words(text.as_py(), WORDS, stops=True):
                 held.setdefault(lang, []).append(np.fromiter(map(numbers.__getitem__, part), np.int32, len(part)))
                 size += len(part)
             if lang in held:

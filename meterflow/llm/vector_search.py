@@ -4,7 +4,7 @@ Every pass scores a block of queries against all vectors.  The first passes only
 task makes a histogram of the scores of each query, the histograms are added up, and the bin
 that holds the k-th best score becomes the range of the next pass, until it is one score
 wide.  The last pass returns what lies above that score and, of the ties at it, those with
-the smallest ids.  No pass sorts or moves scores, and a task sends at most k bins or k rows
+the smallest ids.  No pass sorts or moves vectors, and a task sends at most k bins or k rows
 per query.
 """
 
@@ -22,6 +22,7 @@ QUERY_BLOCK = 2048       # queries scored together; each block is one set of pas
 BINS = 2048
 SCORES_AT_ONCE = 1 << 21
 EXACT = 2**53            # whole numbers below it are exact in floating point
+LAST = 2**63 - 1         # stands for a null id, which comes last
 
 
 def whole_vectors(vectors: DataFrame, column: str, scale: int) -> DataFrame:
@@ -77,17 +78,23 @@ def _counts(queries: _Queries, low: np.ndarray, high: np.ndarray, width: np.ndar
 
 
 def _matches(queries: _Queries, kth: np.ndarray, ties: np.ndarray) -> Callable:
-    """Scores above each query's ``kth``, and the first ``ties`` of those equal to it; vectors
-    come in order of id."""
+    """Scores above each query's ``kth``, and of those equal to it the ``ties`` with the smallest ids."""
+    def rows(q: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(q), pa.array(ids, mask=ids == LAST), pa.array(scores)], ["q", "vec_id", "score"])
+
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken = np.zeros(len(kth), np.int64)
+        tied = np.zeros((2, 0), np.int64)       # queries and ids, in this order
         for batch in batches:
-            for at, rows, scores in queries.scores(batch):
-                equal = scores == kth[at]
-                rank = np.cumsum(equal, axis=0) + taken[at]
-                r, c = np.nonzero((scores > kth[at]) | equal & (rank <= ties[at]))
-                taken[at] += equal.sum(axis=0)
-                yield pa.RecordBatch.from_arrays([pa.array(at[c]), batch.column("vec_id").take(pa.array(rows[r])), pa.array(scores[r, c])], ["q", "vec_id", "score"])
+            ids = batch.column("vec_id").fill_null(LAST).to_numpy()
+            for at, part, scores in queries.scores(batch):
+                r, c = np.nonzero(scores > kth[at])
+                yield rows(at[c], ids[part[r]], scores[r, c])
+                r, c = np.nonzero((scores == kth[at]) & (ties[at] > 0))
+                tied = np.concatenate([tied, np.stack([at[c], ids[part[r]]])], axis=1)
+                tied = tied[:, np.lexsort(tied[::-1])]
+                place = np.arange(tied.shape[1]) - np.searchsorted(tied[0], tied[0])
+                tied = tied[:, place < ties[tied[0]]]
+        yield rows(*tied, kth[tied[0]])
     return match
 
 
@@ -113,8 +120,7 @@ def _search(vectors: DataFrame, queries: _Queries, k: int, largest: int) -> Data
         searching, high = seen & ~done, low + width
         width = np.where(searching, -(-width // BINS), 1)
     own = spark.createDataFrame(pd.DataFrame({"q": np.arange(n), "query_id": queries.ids, "own": queries.own}))
-    rows = vectors.repartitionByRange("vec_id").sortWithinPartitions(F.asc_nulls_last("vec_id"))
-    rows = rows.mapInArrow(_matches(queries, low, need), "q long, vec_id long, score long").join(F.broadcast(own), "q")
+    rows = vectors.mapInArrow(_matches(queries, low, need), "q long, vec_id long, score long").join(F.broadcast(own), "q")
     order = [F.desc("score"), F.asc_nulls_last("vec_id")]
     # Of the rows like the query itself, one is the query.
     itself = F.col("vec_id").eqNullSafe(F.col("query_id")) & (F.col("score") == F.col("own"))

@@ -20,11 +20,11 @@ def separators(gaps: Iterable[int], stops: Iterable[int] = ()) -> bytes:
     return bytes(table)
 
 
-def words(text: str | None, table: bytes) -> Iterator[list[bytes]]:
-    """The words of ``text`` in order, a list for each part; full stops are words of their own if
-    the table makes any.  Null has none."""
+def words(text: str | None, table: bytes, stops: bool = False) -> Iterator[list[bytes]]:
+    """The words of ``text`` in order, a list for each part; with ``stops`` each full stop is a word of
+    its own.  Null has none."""
     data, at = (text or "").encode().translate(table), 0
     while at < len(data):
         end = data.find(b" ", at + PART) + 1 or len(data)
         part, at = data[at:end], end
-        yield part.split() if b"." not in part else part.replace(b".", b" . ").split()
+        yield (part.replace(b".", b" . ") if stops else part).split()

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from meterflow.llm import conversations, languages, near_duplicates, quality_model, quality_rules, templates, text_measures
+from meterflow.llm import conversations, languages, near_duplicates, quality_model, quality_rules, templates, text_measures, words
 
 # Invented words of two made-up languages.
 SOUNDS = {"aa": ["tho", "ren", "wha", "ing", "est", "ly"], "bb": ["que", "cio", "dad", "ños", "ito", "gar"]}
@@ -131,6 +131,21 @@ def test_languages_of_held_out_texts(spark):
     assert {x.lang_pred for x in languages.identify_languages(docs, {}).collect()} == {"und"}
 
 
+def test_long_texts_are_fingerprinted_in_parts(monkeypatch):
+    texts = ["", "a", "a b", "One two  three", prose("bb", 500, random.Random(6))]
+    whole = [near_duplicates.fingerprint(t, 3) for t in texts]
+    monkeypatch.setattr(words, "PART", 5)
+    assert [near_duplicates.fingerprint(t, 3) for t in texts] == whole and len(set(whole)) == 5
+
+
+@pytest.mark.parametrize("max_bits", range(7))
+def test_close_fingerprints_share_a_key(max_bits):
+    r, keys = random.Random(7), near_duplicates._Ring(max_bits).keys
+    for _ in range(2000):
+        differ = sum(1 << b for b in r.sample(range(64), max_bits))
+        assert any(not differ & k for k in keys)
+
+
 def test_near_copies_match_all_pairs(spark, folder):
     r = random.Random(5)
     texts = [None, "", "One two", "one TWO"]
@@ -141,7 +156,7 @@ def test_near_copies_match_all_pairs(spark, folder):
             words[r.randrange(80)] = "changed"
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)] + [(4, texts[4], 0)], "doc_id long, text string, fp int")
     assert near_duplicates.fingerprint("One two", 3) == xxhash.xxh64_intdigest(b"one two", 42)
-    fps = np.array([near_duplicates.fingerprint(t or "", 3) for t in texts], np.uint64)
+    fps = np.array([near_duplicates.fingerprint(t, 3) for t in texts], np.uint64)
     group = list(range(len(fps)))
     for i in range(len(fps)):
         for j in np.flatnonzero(np.bitwise_count(fps ^ fps[i]) <= 3):

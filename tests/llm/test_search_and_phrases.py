@@ -13,9 +13,9 @@ from meterflow.llm import lexical_search, phrases, vector_duplicates, words
 
 def test_words_do_not_depend_on_where_a_text_is_cut(monkeypatch):
     text = "One  two.three\tfour, " * 50 + "x" * 100
-    whole = [w for part in words.words(text, phrases.WORDS) for w in part]
+    whole = [w for part in words.words(text, phrases.WORDS, stops=True) for w in part]
     monkeypatch.setattr(words, "PART", 7)
-    parts = list(words.words(text, phrases.WORDS))
+    parts = list(words.words(text, phrases.WORDS, stops=True))
     assert [w for part in parts for w in part] == whole and len(parts) > 50
     assert whole[:7] == [b"one", b"two", b".", b"three", b"four", b".", b"one"] and list(words.words(None, phrases.WORDS)) == []
 
