@@ -8,6 +8,7 @@ the columns of ``docs``.  ``run`` writes each result as Parquet before the next
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterflow.llm import jobs, languages, near_duplicates, quality_rules, text_measures
 from meterflow.runtime import materialize, new_work_dir
@@ -25,10 +26,10 @@ def _together(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules, whose cutoffs the labels prove."""
-    measured = text_measures.measure_texts(docs.select("doc_id", "text")).drop("text")
-    measured = materialize(measured, f"{new_work_dir(spark, 'quality')}/measures")
-    cutoffs = quality_rules.choose_cutoffs(measured, spark.read.parquet(table_path(tables_dir, "labels")))
-    return _together(quality_rules.keep_good(_apart(docs), cutoffs), docs.columns)
+    measured = materialize(text_measures.measure_texts(_apart(docs)), f"{new_work_dir(spark, 'quality')}/measured")
+    known = measured.select(F.col("kept_doc_id").alias("doc_id"), *text_measures.MEASURES)
+    cutoffs = quality_rules.choose_cutoffs(known, spark.read.parquet(table_path(tables_dir, "labels")))
+    return _together(measured.filter(quality_rules.keeps(cutoffs)), docs.columns)
 
 
 def keep_clear_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
