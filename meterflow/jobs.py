@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.tariff import holiday_calendar as calendar
+from .functions.timefn import to_local
 from .operators import billing as B
 from .operators import catalog as CT
 from .operators import consumption as C
@@ -49,9 +50,10 @@ def assign_tariff_period(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def holiday_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Holidays of every local year the stored readings touch."""
-    r = Tables(spark, tables_dir).meter_readings
-    return calendar(B.assign_tariff_period(r.select("ts_utc"), TZ).select(F.year("local_ts").alias("year")))
+    """Holidays of every local year from the first stored reading to the last."""
+    span = Tables(spark, tables_dir).meter_readings.agg(F.min("ts_utc").alias("first"), F.max("ts_utc").alias("last"))
+    year = lambda c: F.year(to_local(F.col(c), TZ))
+    return calendar(span.filter("first is not null").select(F.explode(F.sequence(year("first"), year("last"))).alias("year")))
 
 
 def billing_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:

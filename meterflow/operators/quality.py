@@ -59,8 +59,14 @@ def chart_bar_readings(readings: DataFrame, meters: DataFrame, page_size: int =
     energy = F.when(F.col("has_prev") & (step >= 0), step * F.col("mult"))
     rows = counted.withColumn("energy_kwh", energy).unionByName(r.filter(F.col("kwh").isNull()), allowMissingColumns=True)
     rows = rows.withColumn("hour_start", floor_hour("ts_utc"))
-    place = F.row_number().over(Window.partitionBy("parking_slot", "hour_start").orderBy("ts_utc", "ingest_seq"))
-    rows = rows.withColumn("position", place.cast("bigint"))
+    # Numbered within each second, after the readings of the seconds before, so that no task has a whole bar.
+    bar, second = ["parking_slot", "hour_start"], (F.minute("ts_utc") * 60 + F.second("ts_utc")).alias("_second")
+    sizes = r.groupBy("parking_slot", floor_hour("ts_utc").alias("hour_start"), second).agg(F.count("*").alias("_n"))
+    earlier = F.sum("_n").over(Window.partitionBy(*bar).orderBy("_second").rowsBetween(Window.unboundedPreceding, -1))
+    sizes = sizes.select(*bar, "_second", F.coalesce(earlier, F.lit(0)).alias("_earlier"))
+    place = F.row_number().over(Window.partitionBy(*bar, "_second").orderBy("ts_utc", "ingest_seq"))
+    rows = rows.withColumn("_second", second).repartition(*bar, "_second").withColumn("_place", place).join(sizes, [*bar, "_second"])
+    rows = rows.withColumn("position", (F.col("_earlier") + F.col("_place")).cast("bigint"))
     return rows.select(
         "ingest_seq", "parking_slot", "hour_start", (F.floor((F.col("position") - 1) / page_size) + 1).cast("int").alias("page"), "position",
         "ts_utc", "meter_id", "volt_v", "current_a", "power_kw", "kwh_import", F.col("energy_kwh").cast("decimal(24,4)"))
@@ -286,8 +292,10 @@ def counter_moves(readings: DataFrame, history: DataFrame, gateways: DataFrame,
     g = gateways.select(F.col("id").alias("gateway_id"), F.concat_ws(":", "host", F.col("port").cast("string")).alias("gateway"))
     stays = materialize(_stays(readings, silence_hours, max_jump_kwh).join(g, "gateway_id", "left"), f"{folder}/stays")
     stays = _with_serials(stays, materialize(history, f"{folder}/history"), meters, folder)
-    first = F.min("stay").over(Window.partitionBy("serial"))
-    stays = materialize(stays.withColumn("counter", F.when(F.col("serial").isNull(), F.col("stay")).otherwise(first)), f"{folder}/serials")
+    stays = materialize(stays, f"{folder}/known")
+    first = stays.filter("serial is not null").groupBy("serial").agg(F.min("stay").alias("counter"))
+    nameless = stays.filter("serial is null").withColumn("counter", F.col("stay"))       # not gathered by the join
+    stays = materialize(stays.join(first, "serial").unionByName(nameless), f"{folder}/serials")
     counters = stays.groupBy("counter").agg(
         F.min("started_at").alias("started_at"), F.min_by("first_kwh", F.struct("started_at", "stay")).alias("first_kwh"),
         F.max("stopped_at").alias("stopped_at"), F.max_by("last_kwh", F.struct("stopped_at", "stay")).alias("last_kwh"), F.max("serial").alias("serial"),

@@ -50,7 +50,7 @@ def _stream_name(stream: str) -> str:
     return f"s{hashlib.sha256(stream.encode()).hexdigest()[:12]}"
 
 
-class _Folder:
+class Marks:
     """Marks kept as empty files; creating and renaming one succeeds for a single caller."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -90,7 +90,7 @@ class Store:
     def __init__(self, spark: SparkSession, readings: DataFrame, gateways: DataFrame, runs: DataFrame | None, root: str, patience: float = 300):
         """A writer that has not been heard of for ``patience`` seconds counts as dead."""
         self.spark, self.base_readings, self.base_gateways, self.base_runs, self.root = spark, readings, gateways, runs, root
-        self.patience, self.files = patience, _Folder(spark, root)
+        self.patience, self.files = patience, Marks(spark, root)
 
     # -- one writer at a time
     @contextmanager

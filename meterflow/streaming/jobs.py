@@ -13,6 +13,7 @@ from ..plans import ingest as I
 from ..plans.store import Store, stream_batch_id
 from ..sources.landed import readings_files
 from ..sources.payloads import RUN
+from .partials import Partials
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True, max_files: int | None = None):
@@ -90,9 +91,8 @@ def stream_landed_import(spark: SparkSession, lines_path: str, store: Store, met
 # ------------------------------------------------------------------ site load
 def stream_site_load(spark: SparkSession, readings_path: str, meters: DataFrame, out_dir: str, checkpoint: str,
                      start: str, end: str, available_now: bool = True, max_files: int | None = None) -> DataFrame:
-    """Each micro-batch reduces its readings to partial sums per (15-minute bucket, address)
-    and writes them under its batch id; the current table reduces all partials.  Late rows
-    of any age land in their old bucket, and no state store grows with the history."""
+    """Each micro-batch reduces its readings to partial sums per (15-minute bucket, address);
+    the current table adds up the partials, which are merged as they grow many.  Late rows of any age land in their old bucket, and no state store grows with the history."""
     like = spark.read.parquet(readings_path)
     src = _source(spark, readings_path, like, max_files)
     addrs = meters.filter(F.col("gateway_id").isNotNull() & F.col("unit_id").isNotNull()).select("gateway_id", "unit_id").distinct()
@@ -100,18 +100,20 @@ def stream_site_load(spark: SparkSession, readings_path: str, meters: DataFrame,
     def batch(df: DataFrame, batch_id: int) -> None:
         r = df.filter(in_range(F.col("ts_utc"), start, end, False) & F.col("unit_id").isNotNull())
         r = r.withColumn("kw", dec("power_kw", KW)).filter(F.col("kw").isNotNull()).join(addrs, ["gateway_id", "unit_id"], "left_semi")
-        part = r.groupBy(floor_minutes(F.col("ts_utc"), 15).alias("bucket_start"), "gateway_id", "unit_id").agg(
-            F.sum("kw").alias("kw"), F.max(F.when(F.col("kw") > 0.5, 1).otherwise(0)).alias("active"))
-        part.write.mode("overwrite").parquet(f"{out_dir}/partials/batch={stream_batch_id(batch_id)}")
+        _site_load_partials(spark, out_dir).add(batch_id, r.select(
+            floor_minutes(F.col("ts_utc"), 15).alias("bucket_start"), "gateway_id", "unit_id", "kw", F.when(F.col("kw") > 0.5, 1).otherwise(0).alias("active")))
 
     _run(src.writeStream.foreachBatch(batch), checkpoint, available_now)
     return site_load_view(spark, out_dir)
 
 
+def _site_load_partials(spark: SparkSession, out_dir: str) -> Partials:
+    per_address = lambda rows: rows.groupBy("bucket_start", "gateway_id", "unit_id").agg(F.sum("kw").cast("decimal(28,3)").alias("kw"), F.max("active").alias("active"))
+    return Partials(spark, f"{out_dir}/partials", per_address)
+
+
 def site_load_view(spark: SparkSession, out_dir: str) -> DataFrame:
-    p = spark.read.option("basePath", f"{out_dir}/partials").parquet(f"{out_dir}/partials")
-    per_addr = p.groupBy("bucket_start", "gateway_id", "unit_id").agg(F.sum("kw").alias("kw"), F.max("active").alias("active"))
-    out = per_addr.groupBy("bucket_start").agg(F.sum("kw").alias("load_kw"), F.sum("active").alias("active_meters"))
+    out = _site_load_partials(spark, out_dir).all().groupBy("bucket_start").agg(F.sum("kw").alias("load_kw"), F.sum("active").alias("active_meters"))
     return out.select("bucket_start", F.col("load_kw").cast("decimal(20,3)"), F.col("active_meters").cast("bigint"))
 
 
@@ -124,25 +126,27 @@ def stream_gateway_health(spark: SparkSession, readings_path: str, gateways: Dat
     src = _source(spark, readings_path, like, max_files).filter(F.col("gateway_id").isNotNull())
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        b = stream_batch_id(batch_id)
         d = df.withColumn("day", utc_day("ts_utc"))
-        d.groupBy("gateway_id", "day", "ts_utc").agg(F.count("*").alias("n"), F.count_if(F.col("ok") == F.lit(False)).alias("failed")) \
-            .write.mode("overwrite").parquet(f"{out_dir}/sweeps/batch={b}")
-        d.filter(F.col("unit_id").isNotNull()).groupBy("gateway_id", "day", "unit_id").agg(
-            F.max(F.when(F.col("ok") == F.lit(True), 1).otherwise(0)).alias("answered")) \
-            .write.mode("overwrite").parquet(f"{out_dir}/units/batch={b}")
+        sweeps, units = _health_partials(spark, out_dir)
+        sweeps.add(batch_id, d.select("gateway_id", "day", "ts_utc", F.lit(1).alias("n"), F.when(F.col("ok") == F.lit(False), 1).otherwise(0).alias("failed")))
+        units.add(batch_id, d.filter(F.col("unit_id").isNotNull()).select(
+            "gateway_id", "day", "unit_id", F.when(F.col("ok") == F.lit(True), 1).otherwise(0).alias("answered")))
 
     _run(src.writeStream.foreachBatch(batch), checkpoint, available_now)
     return gateway_health_view(spark, out_dir, gateways)
 
 
+def _health_partials(spark: SparkSession, out_dir: str) -> tuple[Partials, Partials]:
+    sweeps = lambda rows: rows.groupBy("gateway_id", "day", "ts_utc").agg(F.sum("n").alias("n"), F.sum("failed").alias("failed"))
+    units = lambda rows: rows.groupBy("gateway_id", "day", "unit_id").agg(F.max("answered").alias("answered"))
+    return Partials(spark, f"{out_dir}/sweeps", sweeps), Partials(spark, f"{out_dir}/units", units)
+
+
 def gateway_health_view(spark: SparkSession, out_dir: str, gateways: DataFrame) -> DataFrame:
-    s = spark.read.option("basePath", f"{out_dir}/sweeps").parquet(f"{out_dir}/sweeps")
-    u = spark.read.option("basePath", f"{out_dir}/units").parquet(f"{out_dir}/units")
-    sw = s.groupBy("gateway_id", "day").agg(F.count_distinct("ts_utc").alias("sweeps"), F.sum("n").alias("readings"),
+    s, u = (p.all() for p in _health_partials(spark, out_dir))
+    sw = s.groupBy("gateway_id", "day").agg(F.count("*").alias("sweeps"), F.sum("n").alias("readings"),
                                             F.sum("failed").alias("failed"))
-    un = u.groupBy("gateway_id", "day", "unit_id").agg(F.max("answered").alias("a")).groupBy("gateway_id", "day").agg(
-        F.sum("a").alias("answering_units"))
+    un = u.groupBy("gateway_id", "day").agg(F.sum("answered").alias("answering_units"))
     g = gateways.select(F.col("id").alias("gateway_id"), F.concat_ws(":", "host", F.col("port").cast("string")).alias("gateway"))
     j = sw.join(un, ["gateway_id", "day"], "left").join(g, "gateway_id", "left")
     return j.select("gateway_id", "day", "gateway", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)

@@ -2,6 +2,8 @@
 
 import json
 
+from pyspark.sql import functions as F
+
 from builders import gateways, meters, readings
 from meterflow.operators import consumption as C
 from meterflow.operators import monitoring as M
@@ -9,6 +11,7 @@ from meterflow.plans import ingest as I
 from meterflow.plans.store import Store, new_batch_id
 from meterflow.runtime import new_work_dir
 from meterflow.streaming import jobs as S
+from meterflow.streaming import partials
 
 
 def _runs(spark):
@@ -86,3 +89,13 @@ def test_site_load_and_gateway_health_streams_equal_batch(spark):
     got2 = S.stream_gateway_health(spark, f"{src}", g, out2, f"{out2}/_ck", max_files=1)
     want2 = M.gateway_daily_health(r, g)
     assert sorted(map(tuple, got2.collect())) == sorted(map(tuple, want2.collect()))
+
+
+def test_partials_are_merged_and_a_repeated_batch_counts_once(spark, monkeypatch):
+    monkeypatch.setattr(partials, "MERGED", 3)
+    kept = partials.Partials(spark, new_work_dir(spark, "test-partials"), lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")))
+    for number in [0, 1, 2, 2, 3, 4, 5, 6, 7, 8, 8, 9, 10]:
+        kept.add(number, spark.createDataFrame([(number % 2, 10 ** number)], "k long, n long"))
+    got = kept.all()
+    assert {r["k"]: r["n"] for r in got.collect()} == {0: 10101010101, 1: 1010101010}
+    assert {"/".join(f.split("/")[-3:-1]) for f in got.inputFiles()} == {"level-2/000000000008", "level-0/000000000009", "level-0/000000000010"}
