@@ -3,7 +3,7 @@
 import random
 
 from meterflow.llm import vector_search
-from meterflow.llm.url_filter import Rule, judge_urls
+from meterflow.llm.url_filter import UNWANTED, Rule, judge_urls
 
 
 def test_the_longest_fitting_rule_decides(spark):
@@ -15,6 +15,34 @@ def test_the_longest_fitting_rule_decides(spark):
     assert {r.page_id: tuple(r)[1:] for r in rows} == dict(enumerate(pages.values()))
 
 
+def fits(pattern, host, path):
+    """Whether the parts of a pattern follow each other in the address, from the start of a label of the host or from anywhere."""
+    address = host + path
+    starts = [i for i in range(len(host) + 1) if i == 0 or host[i - 1] == "."] if pattern.startswith("||") else range(len(address) + 1)
+    first, *others = pattern.removeprefix("||").split("*")
+    for at in (i + len(first) for i in starts if address.startswith(first, i)):
+        for part in others:
+            at = address.find(part, at)
+            if at < 0:
+                break
+            at += len(part)
+        else:
+            return True
+    return False
+
+
+def test_addresses_match_every_rule_tried_on_each(spark):
+    r = random.Random(12)      # invented sites
+    labels = ["ads", "ads-", "casino", "example", "net", "com", "org", "free-bets", "xxx", "en", "poker-1", "a", "track", "tracker2"]
+    urls = [f"http://{'.'.join(r.choices(labels, k=r.randint(1, 4)))}{''.join('/' + x for x in r.choices(labels, k=r.randint(0, 3)))}{r.choice(['', '/', '?ads.', '#x'])}" for _ in range(600)]
+    own = [Rule("||net/en/", "allow", 2), Rule("*poker*com", "block"), Rule("||example.*/a", "block", 1), Rule("xxx/", "allow"), Rule("||en.net", "block"), Rule("*", "allow", -1)]
+    for rules in (UNWANTED + own, own[:1], []):
+        order = sorted(range(len(rules)), key=lambda i: (-rules[i].rank, -len(rules[i].name), i))
+        for x in judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect():
+            found = next((rules[i] for i in order if fits(rules[i].pattern, x.host, x.path)), None)
+            assert (x.rule, x.verdict) == ((found.name, found.verdict) if found else (None, "allow")), urls[x.page_id]
+
+
 def test_best_vectors_match_all_pairs(spark, folder):
     r = random.Random(6)
     rows = [(i, [r.uniform(-1, 1) for _ in range(4)]) for i in range(200)] + [(i, [0.5, 0.5, 0.5, 0.5]) for i in range(200, 260)]
