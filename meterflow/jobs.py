@@ -133,6 +133,13 @@ def energy_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.energy_matrix(C.energy_series(sel, C.series_labels(sel), "day"))
 
 
+def energy_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily consumption as a table for spreadsheets: a row per day, a column for each of the 20 largest consumers."""
+    sel = select_readings(spark, tables_dir)
+    series = materialize(C.energy_series(sel, C.series_labels(sel), "day"), f"{new_work_dir(spark, 'energy_table')}/series")
+    return C.energy_table(series, C.top_labels(series, 20))
+
+
 def hourly_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return C.hourly_energy(t.meter_readings, t.meters, RANGE_START, RANGE_END)

@@ -12,6 +12,8 @@ Heavy work is aggregated before it meets a dimension table, and every chain look
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -135,6 +137,30 @@ def energy_matrix(series: DataFrame) -> DataFrame:
     return j.select("bucket_start", "label", round_to(F.coalesce("kwh", F.lit(0)), 3, "decimal(20,3)").alias("kwh"))
 
 
+def energy_table(series: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """The grid of ``energy_matrix`` with a column for each of the given labels.
+
+    One row per observed bucket, also where none of these labels has a cell; a label without
+    any cell gives zeros.  Names that differ from an earlier column in case alone are numbered
+    ``label #2``.  Each label is a sum of its own, so the list should stay within some hundreds;
+    the long form takes any number."""
+    names = Counter(["bucket_start"])
+    columns = []
+    for label in dict.fromkeys(labels):
+        names[label.lower()] += 1
+        name = label if names[label.lower()] == 1 else f"{label} #{names[label.lower()]}"
+        total = F.coalesce(F.sum(F.when(F.col("label") == label, F.col("kwh"))), F.lit(0))
+        columns.append(round_to(total, 3, "decimal(20,3)").alias(name))
+    rows = series.groupBy("bucket_start")
+    return rows.agg(*columns) if columns else rows.agg(F.count("*")).select("bucket_start")
+
+
+def top_labels(series: DataFrame, most: int) -> list[str]:
+    """The ``most`` labels with the highest energy, highest first, equal ones by label."""
+    totals = series.groupBy("label").agg(F.sum("kwh").alias("kwh"))
+    return [r["label"] for r in totals.orderBy(F.col("kwh").desc(), "label").limit(most).collect()]
+
+
 def address_meters(meters: DataFrame, pick: str = "highest") -> DataFrame:
     """One meter per address (gateway_id, unit_id): the highest or lowest id."""
     m = meters.filter(F.col("gateway_id").isNotNull() & F.col("unit_id").isNotNull())

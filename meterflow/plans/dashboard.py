@@ -1,8 +1,8 @@
 """The load dashboard for a time range, from one shared scan of the range's readings.
 
 The range's readings are pruned to the needed columns and written once to the work
-folder; the hourly slot
-energy, ranking, heat-map grid, site load, unmapped addresses and KPIs all derive from it.
+folder.  Hourly slot energy, site load and unmapped addresses are derived from them once and
+written too; the ranking, the heat-map grid and the KPIs read only these small tables.
 The result is one tidy table with a ``section`` column, so nothing is gathered into a
 single row."""
 
@@ -34,11 +34,11 @@ def dashboard_analytics(readings: DataFrame, meters: DataFrame, gateways: DataFr
     r = readings.filter(C.in_range(F.col("ts_utc"), start, end, False)).select(
         "ingest_seq", "ts_utc", "gateway_id", "unit_id", "power_kw", "kwh_import")
     r = materialize(r, f"{work_dir}/range_readings")
-    hourly = C.hourly_energy(r, meters, start, end)
+    hourly = materialize(C.hourly_energy(r, meters, start, end), f"{work_dir}/hourly")
     ranks = C.rank_slots(hourly)
     grid = C.hourly_matrix(hourly, ranks, start, end)
-    load = C.site_load(r, meters, start, end)
-    unm = C.unmapped_meters(r, meters, gateways, start, end)
+    load = materialize(C.site_load(r, meters, start, end), f"{work_dir}/load")
+    unm = materialize(C.unmapped_meters(r, meters, gateways, start, end), f"{work_dir}/unmapped")
     kpi = C.dashboard_kpis(hourly, load, unm, meters, gateways)
     def metric(name: str, kwh=None, kw=None, n=None):
         none_dec, none_n = F.lit(None).cast("decimal(20,3)"), F.lit(None).cast("bigint")

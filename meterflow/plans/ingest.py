@@ -41,7 +41,7 @@ def first_wins(accepted: DataFrame, store_keys: DataFrame, order: Sequence[str])
     or held by an earlier batch row, is a duplicate even when the earlier copy failed.
     Readings without a unit are keyed by their serial instead."""
     b = _key_cols(accepted).withColumn("_src", F.lit(1)).withColumn("_day", F.col("ts_utc").cast("date"))
-    days = b.select("_day").distinct()
+    days = F.broadcast(b.select("_day").distinct())      # one row for each calendar day at most
     s = store_keys.filter(F.col("gateway_id").isNotNull() & (F.col("unit_id").isNotNull() | F.col("serial").isNotNull()))
     s = s.select("ts_utc", "gateway_id",
                  F.when(F.col("unit_id").isNotNull(), F.lit("u")).otherwise(F.lit("s")).alias("_kind"),
