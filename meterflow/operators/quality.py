@@ -253,30 +253,42 @@ def _with_serials(stays: DataFrame, history: DataFrame, meters: DataFrame, folde
 def _continuations(stays: DataFrame, counters: DataFrame, max_jump_kwh: float, folder: str) -> DataFrame:
     """Pairs (``counter``, ``earlier``) of which the first goes on where the second stopped, judged by
     the counter value; the next stay at the same address may have any higher value.  The closest pairs come
-    first, and each counter has one continuation at most."""
-    band = F.floor(F.col("kwh") / F.lit(max_jump_kwh)).cast("bigint")
-    stops = counters.select(F.col("counter").alias("earlier"), F.col("stopped_at"), F.col("last_kwh").alias("kwh"), F.col("serial").alias("_s"), "left")
-    stops = stops.withColumn("_band", F.explode(F.array(band, band + 1))).withColumnRenamed("kwh", "last_kwh")
-    begins = counters.select("counter", "started_at", F.col("first_kwh").alias("kwh"), "serial", "begun_in").withColumn("_band", band)
+    first, and each counter has one continuation at most.
+
+    As the smallest jumps come first anyway, pairs are sought within a hundredth of the largest
+    jump before all others: what is taken there forms no pairs in the wide search, where many
+    counters of like value meet."""
+    stops = counters.select(F.col("counter").alias("earlier"), "stopped_at", "last_kwh", F.col("serial").alias("_s"), "left")
+    begins = counters.select("counter", "started_at", F.col("first_kwh").alias("kwh"), "serial", "begun_in")
     jump = F.col("kwh") - F.col("last_kwh")
-    near = begins.join(stops, "_band").filter((jump <= F.lit(max_jump_kwh)) & (F.col("begun_in") != F.col("left"))).drop("_band", "begun_in", "left")
     before = F.lag(F.struct(F.col("counter").alias("earlier"), "stopped_at", "last_kwh", F.col("serial").alias("_s")))
     same = stays.withColumn("_b", before.over(Window.partitionBy(*ADDRESS).orderBy("started_at", "stay")))
     same = same.select("counter", "started_at", F.col("first_kwh").alias("kwh"), "serial", "_b.*").filter(F.col("counter") != F.col("earlier"))
     same = same.join(begins, ["counter", "started_at"], "left_semi").join(stops, ["earlier", "stopped_at"], "left_semi")
-    open_pairs = near.unionByName(same).filter(
-        (F.col("started_at") > F.col("stopped_at")) & (jump >= 0) & (F.col("serial").isNull() | F.col("_s").isNull()))
+    follows = (F.col("started_at") > F.col("stopped_at")) & (jump >= 0) & (F.col("serial").isNull() | F.col("_s").isNull())
     rank = F.struct(jump.alias("jump"), F.timestamp_diff("SECOND", "stopped_at", "started_at").alias("gap"), "counter", "earlier")
-    open_pairs = materialize(open_pairs.select("counter", "earlier", rank.alias("rank")).distinct(), f"{folder}/pairs-0")
-    found, n = open_pairs.select("counter", "earlier").limit(0), 0
-    while not open_pairs.isEmpty():       # the closest pair of all is taken each time, so this ends
-        n += 1
-        best = open_pairs.groupBy("counter").agg(F.min("rank").alias("rank")).join(
-            open_pairs.groupBy("earlier").agg(F.min("rank").alias("rank")), "rank").select("counter", "earlier")
-        best = materialize(best, f"{folder}/taken-{n}")
-        found = found.unionByName(best)
-        rest = open_pairs.join(best.select("counter"), "counter", "left_anti").join(best.select("earlier"), "earlier", "left_anti")
-        open_pairs = materialize(rest, f"{folder}/pairs-{n}")
+
+    def within(width: float) -> DataFrame:
+        band = lambda c: F.floor(F.col(c) / F.lit(width)).cast("bigint")
+        near = begins.withColumn("_band", band("kwh")).join(
+            stops.withColumn("_band", F.explode(F.array(band("last_kwh"), band("last_kwh") + 1))), "_band")
+        return near.filter(follows & (jump <= F.lit(width)) & (F.col("begun_in") != F.col("left"))).drop("_band", "begun_in", "left")
+
+    def free(pairs: DataFrame, taken: DataFrame) -> DataFrame:
+        return pairs.join(taken.select("counter"), "counter", "left_anti").join(taken.select("earlier"), "earlier", "left_anti")
+
+    found, n = counters.select("counter", F.col("counter").alias("earlier")).limit(0), 0
+    for width, limit in ((max_jump_kwh / 100, jump <= F.lit(max_jump_kwh / 100)), (max_jump_kwh, F.lit(True))):
+        pairs = within(width).unionByName(same.filter(follows & limit)).select("counter", "earlier", rank.alias("rank")).distinct()
+        pairs = materialize(free(pairs, found), f"{folder}/pairs-{width}-{n}")
+        while not pairs.isEmpty():       # the closest pair of all is taken each time, so this ends
+            n += 1
+            best = pairs.groupBy("counter").agg(F.min("rank").alias("rank")).join(
+                pairs.groupBy("earlier").agg(F.min("rank").alias("rank")), "rank").select("counter", "earlier")
+            best = materialize(best, f"{folder}/taken-{n}")
+            found = found.unionByName(best)
+            pairs = materialize(free(pairs, best), f"{folder}/pairs-{width}-{n}")
+        begins, stops = begins.join(found, "counter", "left_anti"), stops.join(found, "earlier", "left_anti")
     return found
 
 

@@ -1,6 +1,8 @@
 """Round trips and brute-force checks for queries without reference SQL."""
 
+import random
 from collections import defaultdict
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -124,3 +126,25 @@ def test_browse_pages_in_time_order(spark):
     assert [x["ingest_seq"] for x in got] == [s for _, s in order]
     assert [x["position"] for x in got] == list(range(1, 2501))
     assert got[999]["page"] == 1 and got[1000]["page"] == 2 and got[-1]["page"] == 3
+
+
+def test_counters_go_on_where_the_closest_one_stopped(spark):
+    # Sixty nameless counters, one at each address; many share a value, and new ones begin near 0.
+    r, hour = random.Random(5), timedelta(hours=1)
+    stays = {}
+    for unit in range(1, 61):
+        start, kwh = datetime(2024, 1, 1) + r.randrange(2000) * hour, r.choice([0, 0, 0.25, 3, 40, 49, 90, 99.5, 100])
+        stays[unit] = (start, start + hour, kwh, kwh + r.choice([0, 0.25, 0.5, 30, 50]))
+    rows = [(2 * u + i, str(s[i]), 1, u, None, float(s[2 + i])) for u, s in stays.items() for i in (0, 1)]
+    pairs = sorted((b[2] - a[3], b[0] - a[1], 2 * v, 2 * u) for u, a in stays.items() for v, b in stays.items()
+                   if u != v and b[0] > a[1] and 0 <= b[2] - a[3] <= 50)
+    follows, claimed = {}, set()
+    for _, _, v, u in pairs:
+        if v not in follows and u not in claimed:
+            follows[v] = u
+            claimed.add(u)
+    seen = spark.createDataFrame([], "serial string, gateway string, unit int, first_seen timestamp_ntz, last_seen timestamp_ntz")
+    out = Q.counter_moves(readings(spark, rows), seen, gateways(spark, [(1, "g", "h", 502)]), meters(spark, [(1, 9, 9, "P1", 1.0)]), new_work_dir(spark, "moves"))
+    at = {(x.history, x.position): 2 * x.unit_id for x in out.collect()}
+    assert len(at) == 60 and len(follows) > 20
+    assert {unit: at[h, p - 1] for (h, p), unit in at.items() if p > 1} == follows
