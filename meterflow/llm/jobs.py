@@ -28,8 +28,8 @@ PARALLEL = 0.95          # the least cosine of near copies
 BEST_PHRASES = 2000
 
 # Sites that are in or out whatever else an address says; the longest fitting one decides.
-SITES = [url_filter.Rule("||net/", "block", rank=1), url_filter.Rule("||example.net/en/", "allow", rank=1),
-         url_filter.Rule("||example.com/de/", "block", rank=1), url_filter.Rule("||org/fr/", "allow", rank=1)]
+SITES = [url_filter.Rule("||net/", "block", rank=2), url_filter.Rule("||example.net/en/", "allow", rank=2),
+         url_filter.Rule("||example.com/de/", "block", rank=2), url_filter.Rule("||org/fr/", "allow", rank=2)]
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -100,7 +100,7 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's address is allowed, and the site rule that said so."""
-    out = url_filter.judge_urls(_table(spark, tables_dir, "pages"), SITES + url_filter.UNWANTED)
+    out = url_filter.judge_urls(_table(spark, tables_dir, "pages"), SITES + url_filter.UNWANTED, new_work_dir(spark, "addresses"))
     site = F.col("rule").isin([r.name for r in SITES])
     return out.select("page_id", "host", "path", F.when(site, F.col("rule")).alias("rule"), "verdict", F.when(~site, F.col("rule")).alias("pattern"))
 

@@ -9,16 +9,20 @@ addresses, and an address tries only the rules filed under its own words.
 
 from __future__ import annotations
 
+import os
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..runtime import materialize
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-MAX_RULES = 100_000      # rules go to every executor
+RULES_AT_ONCE = 100_000      # rules sent to every executor together
 _WORD = re.compile("[0-9A-Za-z]+")
 
 
@@ -44,10 +48,15 @@ class Rule:
                 and text[m.end():m.end() + 1] not in ("", "*")]
 
 
-# Kinds of sites that carry no text worth learning from: advertising, spam, gambling, pills, adult.
-UNWANTED = [Rule(p, "block") for p in (
-    "||ads.", "||ads-", "||adserver.", "||track.", "||tracker.", "||spam-", "||casino.", "||casino-", "||free-bets", "||bets.",
-    "||poker-", "||cheap-pills.", "||pills-", "||adult.", "||adult-", "||porn.", "||xxx.")]
+def read_rules(path: str) -> list[Rule]:
+    """Rules from a text file: a pattern on each line blocks, one after ``@@`` allows and
+    outranks those that block.  Empty lines and lines from ``!`` on are comments."""
+    with open(path, encoding="utf-8") as f:
+        lines = [line.strip() for line in f]
+    return [Rule(x.removeprefix("@@"), *(("allow", 1) if x.startswith("@@") else ("block",))) for x in lines if x and x[0] != "!"]
+
+
+UNWANTED = read_rules(os.path.join(os.path.dirname(__file__), "unwanted_sites.txt"))
 
 
 def split_url(pages: DataFrame) -> DataFrame:
@@ -58,41 +67,60 @@ def split_url(pages: DataFrame) -> DataFrame:
     return pages.withColumns({"host": F.translate(part(1), UPPER, LOWER), "path": part(2)})
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], otherwise: str = "allow") -> DataFrame:
-    """``page_id, host, path``, the best fitting ``rule`` (null if none fits) and its
-    ``verdict``.  Every page gets a row; other columns are ignored."""
-    if len(rules) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules")
-    pages = split_url(pages.select("page_id", "url")).drop("url")
-    address = F.concat("host", "path")
-    words = sorted({w for r in rules for w in r.words()})
-    seen = pages.select(F.explode(F.array_distinct(F.regexp_extract_all(address, F.lit("([0-9A-Za-z]+)"), 1))).alias("word"))
-    count = {r["word"]: r["count"] for r in seen.filter(F.col("word").isin(words)).groupBy("word").count().collect()} if words else {}
+def _rarest_words(pages: DataFrame, rules: Sequence[Rule]) -> list[str]:
+    """The whole word of each rule that the fewest addresses hold; empty for a rule without one."""
+    words = [r.words() for r in rules]
+    known = sorted({w for ws in words for w in ws})
+    if not known:
+        return [""] * len(rules)
+    asked = pages.sparkSession.createDataFrame(pd.DataFrame({"word": known}), "word string")
+    seen = pages.select(F.explode(F.array_distinct(F.regexp_extract_all(F.concat("host", "path"), F.lit("([0-9A-Za-z]+)"), 1))).alias("word"))
+    count = {r["word"]: r["count"] for r in seen.join(asked, "word", "left_semi").groupBy("word").count().collect()}
+    return [min(ws, key=lambda w: count.get(w, 0), default="") for ws in words]
+
 
+def _best_rule(spark: SparkSession, rules: Sequence[Rule], filed: Sequence[str]) -> Callable[[Column], Column]:
+    """A function giving the first of ``rules`` that fits an address, as name and verdict."""
     index: dict[str, list[int]] = {}
-    order = sorted(range(len(rules)), key=lambda i: (-rules[i].rank, -len(rules[i].name), i))
-    for place, i in enumerate(order):
-        filed = min(rules[i].words(), key=lambda w: count.get(w, 0), default="")     # "": tried on every address
-        index.setdefault(filed, []).append(place)
-    regexes = [rules[i].regex() for i in order]
-    shared = pages.sparkSession.sparkContext.broadcast((index, regexes))
-
-    @F.pandas_udf("int")
-    def best(addresses: pd.Series) -> pd.Series:
-        index, regexes = shared.value
+    for place, word in enumerate(filed):
+        index.setdefault(word, []).append(place)      # "": tried on every address
+    shared = spark.sparkContext.broadcast((index, [(r.regex(), r.name, r.verdict) for r in rules]))
+
+    @F.pandas_udf("rule string, verdict string")
+    def best(addresses: pd.Series) -> pd.DataFrame:
+        index, rules = shared.value
         compiled: dict[int, re.Pattern[str]] = {}
 
         def fits(place: int, text: str) -> bool:
             if place not in compiled:
-                compiled[place] = re.compile(regexes[place], re.S)
+                compiled[place] = re.compile(rules[place][0], re.S)
             return compiled[place].search(text) is not None
 
-        def first(text: str) -> int:
+        def first(text: str) -> tuple[str | None, str | None]:
             tried = sorted({p for w in {"", *_WORD.findall(text)} for p in index.get(w, ())})
-            return next((p for p in tried if fits(p, text)), -1)
-        return pd.Series([first(x) for x in addresses], dtype="int32")
+            return next((rules[p][1:] for p in tried if fits(p, text)), (None, None))
+        return pd.DataFrame([first(x) for x in addresses], columns=["rule", "verdict"], dtype="object")
+    return best
+
 
-    listed = lambda values: F.get(F.array(*map(F.lit, values)).cast("array<string>"), F.col("_best"))
-    out = pages.withColumn("_best", best(address))
-    return out.select("page_id", "host", "path", listed([rules[i].name for i in order]).alias("rule"),
-                      F.coalesce(listed([rules[i].verdict for i in order]), F.lit(otherwise)).alias("verdict"))
+def judge_urls(pages: DataFrame, rules: Sequence[Rule], folder: str, otherwise: str = "allow") -> DataFrame:
+    """``page_id, host, path``, the best fitting ``rule`` (null if none fits) and its
+    ``verdict``.  Every page gets a row; other columns are ignored.
+
+    Executors hold ``RULES_AT_ONCE`` rules at a time.  A longer list is tried in parts, the
+    best rules first; pages that a part leaves open go on to the next, through ``folder``."""
+    pages = split_url(pages.select("page_id", "url")).drop("url")
+    rules = sorted(rules, key=lambda r: (-r.rank, -len(r.name)))
+    filed = _rarest_words(pages, rules)
+    judged, left = [], pages
+    for start in range(0, max(len(rules), 1), RULES_AT_ONCE):
+        part = slice(start, start + RULES_AT_ONCE)
+        found = left.withColumn("_best", _best_rule(pages.sparkSession, rules[part], filed[part])(F.concat("host", "path")))
+        if part.stop < len(rules):
+            found = materialize(found, f"{folder}/rules-{start}")
+            judged.append(found.filter("_best.verdict is not null"))
+            left = found.filter("_best.verdict is null").drop("_best")
+        else:
+            judged.append(found)
+    return reduce(DataFrame.unionByName, judged).select(
+        "page_id", "host", "path", F.col("_best.rule").alias("rule"), F.coalesce("_best.verdict", F.lit(otherwise)).alias("verdict"))
