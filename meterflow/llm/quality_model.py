@@ -61,6 +61,13 @@ class Machine:
         z = self.bias + np.add.reduceat(self.weights[features] * x[:, 0], starts) + 0.5 * (total * total - squares).sum(axis=1)
         return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
+    def loss(self, features: Sequence[np.ndarray], labels: np.ndarray) -> float:
+        """The mean log loss; 0 without documents."""
+        if not len(labels):
+            return 0.0
+        scores = self.score(np.concatenate(features), np.array([len(f) for f in features]))
+        return float(-np.log(np.where(labels == 1, scores, 1 - scores)).mean())
+
 
 def values(sizes: np.ndarray, levels: int) -> np.ndarray:
     """Levels count 1; a document's words share a length of 1 however many they are."""
@@ -69,9 +76,11 @@ def values(sizes: np.ndarray, levels: int) -> np.ndarray:
     return np.where(at < levels, 1.0, np.repeat(words, sizes)).astype(np.float32)
 
 
-def fit(features: Sequence[np.ndarray], labels: np.ndarray, levels: int, steps: int = 400, batch: int = 128, rate: float = 0.05) -> Machine:
-    """Fit by adaptive gradient steps on the log loss.  Without labels of both kinds the
-    machine gives every document their share (one half without any)."""
+def fit(features: Sequence[np.ndarray], labels: np.ndarray, levels: int, passes: int = 50, batch: int = 128, rate: float = 0.05) -> Machine:
+    """Fit by adaptive gradient steps on the log loss.  A tenth of the labels is set aside to
+    measure it after each pass over the others; two passes in a row without a gain end the fit,
+    as do ``passes``, and the best machine so far is taken.  Without labels of both kinds the machine
+    gives every document their share (one half without any)."""
     n, random = WORD_BUCKETS + levels * LEVELS, np.random.default_rng(7)
     share = (labels.sum() + 1) / (len(labels) + 2)
     if not 0 < labels.sum() < len(labels):
@@ -79,9 +88,10 @@ def fit(features: Sequence[np.ndarray], labels: np.ndarray, levels: int, steps:
     # The last row of the parameters is the bias, the first column the weights.
     p = np.concatenate([np.zeros((n, 1)), random.normal(0, 0.05, (n, FACTORS))], axis=1).astype(np.float32)
     bias, seen, seen_bias = float(np.log(share / (1 - share))), np.full_like(p, 1e-6), 1e-6
-    parts = max(1, len(labels) // batch)
-    for _ in range(-(-steps // parts)):
-        for rows in np.array_split(random.permutation(len(labels)), parts):
+    aside, learned = np.split(random.permutation(len(labels)), [len(labels) // 10])
+    best, least, best_pass = Machine(levels, bias, p[:, 0].copy(), p[:, 1:].copy()), np.inf, 0
+    for done in range(1, passes + 1):
+        for rows in np.array_split(random.permutation(learned), max(1, len(learned) // batch)):
             sizes = np.array([len(features[i]) for i in rows])
             x = np.zeros((len(rows), n), np.float32)
             x[np.repeat(np.arange(len(rows)), sizes), np.concatenate([features[i] for i in rows])] = values(sizes, levels)
@@ -95,7 +105,13 @@ def fit(features: Sequence[np.ndarray], labels: np.ndarray, levels: int, steps:
             p -= rate * step / np.sqrt(seen)
             seen_bias += error.sum() ** 2
             bias -= rate * float(error.sum()) / seen_bias ** 0.5
-    return Machine(levels, bias, p[:, 0].copy(), p[:, 1:].copy())
+        machine = Machine(levels, bias, p[:, 0].copy(), p[:, 1:].copy())
+        loss = machine.loss([features[i] for i in aside], labels[aside])
+        if loss < least or not len(aside):
+            best, least, best_pass = machine, loss, done
+        elif done - best_pass == 2:
+            break
+    return best
 
 
 def train(docs: DataFrame, labels: DataFrame, metadata: Sequence[str] = (), max_rows: int = TRAINING_ROWS) -> Machine:
