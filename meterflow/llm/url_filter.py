@@ -75,7 +75,7 @@ def _rarest_words(pages: DataFrame, rules: Sequence[Rule]) -> list[str]:
         return [""] * len(rules)
     asked = pages.sparkSession.createDataFrame(pd.DataFrame({"word": known}), "word string")
     seen = pages.select(F.explode(F.array_distinct(F.regexp_extract_all(F.concat("host", "path"), F.lit("([0-9A-Za-z]+)"), 1))).alias("word"))
-    count = {r["word"]: r["count"] for r in seen.join(asked, "word", "left_semi").groupBy("word").count().collect()}
+    count = {r["word"]: r["count"] for r in seen.groupBy("word").count().join(asked, "word", "left_semi").collect()}
     return [min(ws, key=lambda w: count.get(w, 0), default="") for ws in words]
 
 
