@@ -7,8 +7,8 @@ single site meter logging at a high rate can hold a large share of all rows.
 
 Instead the chain is cut into chunks (one UTC day by default).  The window runs per
 ``(key, chunk)``; the first row of each chunk takes its predecessor from a small table of
-chunk boundaries (one row per key and chunk, built with a map-side-combined aggregation),
-whose own ``lag`` runs per key over at most one row per chunk.
+chunk boundaries (one row per key and chunk), whose own ``lag`` runs per key over at most one
+row per chunk.  Rows are shuffled once, for both.
 """
 
 from __future__ import annotations
@@ -38,6 +38,8 @@ def with_previous(
     order total).  The first row of a chain gets NULLs and ``has_prev`` false.
 
     With ``with_chain_head`` the columns ``head_<c>`` give the chain's very first row.
+
+    Every column of ``rows`` is shuffled and sorted, so pass only what is needed after.
     """
     keys, order, values = list(keys), list(order), list(values)
     carried = order + [v for v in values if v not in order]
@@ -50,24 +52,24 @@ def with_previous(
     for i, k in enumerate(keys):
         if k in nullable:
             filler = F.lit("") if isinstance(df.schema[k].dataType, T.StringType) else F.lit(0).cast(df.schema[k].dataType)
-            df = df.withColumn(f"_kv{i}", F.coalesce(F.col(k), filler)).withColumn(f"_kn{i}", F.col(k).isNull())
+            df = df.withColumn(f"_kv{i}", F.coalesce(F.col(k), filler)).withColumn(f"_kn{i}", F.col(k).isNull()).drop(k)
             ikeys += [f"_kv{i}", f"_kn{i}"]
         else:
             ikeys.append(k)
-    packed = F.struct(*[F.col(c) for c in carried])
-    sort_key = F.struct(*[F.col(c) for c in order])
+    # Hash-partition by (keys, chunk) explicitly.  Without it Spark would accept an existing
+    # partitioning by the keys alone (from an earlier join on the meter id) for the window,
+    # and a busy meter would again be one task.  Given their number, partitions are not merged:
+    # readings compress so well that merged ones would take gigabytes to sort.
+    df = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *ikeys, ck)
 
-    # one row per (key, chunk): its first and last row.  Taken from the rows as they are read, so
-    # each task reduces its own before anything is shuffled.
+    # one row per (key, chunk): its first and last row.  Whole rows, as then this reads the same
+    # shuffle as the window below; from the rows as they are read, it would sort all of them first.
+    packed = F.struct(*[F.col(c) for c in df.columns if c not in (*ikeys, ck)])
+    sort_key = F.struct(*[F.col(c) for c in order])
     bounds = df.groupBy(*ikeys, ck).agg(
         F.max_by(packed, sort_key).alias("_last"),
         F.min_by(packed, sort_key).alias("_first"),
     )
-
-    # Hash-partition by (keys, chunk) explicitly.  Without it Spark would accept an existing
-    # partitioning by the keys alone (from an earlier join on the meter id) for the window,
-    # and a busy meter would again be one task.
-    df = df.repartition(*ikeys, ck)
     wk = Window.partitionBy(*ikeys).orderBy(ck)
     bounds = bounds.withColumn("_carry", F.lag("_last").over(wk))
     cols = [*ikeys, ck, "_carry"]
@@ -86,9 +88,7 @@ def with_previous(
     out = lagged.join(bounds, [*ikeys, ck], "left")
     prev_exprs: list[Column] = [
         F.when(F.col("_first"), F.col("_carry")[c]).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}") for c in carried]
-    out = out.select(*[c for c in out.columns if not c.startswith("_lag_") and c != "_first"], *prev_exprs)
-    out = out.withColumn("has_prev", F.col(f"prev_{order[0]}").isNotNull())
-    if with_chain_head:
-        out = out.select("*", *[F.col("_head")[c].alias(f"head_{c}") for c in carried])
-    out = out.drop(*[c for c in ikeys if c.startswith("_kv") or c.startswith("_kn")])
-    return out.drop(ck, "_carry", "_head")
+    given = {k: F.when(~F.col(f"_kn{i}"), F.col(f"_kv{i}")).alias(k) for i, k in enumerate(keys) if k in nullable}
+    heads = [F.col("_head")[c].alias(f"head_{c}") for c in carried] if with_chain_head else []
+    out = out.select(*[given.get(c, F.col(c)) for c in rows.columns], *prev_exprs, *heads)
+    return out.withColumn("has_prev", F.col(f"prev_{order[0]}").isNotNull())

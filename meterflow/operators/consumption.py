@@ -80,10 +80,12 @@ def _with_series_key(selected: DataFrame) -> DataFrame:
     return selected.withColumn("key_meter_id", F.coalesce(F.col("meter_id"), F.lit(0).cast("bigint")))
 
 
-def _key_join(left: DataFrame, right: DataFrame) -> DataFrame:
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in SERIES_KEY], "label")
-    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in SERIES_KEY]
-    return left.join(r, cond, "inner").drop(*[f"_r_{k}" for k in SERIES_KEY])
+def _key_join(left: DataFrame, right: DataFrame, *more: str) -> DataFrame:
+    """Rows of ``left`` with those of ``right`` for their series key (and the columns ``more``).
+    ``right`` has a row per key, which the fleet bounds, so it is broadcast."""
+    on = [*SERIES_KEY, *more]
+    r = F.broadcast(right.withColumnsRenamed({k: f"_r_{k}" for k in on}))
+    return left.join(r, [left[k].eqNullSafe(r[f"_r_{k}"]) for k in on], "inner").drop(*[f"_r_{k}" for k in on])
 
 
 def series_labels(selected: DataFrame) -> DataFrame:
@@ -92,6 +94,8 @@ def series_labels(selected: DataFrame) -> DataFrame:
     each key's first row."""
     s = _with_series_key(selected)
     order = F.struct("ts_utc", "ingest_seq", "address_meter_id")
+    # Spark sorts rows to find the least struct but not the least time, so only rows at that time are left to sort.
+    s = _key_join(s, s.groupBy(*SERIES_KEY).agg(F.min("ts_utc").alias("ts_utc")), "ts_utc")
     firsts = s.groupBy(*SERIES_KEY).agg(F.min_by(F.struct("slot_code", order.alias("o")), order).alias("f"))
     slot = F.col("f.slot_code")
     gu = F.concat(F.lit("G"), F.coalesce(F.col("gateway_id").cast("string"), F.lit("None")), F.lit("-U"),
@@ -109,13 +113,13 @@ def series_labels(selected: DataFrame) -> DataFrame:
 def series_steps(selected: DataFrame, labels: DataFrame, chunk: str = "day") -> DataFrame:
     """Per selected row, the series difference: this counter minus the previous row's counter
     of the same key when both exist and it did not fall; a NULL counter breaks the chain."""
-    s = _with_series_key(selected).withColumn("kwh", dec("kwh_import", KWH))
-    lab = labels.withColumnRenamed("meter_id", "key_meter_id")
-    s = _key_join(s, lab)
-    ch = with_previous(s, SERIES_KEY, ["ts_utc", "ingest_seq", "address_meter_id"], ["kwh"], chunk=chunk)
+    order = ["ts_utc", "ingest_seq", "address_meter_id"]
+    s = _with_series_key(selected).select(*SERIES_KEY, *order, "multiplier", dec("kwh_import", KWH).alias("kwh"))
+    ch = with_previous(s, SERIES_KEY, order, ["kwh"], chunk=chunk)
     diff = F.col("kwh") - F.col("prev_kwh")
     ok = F.col("kwh").isNotNull() & F.col("prev_kwh").isNotNull() & (diff >= 0)
-    return ch.select("ts_utc", "label", F.when(ok, (diff * multiplier("multiplier")).cast("decimal(24,4)")).alias("kwh"))
+    steps = ch.select(*SERIES_KEY, "ts_utc", F.when(ok, (diff * multiplier("multiplier")).cast("decimal(24,4)")).alias("kwh"))
+    return _key_join(steps, labels.withColumnRenamed("meter_id", "key_meter_id")).select("ts_utc", "label", "kwh")
 
 
 def energy_series(selected: DataFrame, labels: DataFrame, granularity: str = "15min") -> DataFrame:

@@ -20,6 +20,15 @@ def test_series_null_counter_breaks_chain(spark):
     assert sum(x["kwh"] for x in s) == Decimal("1.0000")
 
 
+def test_series_steps_are_not_merged_into_few_tasks(spark):
+    # Small as they are once compressed, readings take much memory to sort.
+    r = readings(spark, [(i, f"2024-01-{2 + i % 20:02} 10:{i // 20:02}:00", 1, 1, 7, float(i // 20)) for i in range(400)])
+    sel = C.select_readings(r, meters(spark, [(7, 1, 1, "A", 1.0)]), START, END)
+    steps = C.series_steps(sel, C.series_labels(sel))
+    assert steps.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
+    assert steps.count() == 400
+
+
 def test_labels_number_repeats(spark):
     r = readings(spark, [(1, "2024-01-02 10:15:00", 1, 1, 7, 1.0), (2, "2024-01-02 10:15:00", 1, 2, 8, 1.0)])
     m = meters(spark, [(7, 1, 1, "A", 1.0), (8, 1, 2, "A", 1.0)])
