@@ -58,6 +58,11 @@ def is_holiday(local_date: Column) -> Column:
     return fixed | (local_date == good_friday)
 
 
+def same_period_hours(hour: Column) -> Column:
+    """An hour that has the same period as ``hour`` on every day: one of three for all 24."""
+    return F.when(hour < 8, F.lit(0)).when(hour.isin(*PEAK_HOURS), F.lit(PEAK_HOURS[0])).otherwise(F.lit(SHOULDER_HOURS[0]))
+
+
 def tariff_period(local_ts: Column) -> Column:
     """Period P1..P6 of a local wall-clock timestamp."""
     d = local_ts.cast("date")

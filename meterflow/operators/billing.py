@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.decimals import KW, KWH, PRICE, dec, multiplier, round_to
-from ..functions.tariff import PERIODS, tariff_period
-from ..functions.timefn import DEFAULT_TZ, local_to_utc, to_local, ts_literal
+from ..functions.tariff import PERIODS, same_period_hours, tariff_period
+from ..functions.timefn import DEFAULT_TZ, local_month, local_to_utc, to_local, ts_literal
 from .chains import with_previous
 
 Month = tuple[int, int]
@@ -90,12 +90,16 @@ def assign_tariff_period(readings: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame
     )
 
 
+def _of_billable_meters(readings: DataFrame, meters: DataFrame) -> DataFrame:
+    """Readings of billable meters, by the meter id stamped at ingest, with their multiplier."""
+    bm = billable_meters(meters).select(F.col("id").alias("meter_id"), multiplier("multiplier").alias("mult"))
+    return readings.filter(F.col("meter_id").isNotNull()).join(bm, "meter_id")
+
+
 def _billed_readings(readings: DataFrame, meters: DataFrame, value: str, tz: str) -> DataFrame:
     """Readings of billable meters (by the meter id stamped at ingest) with a non-NULL
     ``value``, their multiplier and their local billing month."""
-    bm = billable_meters(meters).select(F.col("id").alias("meter_id"), multiplier("multiplier").alias("mult"))
-    r = readings.filter(F.col("meter_id").isNotNull() & F.col(value).isNotNull() & ~F.isnan(value))
-    r = r.join(bm, "meter_id")
+    r = _of_billable_meters(readings.filter(F.col(value).isNotNull() & ~F.isnan(value)), meters)
     r = assign_tariff_period(r, tz)
     return r.withColumn("year", F.year("local_ts")).withColumn("month", F.month("local_ts"))
 
@@ -103,9 +107,14 @@ def _billed_readings(readings: DataFrame, meters: DataFrame, value: str, tz: str
 def month_ends(readings: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """``meter_id, year, month`` and the ``first`` and ``last`` counter in that local month, each with
     its time and ``ingest_seq``.  Ends of separate batches of readings add up: see ``join_ends``."""
-    r = readings.filter(F.col("meter_id").isNotNull() & dec("kwh_import", KWH).isNotNull())
-    local, at = to_local(F.col("ts_utc"), tz), F.struct("ts_utc", "ingest_seq", "kwh_import")
-    return r.groupBy("meter_id", F.year(local).alias("year"), F.month(local).alias("month")).agg(F.min(at).alias("first"), F.max(at).alias("last"))
+    r = readings.filter(F.col("meter_id").isNotNull() & dec("kwh_import", KWH).isNotNull()).select("meter_id", "ts_utc", "ingest_seq", "kwh_import")
+    at = F.struct("ts_utc", "ingest_seq", "kwh_import")
+    # Spark sorts rows to find the least struct but not the least time, so only rows at these times
+    # are left to sort.  There are two times a meter and month.
+    times = r.groupBy("meter_id", local_month("ts_utc", tz).alias("m")).agg(F.array_distinct(F.array(F.min("ts_utc"), F.max("ts_utc"))).alias("times"))
+    times = times.select("meter_id", F.year("m").alias("year"), F.month("m").alias("month"), F.explode("times").alias("ts_utc"))
+    r = r.join(F.broadcast(times), ["meter_id", "ts_utc"])
+    return r.groupBy(*CYCLE_KEY).agg(F.min(at).alias("first"), F.max(at).alias("last"))
 
 
 def join_ends(*parts: DataFrame) -> DataFrame:
@@ -123,29 +132,38 @@ def counter_steps(readings: DataFrame, meters: DataFrame, tz: str = DEFAULT_TZ,
     next reading is measured from the first reading's counter while in the same month.
 
     ``before`` holds each meter's last reading (``meter_id, ts_utc, ingest_seq, kwh_import``)
-    before the given ones, which then need not reach back to its first."""
+    before the given ones, which then need not reach back to its first; one for each span of
+    whole months, if months in between are left out."""
     columns = ["meter_id", "ts_utc", "ingest_seq", "kwh_import"]
     readings = readings.select(*columns, F.lit(False).alias("_before"))
     if before is not None:
         readings = readings.unionByName(before.select(*columns, F.lit(True).alias("_before")))
-    r = _billed_readings(readings, meters, "kwh_import", tz).withColumn("kwh", dec("kwh_import", KWH))
+    r = _of_billable_meters(readings, meters).select("meter_id", "ts_utc", "ingest_seq", "mult", "_before", dec("kwh_import", KWH).alias("kwh"))
     r = r.filter(F.col("kwh").isNotNull())
     ch = with_previous(r, ["meter_id"], ["ts_utc", "ingest_seq"], ["kwh"], chunk=chunk, with_chain_head=True).filter(~F.col("_before"))
+    ch = assign_tariff_period(ch, tz).withColumn("year", F.year("local_date")).withColumn("month", F.month("local_date"))
     first_month = F.trunc(to_local(F.col("head_ts_utc"), tz).cast("date"), "month") == F.trunc("local_date", "month")
     base = F.when((F.col("prev_ts_utc") == F.col("head_ts_utc")) & first_month, F.col("head_kwh")).otherwise(F.col("prev_kwh"))
     step = F.col("kwh") - base
     counts = F.col("has_prev") & (F.col("ts_utc") != F.col("head_ts_utc")) & (step >= 0)
     return ch.select(
-        "meter_id", "ts_utc", "ingest_seq", "year", "month", "local_date", "period", "kwh",
+        "meter_id", "ts_utc", "ingest_seq", "year", "month", "local_date", F.hour("local_ts").alias("local_hour"), "period", "kwh",
         F.when(counts, (step * F.col("mult")).cast(ENERGY)).alias("energy"),
     )
 
 
 def daily_period_energy(steps: DataFrame) -> DataFrame:
     """The one aggregation every figure derives from: exact kWh per meter, local day and
-    period (wide, p1..p6), with map-side partial sums."""
-    aggs = [F.sum(F.when(F.col("period") == p, F.col("energy"))).alias(p.lower()) for p in PERIODS]
-    return steps.filter(F.col("energy").isNotNull()).groupBy("meter_id", "year", "month", "local_date").agg(*aggs)
+    period (wide, p1..p6), with map-side partial sums.
+
+    Readings are summed by groups of hours that share a period, so that the calendar is
+    looked up for days and not for each reading."""
+    hours = same_period_hours(F.col("local_hour"))
+    parts = steps.filter(F.col("energy").isNotNull()).groupBy("meter_id", "local_date", hours.alias("hour")).agg(F.sum("energy").alias("energy"))
+    date = F.col("local_date")
+    parts = parts.withColumn("period", tariff_period(F.make_timestamp_ntz(F.year(date), F.month(date), F.dayofmonth(date), F.col("hour"), F.lit(0), F.lit(0))))
+    aggs = [F.sum(F.when(F.col("period") == p, F.col("energy"))).cast("decimal(38,6)").alias(p.lower()) for p in PERIODS]
+    return parts.groupBy("meter_id", F.year(date).alias("year"), F.month(date).alias("month"), "local_date").agg(*aggs)
 
 
 def monthly_period_energy(daily: DataFrame) -> DataFrame:
@@ -153,6 +171,36 @@ def monthly_period_energy(daily: DataFrame) -> DataFrame:
     return daily.groupBy(*CYCLE_KEY).agg(*[F.sum(p.lower()).alias(p.lower()) for p in PERIODS])
 
 
+def counted_energy(readings: DataFrame, ends: DataFrame, tz: str = DEFAULT_TZ, before: DataFrame | None = None) -> DataFrame:
+    """What the counters of all meters in ``ends`` counted per month and period (wide), without a
+    multiplier, so that it can be saved and billed by any register: see ``multiplied``."""
+    every = ends.select(F.col("meter_id").alias("id"), F.lit(True).alias("is_active"), F.lit(None).cast("double").alias("multiplier")).distinct()
+    return monthly_period_energy(daily_period_energy(counter_steps(readings, every, tz, before=before)))
+
+
+def multiplied(counted: DataFrame, meters: DataFrame) -> DataFrame:
+    """Monthly energy of billable meters from what their counters counted."""
+    own = billable_meters(meters).select(F.col("id").alias("meter_id"), multiplier("multiplier").alias("mult"))
+    used = [(F.col(p.lower()).cast("decimal(20,2)") * F.col("mult")).cast(ENERGY).alias(p.lower()) for p in PERIODS]
+    return counted.join(own, "meter_id").select(*CYCLE_KEY, *used)
+
+
+def renew_counted_energy(counted: DataFrame, readings: DataFrame, ends: DataFrame, touched: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Saved ``counted_energy`` after readings arrived in the meters' months ``touched``; ``ends`` are
+    those of all readings.  Counted again are these months and the next one with a reading, whose
+    first step starts from them; readings of other months are not used."""
+    w = Window.partitionBy("meter_id").orderBy("year", "month")
+    months = ends.join(touched.select(*CYCLE_KEY, F.lit(True).alias("_new")), CYCLE_KEY, "left").withColumn("_new", F.coalesce("_new", F.lit(False)))
+    months = months.withColumn("_again", F.col("_new") | F.lag("_new", 1, False).over(w))
+    months = months.withColumn("_base", F.when(~F.lag("_again").over(w), F.lag("last").over(w))).filter("_again")
+    start, end = month_bounds(F.col("year"), F.col("month"), tz)
+    spans = F.broadcast(months.select(F.col("meter_id").alias("_meter"), start.alias("_start"), end.alias("_end")))
+    within = (F.col("meter_id") == F.col("_meter")) & (F.col("ts_utc") >= F.col("_start")) & (F.col("ts_utc") < F.col("_end"))
+    before = months.filter("_base is not null").select("meter_id", "_base.*")
+    renewed = counted_energy(readings.join(spans, within, "left_semi"), months, tz, before)
+    return counted.join(months, CYCLE_KEY, "left_anti").unionByName(renewed)
+
+
 def month_baselines(ends: DataFrame, cycles: DataFrame) -> DataFrame:
     """As-of counters per billing cycle from the ``month_ends`` of all readings: last reading before
     the month (any age), the baseline (that, else the month's first) and the month's last
@@ -282,13 +330,10 @@ def rebill_corrections(readings: DataFrame, old: tuple[DataFrame, DataFrame], ne
     """Invoices that differ between two pairs of (meters, prices), with the amount to charge or,
     below 0, to credit.  Meters' counters are reduced to months once, without a multiplier, and
     both billings start from there."""
-    every = old[0].select("id", F.lit(True).alias("is_active"), F.lit(None).cast("double").alias("multiplier"))
-    counted = monthly_period_energy(daily_period_energy(counter_steps(readings, every, tz)))
+    counted = counted_energy(readings, old[0].withColumnRenamed("id", "meter_id"), tz)
 
     def bill(meters: DataFrame, prices: DataFrame, name: str) -> DataFrame:
-        own = billable_meters(meters).select(F.col("id").alias("meter_id"), multiplier("multiplier").alias("mult"))
-        used = [(F.col(p.lower()).cast("decimal(20,2)") * F.col("mult")).cast(ENERGY).alias(p.lower()) for p in PERIODS]
-        monthly = counted.join(own, "meter_id").select(*CYCLE_KEY, *used)
+        monthly = multiplied(counted, meters)
         charged = invoice_charges(billing_cycles(meters, months, tz), monthly, resolve_pricing(prices, months))
         kwh = sum((F.coalesce(p.lower(), F.lit(0)) for p in PERIODS), F.lit(0))
         return charged.join(monthly, CYCLE_KEY, "left").select(
@@ -310,13 +355,14 @@ class Billing:
 
     def __init__(self, readings: DataFrame, meters: DataFrame, pricing: DataFrame, months: Sequence[Month],
                  tz: str = DEFAULT_TZ, overrides: dict | None = None, chunk: str = "day", work_dir: str | None = None,
-                 ends: DataFrame | None = None):
+                 ends: DataFrame | None = None, counted: DataFrame | None = None):
         """With ``work_dir`` the two reductions of the readings (meter x day x period energy
         and the monthly as-of counters) are written there once and every figure reads them
         back, so the readings are scanned once per reduction however many figures are asked.
 
         ``ends`` are the saved ``month_ends`` of all readings.  With them only readings of the
-        billed months are read; without them also everything before."""
+        billed months are read; without them also everything before.  With their saved
+        ``counted_energy`` too, invoices need no readings."""
         self.months = check_months(months)
         first, end = months_span_utc(self.months, tz)
         history = readings.filter(F.col("ts_utc") < end)
@@ -338,7 +384,7 @@ class Billing:
             from ..runtime import materialize
             self.daily = materialize(self.daily, f"{work_dir}/daily_period_energy")
             self._baselines = materialize(self.baselines(), f"{work_dir}/month_baselines")
-        self.monthly = monthly_period_energy(self.daily)
+        self.monthly = monthly_period_energy(self.daily) if counted is None else multiplied(counted, meters)
 
     def baselines(self) -> DataFrame:
         if self._baselines is not None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.timefn import DEFAULT_TZ
-from ..operators.billing import CYCLE_KEY, Billing, Month, join_ends, month_ends
+from ..operators.billing import CYCLE_KEY, Billing, Month, counted_energy, join_ends, month_ends, renew_counted_energy
 from .ingest import sync_store
 from .store import Store
 
@@ -18,7 +18,8 @@ COMPARED = {"total_energy_from_periods_kwh": "kwh", "current_month_end_reading_k
 def _bill_all(store: Store, meters: DataFrame, prices: DataFrame, months: Sequence[Month], tz: str, batch: str) -> None:
     stored = store.readings(before=batch)
     ends = store.write_table("month_ends", month_ends(stored, tz), batch)
-    store.write_table("invoices", Billing(stored, meters, prices, months, tz, ends=ends).invoices(), batch)
+    counted = store.write_table("counted_energy", counted_energy(stored, ends, tz), batch)
+    store.write_table("invoices", Billing(stored, meters, prices, months, tz, ends=ends, counted=counted).invoices(), batch)
 
 
 def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -37,25 +38,26 @@ def renew_invoices(store: Store, lines: DataFrame, payloads: DataFrame, meters:
     this touches.  Returns each changed invoice with its old and new figures.
 
     The first run bills everything.  Later runs bill the meters with new counters, from the
-    first month that one of them touches on, as a month's last counter is the next one's base;
-    what came before is known from saved month ends and not read again."""
-    if not store.latest("invoices"):
+    first month that one of them touches on, as a month's last counter is the next one's base.
+    Month ends and energy are saved, and only months with new counters and the next are counted again."""
+    if not store.latest("counted_energy"):
         with store.batch(f"{batch}-first-invoices") as first:
             _bill_all(store, meters, prices, months, tz, first)
     sync_store(store, lines, payloads, meters, batch)
     with store.batch(f"{batch}-renewed-invoices") as now:
         last = store.latest("invoices", before=now)
-        saved, ends = store.written_table("invoices", last), store.written_table("month_ends", last)
+        saved, ends, counted = (store.written_table(t, last) for t in ("invoices", "month_ends", "counted_energy"))
         fresh = store.write_table("fresh_month_ends", month_ends(store.readings_since(last, now), tz), now)
         ends = store.write_table("month_ends", join_ends(ends, fresh), now)
+        counted = store.write_table("counted_energy", renew_counted_energy(counted, store.readings(before=now), ends, fresh, tz), now)
         touched = fresh.join(meters.select(F.col("id").alias("meter_id")), "meter_id", "left_semi")
         start = touched.agg(F.min(F.struct("year", "month"))).first()[0]
         since = [m for m in months if start and m >= tuple(start)]
         if since:
             owners = touched.select("meter_id").distinct()
             billed = meters.join(owners.withColumnRenamed("meter_id", "id"), "id", "left_semi").select(*meters.columns)
-            readings = store.readings(before=now).join(owners, "meter_id", "left_semi")
-            renewed = store.write_table("renewed_invoices", Billing(readings, billed, prices, since, tz, ends=ends).invoices(), now)
+            bills = Billing(store.readings(before=now), billed, prices, since, tz, ends=ends, counted=counted)
+            renewed = store.write_table("renewed_invoices", bills.invoices(), now)
         else:
             renewed = saved.limit(0)
         changes = store.write_table("invoice_changes", _changes(saved, renewed), now)

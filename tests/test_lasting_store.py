@@ -69,6 +69,21 @@ def test_saved_month_ends_stand_in_for_earlier_readings(spark):
     assert {x["total_energy_from_periods_kwh"] for x in whole.invoices().filter("meter_id = 7 and month = 4").collect()} == {10}
 
 
+def test_only_touched_months_are_counted_again(spark):
+    at = lambda month, day, hour=10: f"2024-{month:02}-{day:02} {hour:02}:00:00"
+    old = [(1, at(2, 3), 1, 1, 7, 10.0), (2, at(2, 3), 1, 1, 7, 12.0), (3, at(2, 4), 1, 1, 7, 15.0), (4, at(4, 1), 1, 1, 7, 19.0), (5, at(5, 2), 1, 1, 7, 25.0),
+           (6, at(6, 2), 1, 1, 7, 26.0), (7, at(7, 2), 1, 1, 7, 30.0), (8, at(5, 2), 1, 2, 8, 1.0), (9, at(5, 3), 1, 2, 8, 3.5), (10, at(6, 30, 23), 1, 2, 8, 9.0)]
+    # Before the first reading, between months, within one and, by local time, in the month after.
+    new = [(11, at(1, 5), 1, 1, 7, 4.0), (12, at(4, 30, 12), 1, 1, 7, 21.0), (13, at(5, 2, 11), 1, 2, 8, 2.0), (14, at(6, 30, 22), 1, 2, 8, 8.0)]
+    before, late, every = (readings(spark, r) for r in (old, new, old + new))
+    touched = billing.month_ends(late)
+    ends = billing.join_ends(billing.month_ends(before), touched)
+    assert rows(ends) == rows(billing.month_ends(every))
+    untouched = "meter_id = 7 and (ts_utc between '2024-06-02' and '2024-08-01')"
+    renewed = billing.renew_counted_energy(billing.counted_energy(before, ends), every.filter(f"not ({untouched})"), ends, touched)
+    assert rows(renewed) == rows(billing.counted_energy(every, ends)) and renewed.count() > 6
+
+
 def test_single_invoices_equal_the_monthly_ones(spark, small_dir):
     t = Tables(spark, small_dir)
     asked = [(2, 2025, 10, {}), (2, 2025, 10, {"p6_price": 0, "admin_fee": 7}), (-1, 2025, 10, {}), (1, 2025, 13, {}), (2, 2025, 0, {}), (2, 2026, 2, {})]
